@@ -28,7 +28,7 @@ class WrittenTable:
     report: dict = field(default_factory=dict)
 
 
-def _clean_with_counts(raw: DataFrame, remap: bool) -> tuple[DataFrame, Observation]:
+def clean_with_counts(raw: DataFrame, remap: bool) -> tuple[DataFrame, Observation]:
     """Cleaned lines plus an observation of the drop counts, taken in the same pass."""
     latest = latest_deliveries(raw, CLEAN_INPUT)
     flagged = latest.select("*", clean.measures_present(latest).alias("_m"), clean.dates_parse().alias("_d"))
@@ -57,7 +57,7 @@ def write_prepared_lines(spark: SparkSession, tables_dir: str, out_path: str, pr
         raise ValueError(f"unknown preset {preset!r}")
     raw = read_order_lines(spark, tables_dir)
     if preset in ("script", "notebook"):
-        cleaned, counts = _clean_with_counts(raw, remap=preset == "script")
+        cleaned, counts = clean_with_counts(raw, remap=preset == "script")
         summary = Observation("summary")
         cleaned = cleaned.observe(
             summary,
@@ -224,3 +224,135 @@ def preset_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) stating what the cleaning jobs return, over
+# the landed tables registered as views under their own names. Tests run it
+# next to the Spark jobs.
+
+
+def _parsed_date_sql(col: str) -> str:
+    """A date text parsed by the accepted layouts, first match winning, else NULL."""
+    t = f"trim({col})"
+    return f"""CAST(CASE
+      WHEN regexp_full_match({t}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}')
+        THEN coalesce(try_strptime({t}, '%d-%m-%Y'), try_strptime({t}, '%m-%d-%Y'))
+      WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+        THEN coalesce(try_strptime({t}, '%m/%d/%Y'), try_strptime({t}, '%d/%m/%Y'))
+      WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({t}, '%Y-%m-%d')
+      WHEN regexp_full_match({t}, '[0-9]{{1,2}}[.][0-9]{{1,2}}[.][0-9]{{4}}') THEN try_strptime({t}, '%d.%m.%Y')
+      WHEN regexp_full_match({t}, '[0-9]{{1,2}} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{{4}}')
+        THEN try_strptime({t}, '%d %b %Y')
+      WHEN regexp_full_match({t}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') THEN try_strptime({t}, '%Y/%m/%d')
+    END AS DATE)"""
+
+
+def _remapped_date_sql(col: str) -> str:
+    """2011-2014 moved ten years on, 29 February clamped to 28 in a common year."""
+    return f"""CASE WHEN year({col}) BETWEEN 2011 AND 2014 THEN
+      make_date(CAST(year({col}) + 10 AS INT), CAST(month({col}) AS INT),
+                CAST(CASE WHEN month({col}) = 2 AND day({col}) = 29 AND NOT ((year({col}) + 10) % 4 = 0
+                          AND ((year({col}) + 10) % 100 <> 0 OR (year({col}) + 10) % 400 = 0))
+                     THEN 28 ELSE day({col}) END AS INT))
+      ELSE {col} END"""
+
+
+MEASURES_PRESENT_SQL = """(sales IS NOT NULL AND NOT isnan(sales) AND quantity IS NOT NULL
+      AND profit IS NOT NULL AND NOT isnan(profit)
+      AND shipping_cost IS NOT NULL AND NOT isnan(shipping_cost))"""
+
+LATEST_DELIVERIES_SQL = """SELECT * FROM order_lines
+  QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) = 1"""
+
+
+def _cleaned_sql(remap: bool) -> str:
+    od = _remapped_date_sql("od") if remap else "od"
+    sd = _remapped_date_sql("sd") if remap else "sd"
+    return f"""SELECT row_id, order_id, {od} AS order_date, {sd} AS ship_date, ship_mode, segment, market,
+       region, country, category, sub_category,
+       CAST(sales AS DECIMAL(18,4)) AS sales, quantity, CAST(profit AS DECIMAL(18,4)) AS profit,
+       CAST(shipping_cost AS DECIMAL(18,4)) AS shipping_cost,
+       CAST(year({od}) AS INT) AS year, strftime({od}, '%Y-%m') AS month
+FROM (
+  SELECT *, {_parsed_date_sql("order_date")} AS od, {_parsed_date_sql("ship_date")} AS sd
+  FROM ({LATEST_DELIVERIES_SQL}) latest
+  WHERE {MEASURES_PRESENT_SQL}
+) parsed
+WHERE od IS NOT NULL AND sd IS NOT NULL"""
+
+
+SCRIPT_LINES_SQL = _cleaned_sql(remap=True)
+NOTEBOOK_LINES_SQL = _cleaned_sql(remap=False)
+
+UNFILTERED_DASHBOARD_SQL = f"""WITH script AS ({SCRIPT_LINES_SQL}),
+sales_q AS (SELECT quantile_cont(CAST(sales AS DOUBLE), 0.25) AS q1,
+                   quantile_cont(CAST(sales AS DOUBLE), 0.75) AS q3 FROM script),
+after_sales AS (SELECT script.* FROM script, sales_q
+  WHERE CAST(sales AS DOUBLE) BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)),
+profit_q AS (SELECT quantile_cont(CAST(profit AS DOUBLE), 0.25) AS q1,
+                    quantile_cont(CAST(profit AS DOUBLE), 0.75) AS q3 FROM after_sales)
+SELECT after_sales.* FROM after_sales, profit_q
+WHERE CAST(profit AS DOUBLE) BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"""
+
+DASHBOARD_LINES_SQL = f"""SELECT * FROM ({UNFILTERED_DASHBOARD_SQL}) fenced
+WHERE market IS NOT NULL AND category IS NOT NULL AND sub_category IS NOT NULL AND segment IS NOT NULL"""
+
+IQR_FILTER_SQL = f"""SELECT row_id, order_date, market, category, sales, profit FROM ({UNFILTERED_DASHBOARD_SQL}) t"""
+
+DEDUPE_ORDER_LINES_SQL = LATEST_DELIVERIES_SQL
+
+PARSE_MIXED_DATES_SQL = f"""SELECT row_id, loaded_at, {_parsed_date_sql("order_date")} AS order_date,
+       {_parsed_date_sql("ship_date")} AS ship_date FROM order_lines"""
+
+DROP_UNPARSED_DATES_SQL = f"""SELECT * FROM ({PARSE_MIXED_DATES_SQL}) p
+WHERE order_date IS NOT NULL AND ship_date IS NOT NULL"""
+
+REMAP_YEARS_SQL = f"""SELECT row_id, loaded_at, {_remapped_date_sql("order_date")} AS order_date,
+       {_remapped_date_sql("ship_date")} AS ship_date FROM ({DROP_UNPARSED_DATES_SQL}) d"""
+
+DROP_NULL_MEASURES_SQL = f"""SELECT row_id, sales, quantity, profit, shipping_cost, loaded_at FROM order_lines
+WHERE {MEASURES_PRESENT_SQL}"""
+
+CALENDAR_COLUMNS_SQL = f"""SELECT row_id, order_date, year, month, CAST(date_trunc('month', order_date) AS DATE) AS month_start
+FROM ({SCRIPT_LINES_SQL}) s"""
+
+SHIPPING_DAYS_SQL = f"""SELECT row_id, ship_mode, CAST(greatest(date_diff('day', order_date, ship_date), 0) AS INT) AS shipping_days
+FROM ({DASHBOARD_LINES_SQL}) d"""
+
+CLEANING_AUDIT_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS input_rows,
+       CAST(count(*) FILTER (WHERE NOT {MEASURES_PRESENT_SQL}) AS BIGINT) AS dropped_missing_measures,
+       CAST(count(*) FILTER (WHERE {MEASURES_PRESENT_SQL} AND (od IS NULL OR sd IS NULL)) AS BIGINT) AS dropped_unparsed_dates,
+       CAST(count(*) FILTER (WHERE {MEASURES_PRESENT_SQL} AND od IS NOT NULL AND sd IS NOT NULL) AS BIGINT) AS kept_rows
+FROM (SELECT *, {_parsed_date_sql("order_date")} AS od, {_parsed_date_sql("ship_date")} AS sd
+      FROM ({LATEST_DELIVERIES_SQL}) l) f"""
+
+BATCH_LOAD_AUDIT_SQL = f"""WITH f AS (
+  SELECT row_id, batch_id, loaded_at, {MEASURES_PRESENT_SQL} AS m,
+         {_parsed_date_sql("order_date")} IS NOT NULL AND {_parsed_date_sql("ship_date")} IS NOT NULL AS d,
+         row_number() OVER (PARTITION BY row_id ORDER BY loaded_at) AS k
+  FROM order_lines)
+SELECT batch_id, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(*) FILTER (WHERE k > 1) AS BIGINT) AS repeats,
+       CAST(count(*) FILTER (WHERE NOT m) AS BIGINT) AS missing_measures,
+       CAST(count(*) FILTER (WHERE m AND NOT d) AS BIGINT) AS unparsed_dates
+FROM f GROUP BY batch_id"""
+
+DATE_RANGE_SQL = f"""SELECT min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       CAST(count(*) AS BIGINT) AS rows FROM ({SCRIPT_LINES_SQL}) s"""
+
+MATERIALIZE_LINES_BY_YEAR_SQL = f"""SELECT year, CAST(count(*) AS BIGINT) AS lines, CAST(sum(sales) AS DECIMAL(28,4)) AS sales
+FROM ({SCRIPT_LINES_SQL}) s GROUP BY year"""
+
+
+def _preset_sql(name: str, body: str) -> str:
+    return f"""SELECT '{name}' AS preset, CAST(count(*) AS BIGINT) AS rows, CAST(sum(sales) AS DECIMAL(28,4)) AS sales,
+       CAST(sum(profit) AS DECIMAL(28,4)) AS profit, CAST(min(year(order_date)) AS INT) AS min_year,
+       CAST(max(year(order_date)) AS INT) AS max_year FROM ({body}) t"""
+
+
+PRESET_RECONCILIATION_SQL = " UNION ALL ".join(
+    [
+        _preset_sql("script", SCRIPT_LINES_SQL),
+        _preset_sql("notebook", NOTEBOOK_LINES_SQL),
+        _preset_sql("dashboard", DASHBOARD_LINES_SQL),
+    ]
+)

@@ -19,6 +19,7 @@ from ledgerlens.operators import distribution as dist
 from ledgerlens.operators import filters, kpi
 from ledgerlens.operators.kpi import KPI_COLUMNS
 from ledgerlens.plans import inputs
+from ledgerlens.plans.cleaning import DASHBOARD_LINES_SQL, UNFILTERED_DASHBOARD_SQL
 from ledgerlens.session import new_output_dir
 
 log = logging.getLogger(__name__)
@@ -155,3 +156,42 @@ def dashboard_refresh_per_selection(spark: SparkSession, tables_dir: str) -> Dat
     for c in counts[1:]:
         manifest = manifest.unionByName(c)
     return manifest.select("selection_id", "table", "rows").orderBy("selection_id", "table")
+
+
+# Reference SQL (DuckDB dialect) stating what the per-selection jobs return.
+
+SELECTIONS_SQL = """SELECT * EXCLUDE (k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY selection_id ORDER BY created_at) AS k FROM dashboard_selections) t WHERE k = 1"""
+SELECTION_MEMBERS_SQL = f"""SELECT s.selection_id, s.cur_year, s.prev_year, s.panel, d.*
+FROM ({DASHBOARD_LINES_SQL}) d JOIN ({SELECTIONS_SQL}) s
+  ON (s.years IS NULL OR list_contains(s.years, d.year))
+ AND (s.markets IS NULL OR list_contains(s.markets, d.market))
+ AND (s.categories IS NULL OR list_contains(s.categories, d.category))
+ AND (s.sub_categories IS NULL OR list_contains(s.sub_categories, d.sub_category))
+ AND (s.segments IS NULL OR list_contains(s.segments, d.segment))
+ AND (s.sales_min IS NULL OR isnan(s.sales_min) OR d.sales >= s.sales_min)
+ AND (s.sales_max IS NULL OR isnan(s.sales_max) OR d.sales <= s.sales_max)"""
+_M = f"({SELECTION_MEMBERS_SQL}) m"
+DASHBOARD_SELECTION_SIZES_SQL = f"""SELECT s.selection_id, CAST(count(m.row_id) AS BIGINT) AS lines,
+  CAST(count(DISTINCT m.order_id) AS BIGINT) AS orders, CAST(coalesce(sum(m.sales), 0) AS DECIMAL(28,4)) AS sales,
+  count(m.row_id) = 0 AS empty
+FROM ({SELECTIONS_SQL}) s LEFT JOIN {_M} ON s.selection_id = m.selection_id GROUP BY s.selection_id"""
+MONTHLY_SALES_PER_SELECTION_SQL = f"""SELECT selection_id, month, CAST(date_trunc('month', min(order_date)) AS DATE) AS month_start,
+  CAST(sum(sales) AS DECIMAL(28,4)) AS sales FROM {_M} GROUP BY selection_id, month"""
+SHIPPING_PANEL_PER_SELECTION_SQL = f"""SELECT selection_id, ship_mode, CAST(avg(shipping_cost) AS DOUBLE) AS avg_cost,
+  CAST(sum(shipping_cost) AS DECIMAL(28,4)) AS total_cost, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM {_M} WHERE panel = 'Shipping Analysis' AND ship_mode IS NOT NULL GROUP BY selection_id, ship_mode"""
+MARKET_PANEL_PER_SELECTION_SQL = f"""SELECT selection_id, market, CAST(sum(sales) AS DECIMAL(28,4)) AS sales,
+  CAST(sum(profit) AS DECIMAL(28,4)) AS profit,
+  CASE WHEN sum(sales) <> 0 THEN CAST(sum(profit) AS DOUBLE) / CAST(sum(sales) AS DOUBLE) * 100 END AS margin
+FROM {_M} WHERE panel = 'Market Breakdown' GROUP BY selection_id, market"""
+SEGMENT_PANEL_PER_SELECTION_SQL = f"""SELECT selection_id, segment, CAST(sum(sales) AS DECIMAL(28,4)) AS sales,
+  CAST(sum(profit) AS DECIMAL(28,4)) AS profit, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+  CASE WHEN sum(sum(sales)) OVER (PARTITION BY selection_id) <> 0
+       THEN CAST(sum(sales) AS DOUBLE) / CAST(sum(sum(sales)) OVER (PARTITION BY selection_id) AS DOUBLE) * 100 END AS share
+FROM {_M} WHERE panel = 'Segment Analysis' GROUP BY selection_id, segment"""
+CASCADING_OPTIONS_PER_SELECTION_SQL = f"""SELECT selection_id, sub_category,
+  CAST(row_number() OVER (PARTITION BY selection_id ORDER BY sub_category COLLATE "C") AS INT) AS position
+FROM (SELECT DISTINCT s.selection_id, u.sub_category FROM ({UNFILTERED_DASHBOARD_SQL}) u JOIN ({SELECTIONS_SQL}) s
+      ON u.category IS NOT NULL AND u.sub_category IS NOT NULL
+     AND (s.categories IS NULL OR list_contains(s.categories, u.category))) t"""
