@@ -147,6 +147,7 @@ def kde_curves(
     by: Sequence[str] = (),
     points: int = KDE_POINTS,
     bandwidth: float = KDE_BANDWIDTH,
+    trim: bool = True,
 ) -> DataFrame:
     """Gaussian kernel density of each trimmed column on a ``points`` grid.
 
@@ -157,22 +158,44 @@ def kde_curves(
     Values are collapsed to (value, count) first; each one contributes only
     to grid points within 40·h, beyond which the term is 0 in doubles. The
     partial sums per grid point combine map-side, so the work spreads over
-    all tasks. Groups with n < 2 or h = 0 have no rows.
+    all tasks. Groups with n < 2 or h = 0 have no rows. ``trim=False`` uses
+    every value and spans the grid from the minimum to the maximum.
     """
     by = list(by)
     keys = [*by, "measure"]
+    spark = df.sparkSession
     long = unpivot_measures(df, cols, by)
 
-    bounds = quantiles(long, "v", {"p1": 0.01, "p99": 0.99}, by=keys).select(*keys, "p1", "p99")
+    if trim:
+        bounds = quantiles(long, "v", {"p1": 0.01, "p99": 0.99}, by=keys).select(*keys, "p1", "p99")
+    else:
+        bounds = long.groupBy(*keys).agg(F.min("v").alias("p1"), F.max("v").alias("p99"))
+    bounds = bounds.persist()
     trimmed = long.join(bounds, keys).where(F.col("v").between(F.col("p1"), F.col("p99")))
-    spread = trimmed.groupBy(*keys).agg(F.count("*").alias("n"), F.stddev_samp("v").alias("sd"))
+    # Collapse to (value, count), spread over every core: the grid expansion
+    # below multiplies rows by up to ``points``.
+    collapsed = (
+        trimmed.groupBy(*keys, "v")
+        .agg(F.count("*").alias("c"))
+        .repartition(spark.sparkContext.defaultParallelism * 2)
+    )
+    # n and the sample standard deviation from the collapsed pairs, with
+    # values shifted by p1 to keep the sums of squares well conditioned.
+    shifted = collapsed.join(bounds, keys).withColumn("_d", F.col("v") - F.col("p1"))
+    spread = shifted.groupBy(*keys).agg(
+        F.sum("c").alias("n"),
+        F.sum(F.col("c") * F.col("_d")).alias("_s1"),
+        F.sum(F.col("c") * F.col("_d") * F.col("_d")).alias("_s2"),
+    )
+    variance = (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("n")) / (F.col("n") - 1)
     params = (
         bounds.join(spread, keys)
-        .select(*keys, "p1", "p99", "n", (F.lit(bandwidth) * F.col("sd")).alias("h"))
-        .where((F.col("n") >= 2) & (F.col("h") > 0))
+        .where(F.col("n") >= 2)
+        .select(*keys, "p1", "p99", "n", (F.lit(bandwidth) * F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("h"))
+        .where(F.col("h") > 0)
         .withColumn("step", (F.col("p99") - F.col("p1")) / (points - 1))
+        .persist()
     )
-    collapsed = trimmed.groupBy(*keys, "v").agg(F.count("*").alias("c"))
     reach = F.lit(KDE_REACH) * F.col("h")
     first = F.greatest(F.lit(0), F.ceil((F.col("v") - reach - F.col("p1")) / F.col("step")).cast("int"))
     last = F.least(F.lit(points - 1), F.floor((F.col("v") + reach - F.col("p1")) / F.col("step")).cast("int"))

@@ -144,13 +144,13 @@ def shipping_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def iqr_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = clean.iqr_filter(inputs.script_lines(spark, tables_dir))
+    lines = clean.iqr_filter(inputs.script_lines(spark, tables_dir, materialized=True))
     return lines.select("row_id", "order_date", "market", "category", "sales", "profit")
 
 
 def approx_iqr_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sequential sales-then-profit fence with sketch quartiles, for very large tables."""
-    lines = clean.iqr_filter(inputs.script_lines(spark, tables_dir), exact=False)
+    lines = clean.iqr_filter(inputs.script_lines(spark, tables_dir, materialized=True), exact=False)
     return lines.select("row_id", "order_date", "market", "category", "sales", "profit")
 
 

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators.clean import prepare, unfiltered_dashboard_lines
+from ledgerlens.operators.clean import materialize, prepare, unfiltered_dashboard_lines
 from ledgerlens.sources.landing import read_order_lines, read_table
 from ledgerlens.sources.selections import read_selections
 
 
-def script_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned lines as the summary script prepares them (years remapped)."""
-    return prepare(read_order_lines(spark, tables_dir), "script")
+def script_lines(spark: SparkSession, tables_dir: str, materialized: bool = False) -> DataFrame:
+    """Cleaned lines as the summary script prepares them (years remapped).
+
+    ``materialized`` checkpoints them first, for jobs that read them in
+    several passes (statistics, then the rows they select).
+    """
+    lines = prepare(read_order_lines(spark, tables_dir), "script")
+    return materialize(lines) if materialized else lines
 
 
 def notebook_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
