@@ -15,9 +15,8 @@ exact method here never holds a whole group anywhere:
    bracket width instead of the group size.
 
 Groups whose size is checked to be at most ``MAX_SINGLE_TASK_GROUP`` skip
-the bracket: the linear rule uses Spark's exact ``percentile`` in one
-aggregation, the midpoint rule sorts each group's values in one
-aggregation. The check is one count per group, and the choice is made per
+the bracket: each group's values are sorted in one aggregation and read at
+the target ranks. The check is one count per group, and the choice is made per
 call, like a broadcast behind a size check.
 
 The interpolation rules are the usual ones on zero-based ranks over the
@@ -87,19 +86,15 @@ def quantiles(
     None always uses the bracket method.
     """
     if single_task_limit is not None and largest_group(df, value, by) <= single_task_limit:
-        if method == "linear":
-            return _percentile_in_one_pass(df, value, probs, by)
         return _sorted_in_one_pass(df, value, probs, by, method)
     return _bracketed(df, value, probs, by, method, accuracy)
 
 
-def _percentile_in_one_pass(df: DataFrame, value: str | Column, probs: Mapping[str, float], by: Sequence[str]) -> DataFrame:
-    by = list(by)
-    names = list(probs)
-    values = _clean_values(df, value, by)
-    grouped = values.groupBy(*by) if by else values.groupBy()
-    stats = grouped.agg(F.count("*").alias("n"), F.percentile("_v", [float(probs[k]) for k in names]).alias("_p"))
-    return stats.select(*by, "n", *[F.col("_p")[t].alias(name) for t, name in enumerate(names)])
+def interpolate(pos: Column, lo_value: Column, hi_value: Column) -> Column:
+    """Linear interpolation between the values at floor(pos) and ceil(pos)."""
+    lo = F.floor(pos)
+    hi = F.ceil(pos)
+    return F.when(lo == hi, lo_value).otherwise((hi - pos) * lo_value + (pos - lo) * hi_value)
 
 
 def _sorted_in_one_pass(
@@ -115,9 +110,8 @@ def _sorted_in_one_pass(
         pos = rank_position(F.col("n"), float(p), method)
         lo = F.floor(pos).cast("int")
         hi = F.ceil(pos).cast("int")
-        lo_v = F.element_at("_s", lo + 1)
-        hi_v = F.element_at("_s", hi + 1)
-        out.append(F.when(F.col("n") > 0, lo_v + (pos - lo) * (hi_v - lo_v)).alias(name))
+        value_at = interpolate(pos, F.element_at("_s", lo + 1), F.element_at("_s", hi + 1))
+        out.append(F.when(F.col("n") > 0, value_at).alias(name))
     return stats.select(*by, "n", *out)
 
 
@@ -166,7 +160,7 @@ def _bracketed(
         "_max",
         F.array(*[F.floor(x).cast("long") for x in pos]).alias("_lo"),
         F.array(*[F.ceil(x).cast("long") for x in pos]).alias("_hi"),
-        F.array(*[x - F.floor(x) for x in pos]).alias("_frac"),
+        F.array(*pos).alias("_pos"),
         F.array(*lo_bound).alias("_L"),
         F.array(*hi_bound).alias("_U"),
     )
@@ -189,7 +183,7 @@ def _bracketed(
         "_n",
         "_lo",
         "_hi",
-        "_frac",
+        "_pos",
         F.array(*[F.when(ok[t], F.col("_L")[t]).otherwise(F.col("_min")) for t in range(count)]).alias("_BL"),
         F.array(*[F.when(ok[t], F.col("_U")[t]).otherwise(F.col("_max")) for t in range(count)]).alias("_BU"),
         F.array(*[F.when(ok[t], F.col("_below")[t]).otherwise(F.lit(0)) for t in range(count)]).alias("_B0"),
@@ -231,12 +225,12 @@ def _rank_in_brackets(
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_t") == t, F.struct("_vlo", "_vhi"))).alias(f"_q{t}") for t in range(count)]
     )
-    result = brackets.select(*keys, "_n", "_frac").join(wide, keys, "left")
+    result = brackets.select(*keys, "_n", "_pos").join(wide, keys, "left")
     out = [F.col("_n").alias("n")]
     for t, name in enumerate(names):
         lo_v = F.col(f"_q{t}._vlo")
         hi_v = F.col(f"_q{t}._vhi")
-        out.append(F.when(F.col("_n") > 0, lo_v + F.col("_frac")[t] * (hi_v - lo_v)).alias(name))
+        out.append(F.when(F.col("_n") > 0, interpolate(F.col("_pos")[t], lo_v, hi_v)).alias(name))
     return result.select(*by, *out)
 
 

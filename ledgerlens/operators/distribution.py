@@ -20,9 +20,6 @@ from ledgerlens.functions.quantiles import APPROX_ACCURACY, approx_quantiles, qu
 
 KDE_POINTS = 500
 KDE_BANDWIDTH = 0.15
-# Beyond this many bandwidths a Gaussian term underflows to 0 in doubles
-# (exp(-x^2/2) < 5e-324 for x > 38.6), so skipping those terms is exact.
-KDE_REACH = 40.0
 SCATTER_SIZE = 2000
 SCATTER_SEED = 42
 
@@ -155,10 +152,11 @@ def kde_curves(
     inside [p1, p99], h = bandwidth x their sample standard deviation, grid
     x_i = p1 + i·(p99 - p1)/(points - 1), and
     density(x) = sum_v exp(-((x - v)/h)^2 / 2) / (n·h·sqrt(2·pi)).
-    Values are collapsed to (value, count) first; each one contributes only
-    to grid points within 40·h, beyond which the term is 0 in doubles. The
-    partial sums per grid point combine map-side, so the work spreads over
-    all tasks. Groups with n < 2 or h = 0 have no rows. ``trim=False`` uses
+    Values are collapsed to (value, count) and spread over all cores; each
+    task adds its values' kernel terms to every grid point with vectorised
+    NumPy over Arrow batches (the inner loop is values x grid points, where
+    row-at-a-time expansion in the JVM is the bottleneck), and Spark sums
+    the per-task partial sums per grid point. Groups with n < 2 or h = 0 have no rows. ``trim=False`` uses
     every value and spans the grid from the minimum to the maximum.
     """
     by = list(by)
@@ -196,19 +194,10 @@ def kde_curves(
         .withColumn("step", (F.col("p99") - F.col("p1")) / (points - 1))
         .persist()
     )
-    reach = F.lit(KDE_REACH) * F.col("h")
-    first = F.greatest(F.lit(0), F.ceil((F.col("v") - reach - F.col("p1")) / F.col("step")).cast("int"))
-    last = F.least(F.lit(points - 1), F.floor((F.col("v") + reach - F.col("p1")) / F.col("step")).cast("int"))
-    # A degenerate grid (p1 == p99) has step 0: every point sits at p1.
-    first = F.when(F.col("step") > 0, first).otherwise(F.lit(0))
-    last = F.when(F.col("step") > 0, last).otherwise(F.lit(points - 1))
-    terms = (
-        collapsed.join(params, keys)
-        .where(first <= last)
-        .select(*keys, "v", "c", "h", "p1", "step", F.explode(F.sequence(first, last)).alias("i"))
-    )
-    z = (F.col("p1") + F.col("i") * F.col("step") - F.col("v")) / F.col("h")
-    sums = terms.groupBy(*keys, "i").agg(F.sum(F.col("c") * F.exp(-0.5 * z * z)).alias("_k"))
+    work = collapsed.join(params.select(*keys, "p1", "step", "h"), keys)
+    sums = work.mapInPandas(
+        _kernel_sums(keys, points), schema=f"{', '.join(f'`{k}` {t}' for k, t in _types(work, keys))}, i int, _k double"
+    ).groupBy(*keys, "i").agg(F.sum("_k").alias("_k"))
     grid = params.select(*keys, "p1", "step", "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     norm = F.col("n") * F.col("h") * math.sqrt(2 * math.pi)
     return (
@@ -223,6 +212,50 @@ def kde_curves(
     )
 
 
+def _types(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, str]]:
+    kinds = dict(df.dtypes)
+    return [(c, kinds[c]) for c in cols]
+
+
+def _kernel_sums(keys: list[str], points: int):
+    """Per Arrow batch: partial Gaussian kernel sums on each group's grid.
+
+    Each batch holds (group keys, value, count, grid start, step, bandwidth)
+    rows; for every group in the batch it adds count·exp(-z²/2) of each
+    value at every grid point, in blocks of values so memory stays bounded,
+    and emits one partial sum per grid point. Spark adds the partial sums
+    of all batches.
+    """
+    block = 4096
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        grid_index = np.arange(points, dtype=np.float64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            for group, rows in pdf.groupby(keys, sort=False, dropna=False):
+                group = group if isinstance(group, tuple) else (group,)
+                p1, step, h = float(rows["p1"].iloc[0]), float(rows["step"].iloc[0]), float(rows["h"].iloc[0])
+                grid = p1 + grid_index * step
+                values = rows["v"].to_numpy(dtype=np.float64)
+                counts = rows["c"].to_numpy(dtype=np.float64)
+                total = np.zeros(points)
+                for start in range(0, len(values), block):
+                    z = (grid[:, None] - values[None, start : start + block]) / h
+                    total += np.exp(-0.5 * z * z) @ counts[start : start + block]
+                frame = pd.DataFrame({"i": np.arange(points, dtype=np.int32), "_k": total})
+                for k, v in zip(keys, group):
+                    frame.insert(len(frame.columns) - 2, k, v)
+                out.append(frame)
+            yield pd.concat(out, ignore_index=True)[[*keys, "i", "_k"]]
+
+    return run
+
+
 def box_stats(df: DataFrame, col: str = "profit", by: Sequence[str] = ("category",), whisker: float = 1.5) -> DataFrame:
     """Box-plot statistics per group: n, quartiles and whiskers.
 

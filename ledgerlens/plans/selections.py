@@ -17,6 +17,7 @@ from ledgerlens.functions.measures import money_sum_or_zero
 from ledgerlens.operators import aggregate as agg
 from ledgerlens.operators import distribution as dist
 from ledgerlens.operators import filters, kpi
+from ledgerlens.operators.clean import materialize
 from ledgerlens.operators.kpi import KPI_COLUMNS
 from ledgerlens.plans import inputs
 from ledgerlens.plans.cleaning import DASHBOARD_LINES_SQL, UNFILTERED_DASHBOARD_SQL
@@ -79,11 +80,13 @@ def monthly_sales_per_selection(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def kde_curves_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.kde_curves(_members(spark, tables_dir), by=SEL)
+    members = materialize(_members(spark, tables_dir).select("selection_id", "sales", "profit"))
+    return dist.kde_curves(members, by=SEL)
 
 
 def box_stats_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.box_stats(_members(spark, tables_dir), by=[*SEL, "category"])
+    members = materialize(_members(spark, tables_dir).select("selection_id", "category", "profit"))
+    return dist.box_stats(members, by=[*SEL, "category"])
 
 
 def shipping_panel_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
