@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -30,11 +30,13 @@ def latest_deliveries(
 ) -> DataFrame:
     """Keep, per ``key``, the delivery with the greatest ``order`` value.
 
-    One hash aggregation on ``key`` taking the maximum of a struct that leads
-    with ``order``: partial aggregation drops stale copies before the
-    shuffle, and ties on ``order`` (identical copies) resolve the same way
-    on every run. Only ``columns`` (default: all) are carried.
+    A ``row_number() = 1`` filter over a window per ``key``: Spark plans it
+    with a partial per-partition group limit before the shuffle (stale
+    copies are dropped map-side) and prunes every column the caller does
+    not use down to the scan. Ties on ``order`` are identical copies, so any
+    of them is the answer. Only ``columns`` (default: all) are kept.
     """
-    columns = [c for c in (columns or lines.columns) if c not in (key, order)]
-    latest = lines.groupBy(key).agg(F.max(F.struct(order, *columns)).alias("_latest"))
-    return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in (order, *columns)])
+    keep = [c for c in (columns or lines.columns) if c not in (key, order)]
+    latest = Window.partitionBy(key).orderBy(F.col(order).desc())
+    ranked = lines.select(key, order, *keep).withColumn("_delivery", F.row_number().over(latest))
+    return ranked.where(F.col("_delivery") == 1).drop("_delivery")
