@@ -5,14 +5,16 @@ Parsing stays inside Spark's JVM functions:
 
 1. the decoded text is split on LF into numbered lines;
 2. a line starts a record when the quotes before it are balanced; quote
-   parity is a running sum, computed in fixed-size chunks of lines (one
-   window per chunk, plus a running sum over chunk totals), so a huge file
-   is spread over many tasks instead of one;
+   parity is a running sum: one window per file when every file is checked
+   to be small, else in fixed-size chunks of lines (one window per chunk,
+   plus a running sum over chunk totals), so a huge file is spread over
+   many tasks instead of one;
 3. the lines of a record are glued back with LF (a trailing CR of CRLF
-   endings is dropped at the record's end only), and ``from_csv`` splits
-   the record into fields with RFC 4180 quoting;
-4. the field count comes from the record with quoted sections removed, so
-   a record whose count differs from its file's header can be set aside.
+   endings is dropped at the record's end only), and one regular-expression
+   pass splits the record into RFC 4180 fields (quoted fields may hold
+   commas, doubled quotes and line breaks), which are then unquoted;
+4. the field count is the number of fields found, so a record whose count
+   differs from its file's header can be set aside.
 
 Header names map to order-line columns per file, so column order and extra
 columns (such as Notes) do not matter.
@@ -26,10 +28,11 @@ from pyspark.sql import functions as F
 from ledgerlens.schema import CSV_HEADER, MISSING_TOKENS, ORDER_LINE_SCHEMA
 
 ENCODING = "ISO-8859-1"
-# Lines per chunk of the running quote-parity sum.
+# Lines per chunk of the running quote-parity sum of large files.
 CHUNK_LINES = 65_536
-# Fields ``from_csv`` extracts per record; wider records are still counted.
-MAX_FIELDS = 64
+# Files up to this size get one running-sum window each; larger ones are
+# chunked so a single file spreads over many tasks. Checked per call.
+SINGLE_TASK_FILE_BYTES = 64 * 1024 * 1024
 
 _TYPES = {f.name: f.dataType.simpleString() for f in ORDER_LINE_SCHEMA.fields}
 
@@ -57,6 +60,16 @@ def _running_sum(df: DataFrame, value: str, name: str, inclusive: bool) -> DataF
     )
 
 
+def _running_sums_per_file(lines: DataFrame) -> DataFrame:
+    """Quote parity and record numbers with one window per file (small files)."""
+    frame = Window.partitionBy("file_id").orderBy("line_no")
+    before = frame.rowsBetween(Window.unboundedPreceding, -1)
+    upto = frame.rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("_open", F.coalesce(F.sum("_q").over(before), F.lit(0)))
+    lines = lines.withColumn("_start", (F.col("_open") % 2 == 0).cast("int"))
+    return lines.withColumn("_rec", F.sum("_start").over(upto))
+
+
 def file_records(files: DataFrame) -> DataFrame:
     """(file_id, record_no, text, n_fields) per CSV record; record_no 0 is the header.
 
@@ -65,9 +78,13 @@ def file_records(files: DataFrame) -> DataFrame:
     lines = file_lines(files).withColumn(
         "_q", (F.length("line") - F.length(F.regexp_replace("line", '"', ""))) % 2
     )
-    lines = _running_sum(lines, "_q", "_open", inclusive=False)
-    lines = lines.withColumn("_start", (F.col("_open") % 2 == 0).cast("int"))
-    lines = _running_sum(lines, "_start", "_rec", inclusive=True)
+    largest = files.agg(F.max("byte_size")).first()[0] or 0
+    if largest <= SINGLE_TASK_FILE_BYTES:
+        lines = _running_sums_per_file(lines)
+    else:
+        lines = _running_sum(lines, "_q", "_open", inclusive=False)
+        lines = lines.withColumn("_start", (F.col("_open") % 2 == 0).cast("int"))
+        lines = _running_sum(lines, "_start", "_rec", inclusive=True)
     grouped = lines.groupBy("file_id", "_rec").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n").alias(
             "text"
@@ -76,17 +93,29 @@ def file_records(files: DataFrame) -> DataFrame:
     text = F.regexp_replace("text", "\r$", "")
     records = grouped.select("file_id", "_rec", text.alias("text")).where(F.col("text") != "")
     first = records.groupBy("file_id").agg(F.min("_rec").alias("_first"))
-    unquoted = F.regexp_replace("text", '"[^"]*"', "")
-    n_fields = F.size(F.split(unquoted, ",", -1))
-    return records.join(first, "file_id").select(
-        "file_id", (F.col("_rec") - F.col("_first")).cast("long").alias("record_no"), "text", n_fields.alias("n_fields")
+    split = records.join(first, "file_id").select(
+        "file_id",
+        (F.col("_rec") - F.col("_first")).cast("long").alias("record_no"),
+        "text",
+        split_fields(F.col("text")).alias("fields"),
     )
+    return split.withColumn("n_fields", F.size("fields"))
+
 
+# One CSV field: a quoted run (doubled quotes inside, commas and line
+# breaks allowed) or anything up to the next comma.
+_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
-def _fields(text: Column) -> Column:
-    schema = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-    parsed = F.from_csv(text, schema, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+
+def split_fields(text: Column) -> Column:
+    """The fields of one CSV record, unquoted; empty fields become NULL."""
+    raw = F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    return F.transform(
+        raw,
+        lambda f: F.when(f == "", F.lit(None).cast("string"))
+        .when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'))
+        .otherwise(f),
+    )
 
 
 def parsed_records(files: DataFrame) -> DataFrame:
@@ -95,7 +124,7 @@ def parsed_records(files: DataFrame) -> DataFrame:
     Columns: file_id, record_no, text, n_fields, header_fields (count),
     header (array of names), fields (array of raw values).
     """
-    records = file_records(files).withColumn("fields", _fields(F.col("text")))
+    records = file_records(files)
     headers = records.where(F.col("record_no") == 0).select(
         "file_id", F.col("n_fields").alias("header_fields"), F.col("fields").alias("header")
     )
