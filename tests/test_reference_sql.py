@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables (sf0.01)."""
+"""Each job against its reference SQL, run by DuckDB over the same tables (sf0.01 and the odd tables)."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pytest
 
 from ledgerlens.plans import cleaning, dashboard, selections, summaries
 from tests.compare import assert_same_rows, duckdb_rows
+from tests.conftest import tables
 
 CASES = {
     "sales_by_year": (summaries.sales_by_year, summaries.SALES_BY_YEAR_SQL),
@@ -75,9 +76,11 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_reference_sql(spark, scale, name):
+    folder = tables(scale)
     job, sql = CASES[name]
-    actual = [tuple(r) for r in job(spark, sf001).collect()]
-    expected = duckdb_rows(sf001, sql)
+    actual = [tuple(r) for r in job(spark, folder).collect()]
+    expected = duckdb_rows(folder, sql)
     assert_same_rows(actual, expected)
