@@ -1,8 +1,9 @@
 """The five period-comparison KPI cards of the dashboard.
 
-All five come from one scan: a grouping-sets aggregation per group of
-``by`` over (), sub-category, category and region, with conditional sums
-for the current and previous year. A second aggregation over that small
+All five come from one scan: lines are first summed per (group, year,
+sub-category, category, region), then a grouping-sets aggregation per
+group of ``by`` over (), sub-category, category and region takes
+conditional sums for the current and previous year. A second aggregation over that small
 result picks the winners. The missing-year rules differ between cards on
 purpose and are kept apart:
 
@@ -60,9 +61,15 @@ def period_totals(df: DataFrame, cur: int | str = CUR_YEAR, prev: int | str = PR
     has no rows, which the cards read as "absent".
     """
     by = list(by)
+    year_cols = [v for v in (cur, prev) if isinstance(v, str)]
+    # Pre-aggregate to one row per (group, year, dimension labels) so the
+    # grouping-sets expansion below works on totals, not on lines.
+    cells = df.groupBy(*by, *dict.fromkeys(year_cols), "year", *_DIMS).agg(
+        F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
+    )
     is_cur = F.col("year") == _year_value(cur)
     is_prev = F.col("year") == _year_value(prev)
-    base = df.select(
+    base = cells.select(
         *by,
         *_DIMS,
         "sales",
