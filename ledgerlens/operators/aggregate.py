@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.measures import money_sum, ratio_pct
+from ledgerlens.operators.clean import materialize
 
 DEFAULT_PIVOT_YEARS = (2021, 2022, 2023, 2024)
 
@@ -232,15 +233,16 @@ def date_range(df: DataFrame, col: str = "order_date") -> DataFrame:
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Number rows from 1 in a total order, without funnelling them through one task.
 
-    The rows are range-partitioned and sorted by ``order``; each partition
-    numbers its rows locally, and a running sum over the per-partition
-    counts (one row per partition) gives each partition's offset.
+    The rows are range-partitioned and sorted by ``order`` and checkpointed,
+    which fixes each row's partition and place in it. A row's number is its
+    partition's offset (a running sum over per-partition counts, one row
+    per partition) plus its index inside the partition.
     """
-    ordered = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ordered.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
-    sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    saved = materialize(ordered)
+    inside = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    local = saved.select("*", F.spark_partition_id().alias("_part"), (inside + 1).alias("_local"))
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
         (F.sum("_size").over(Window.partitionBy(F.lit(0)).orderBy("_part")) - F.col("_size")).alias("_offset"),
