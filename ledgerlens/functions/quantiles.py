@@ -43,6 +43,18 @@ APPROX_ACCURACY = 10_000
 _GLOBAL = "_qgroup"
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on group keys, a NULL key matching a NULL key (a NULL label is a group too).
+
+    Null-safe equality is still planned as a hash or sort-merge equi-join.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_rk_{k}"))
+    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 def _clean_values(df: DataFrame, value: str | Column, by: Sequence[str]) -> DataFrame:
     v = F.col(value) if isinstance(value, str) else value
     v = v.cast("double")
@@ -165,16 +177,19 @@ def _bracketed(
         F.array(*hi_bound).alias("_U"),
     )
 
-    # Pass 2: prove each bracket holds its target ranks, else widen it.
-    counts = (
-        values.join(stats.select(*keys, "_L", "_U"), keys)
+    # Pass 2: prove each bracket holds its target ranks, else widen it. The
+    # bounds ride along in the same aggregation that counts against them,
+    # so one evaluation of the sketch serves both.
+    carried = ["_n", "_min", "_max", "_lo", "_hi", "_pos", "_L", "_U"]
+    checked = (
+        join_on(values, stats, keys)
         .groupBy(*keys)
         .agg(
+            *[F.first(c).alias(c) for c in carried],
             F.array(*[F.count_if(F.col("_v") < F.col("_L")[t]) for t in range(count)]).alias("_below"),
             F.array(*[F.count_if(F.col("_v") <= F.col("_U")[t]) for t in range(count)]).alias("_upto"),
         )
     )
-    checked = stats.join(counts, keys, "left")
     ok = [
         (F.col("_below")[t] <= F.col("_lo")[t]) & (F.col("_hi")[t] < F.col("_upto")[t]) for t in range(count)
     ]
@@ -188,12 +203,18 @@ def _bracketed(
         F.array(*[F.when(ok[t], F.col("_U")[t]).otherwise(F.col("_max")) for t in range(count)]).alias("_BU"),
         F.array(*[F.when(ok[t], F.col("_below")[t]).otherwise(F.lit(0)) for t in range(count)]).alias("_B0"),
     )
-
-    return _rank_in_brackets(values, brackets, keys, by, names, count)
+    sizes = stats.select(*keys, "_n")
+    return _rank_in_brackets(values, brackets, sizes, keys, by, names, count)
 
 
 def _rank_in_brackets(
-    values: DataFrame, brackets: DataFrame, keys: list[str], by: list[str], names: list[str], count: int
+    values: DataFrame,
+    brackets: DataFrame,
+    sizes: DataFrame,
+    keys: list[str],
+    by: list[str],
+    names: list[str],
+    count: int,
 ) -> DataFrame:
     """Pass 3: rank the distinct values inside each bracket and interpolate."""
     in_bracket = F.filter(
@@ -201,7 +222,7 @@ def _rank_in_brackets(
         lambda i: (F.element_at(F.col("_BL"), i + 1) <= F.col("_v")) & (F.col("_v") <= F.element_at(F.col("_BU"), i + 1)),
     )
     member = (
-        values.join(brackets.select(*keys, "_BL", "_BU", "_B0", "_lo", "_hi"), keys)
+        join_on(values, brackets.select(*keys, "_BL", "_BU", "_B0", "_lo", "_hi"), keys)
         .select(*keys, "_v", "_B0", "_lo", "_hi", F.explode(in_bracket).alias("_t"))
         .select(
             *keys,
@@ -225,7 +246,8 @@ def _rank_in_brackets(
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_t") == t, F.struct("_vlo", "_vhi"))).alias(f"_q{t}") for t in range(count)]
     )
-    result = brackets.select(*keys, "_n", "_pos").join(wide, keys, "left")
+    positions = brackets.select(*keys, "_pos")
+    result = join_on(join_on(sizes, positions, keys, "left"), wide, keys, "left")
     out = [F.col("_n").alias("n")]
     for t, name in enumerate(names):
         lo_v = F.col(f"_q{t}._vlo")

@@ -162,7 +162,7 @@ def kde_curves(
     by = list(by)
     keys = [*by, "measure"]
     spark = df.sparkSession
-    long = unpivot_measures(df, cols, by)
+    long = unpivot_measures(_non_null_keys(df, by), cols, by)
 
     if trim:
         bounds = quantiles(long, "v", {"p1": 0.01, "p99": 0.99}, by=keys).select(*keys, "p1", "p99")
@@ -212,6 +212,14 @@ def kde_curves(
     )
 
 
+def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose grouping keys are all present (a NULL label forms no group)."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return df.where(cond)
+
+
 def _types(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, str]]:
     kinds = dict(df.dtypes)
     return [(c, kinds[c]) for c in cols]
@@ -265,7 +273,7 @@ def box_stats(df: DataFrame, col: str = "profit", by: Sequence[str] = ("category
     at or below q3 + 1.5·IQR, never below q3.
     """
     by = list(by)
-    rows = df.where(F.col(by[0]).isNotNull()) if by else df
+    rows = _non_null_keys(df, by)
     q = quantiles(rows, col, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by, method="midpoint")
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*by, "n", "q1", "median", "q3", (F.col("q1") - whisker * iqr).alias("_lf"), (F.col("q3") + whisker * iqr).alias("_uf"))
@@ -300,7 +308,7 @@ def box_outliers(df: DataFrame, col: str = "profit", by: Sequence[str] = ("categ
     stats = box_stats(df, col, by).select(*by, "lower_whisker", "upper_whisker")
     v = F.col(col).cast("double")
     return (
-        df.where(F.col(by[0]).isNotNull())
+        _non_null_keys(df, by)
         .join(stats, by)
         .where((v < F.col("lower_whisker")) | (v > F.col("upper_whisker")))
         .select(*by, key, v.alias(col))
@@ -310,7 +318,7 @@ def box_outliers(df: DataFrame, col: str = "profit", by: Sequence[str] = ("categ
 def approx_box_stats(df: DataFrame, col: str = "profit", by: Sequence[str] = ("category",), accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Sketch quartiles per group (rank error at most n / accuracy), exact n."""
     by = list(by)
-    rows = df.where(F.col(by[0]).isNotNull()) if by else df
+    rows = _non_null_keys(df, by)
     q = approx_quantiles(rows, col, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by, accuracy=accuracy)
     return q.select(*by, F.col("n").cast("long").alias("n"), "q1", "median", "q3").orderBy(*by)
 

@@ -186,3 +186,28 @@ def test_number_rows_is_a_dense_total_order(spark):
     rows = agg.number_rows(df.repartition(5), ["order_date", "row_id"]).collect()
     ordered = sorted(rows, key=lambda r: (r.order_date, r.row_id))
     assert [r.position for r in ordered] == list(range(1, 3001))
+
+
+@pytest.mark.parametrize("limit", [None, 10**6])
+@pytest.mark.parametrize("method", ["linear", "midpoint"])
+def test_quantiles_match_numpy_on_odd_rows(spark, limit, method):
+    import numpy as np
+
+    from ledgerlens.sources.landing import read_order_lines
+    from tests.conftest import tables
+
+    raw = read_order_lines(spark, tables("odd")).select("category", "profit")
+    probs = {"p01": 0.01, "q1": 0.25, "q2": 0.5, "q3": 0.75, "p99": 0.99}
+    got = {r.category: r for r in quantiles(raw, "profit", probs, by=["category"], method=method, single_task_limit=limit).collect()}
+    pdf = raw.toPandas()
+    pdf = pdf[pdf.profit.notna()]
+    for cat, rows in pdf.groupby("category", dropna=False):
+        values = np.sort(rows.profit.to_numpy())
+        n = len(values)
+        key = None if cat is None or (isinstance(cat, float) and math.isnan(cat)) else cat
+        for name, p in probs.items():
+            pos = (n - 1) * p if method == "linear" else min(max(n * p - 0.5, 0), n - 1)
+            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+            expected = values[lo] + (pos - lo) * (values[hi] - values[lo])
+            assert got[key].n == n
+            assert math.isclose(got[key][name], expected, rel_tol=1e-12, abs_tol=1e-9)
