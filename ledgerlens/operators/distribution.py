@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.clean import percentile_range, within
+from ledgerlens.operators.clean import materialize, percentile_range, within
 from ledgerlens.functions.quantiles import APPROX_ACCURACY, approx_quantiles, quantiles
 
 KDE_POINTS = 500
@@ -168,7 +168,7 @@ def kde_curves(
         bounds = quantiles(long, "v", {"p1": 0.01, "p99": 0.99}, by=keys).select(*keys, "p1", "p99")
     else:
         bounds = long.groupBy(*keys).agg(F.min("v").alias("p1"), F.max("v").alias("p99"))
-    bounds = bounds.persist()
+    bounds = materialize(bounds)
     trimmed = long.join(bounds, keys).where(F.col("v").between(F.col("p1"), F.col("p99")))
     # Collapse to (value, count), spread over every core: the grid expansion
     # below multiplies rows by up to ``points``.
@@ -192,8 +192,8 @@ def kde_curves(
         .select(*keys, "p1", "p99", "n", (F.lit(bandwidth) * F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("h"))
         .where(F.col("h") > 0)
         .withColumn("step", (F.col("p99") - F.col("p1")) / (points - 1))
-        .persist()
     )
+    params = materialize(params)
     work = collapsed.join(params.select(*keys, "p1", "step", "h"), keys)
     sums = work.mapInPandas(
         _kernel_sums(keys, points), schema=f"{', '.join(f'`{k}` {t}' for k, t in _types(work, keys))}, i int, _k double"

@@ -14,6 +14,7 @@ from ledgerlens.operators.clean import shipping_days as with_shipping_days
 from ledgerlens.operators.profile import profile_shape
 from ledgerlens.plans import inputs
 from ledgerlens.plans.cleaning import DASHBOARD_LINES_SQL, SCRIPT_LINES_SQL, clean_with_counts
+from ledgerlens.session import new_output_dir
 from ledgerlens.sources.landing import read_order_lines
 
 log = logging.getLogger(__name__)
@@ -89,20 +90,21 @@ def script_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary script end to end: profile the raw table, clean it, summarise.
 
     The profile (shape) and the cleaning drop counts are logged; the
-    cleaned lines are cached for the five summaries (year, category, top
-    sub-categories, country, and the monthly trend that the script also
-    computes), so the landing table is read and de-duplicated once.
+    cleaned lines are written once to the shared folder and read back for
+    the five summaries (year, category, top sub-categories, country, and
+    the monthly trend that the script also computes), so the landing table
+    is read and de-duplicated once.
     """
     raw = read_order_lines(spark, tables_dir)
     shape = profile_shape(raw).select("rows", "columns").first()
     log.info("raw table: %s rows, %s columns", shape["rows"], shape["columns"])
     cleaned, counts = clean_with_counts(raw, remap=True)
-    cleaned = cleaned.persist()
-    rows = cleaned.count()
-    log.info("cleaning: %s; %s rows kept", counts.get, rows)
-    months = agg.monthly_sales(cleaned).count()
-    log.info("monthly summary: %s months", months)
-    return script_report(cleaned)
+    path = new_output_dir(spark, "script_report_lines")
+    cleaned.write.parquet(path)
+    log.info("cleaning: %s", counts.get)
+    lines = spark.read.parquet(path)
+    log.info("monthly summary: %s months", agg.monthly_sales(lines).count())
+    return script_report(lines)
 
 
 # Dashboard charts and explore panels over the dashboard's lines.
