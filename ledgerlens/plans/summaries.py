@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.measures import money_sum
 from ledgerlens.operators import aggregate as agg
 from ledgerlens.operators import kpi
-from ledgerlens.operators.clean import shipping_days as with_shipping_days
 from ledgerlens.operators.profile import profile_shape
 from ledgerlens.plans import inputs
 from ledgerlens.plans.cleaning import DASHBOARD_LINES_SQL, SCRIPT_LINES_SQL, clean_with_counts
@@ -162,10 +161,6 @@ def top_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.top_by(inputs.dashboard_lines(spark, tables_dir), "market", "profit")
 
 
-def shipping_days_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_shipping_days(inputs.dashboard_lines(spark, tables_dir))
-
-
 # KPI cards.
 
 
