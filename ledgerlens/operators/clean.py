@@ -4,7 +4,7 @@ Each operator is a ``DataFrame -> DataFrame`` step; ``prepare`` chains them
 into the three presets (script, notebook, dashboard) that differ by design.
 Statistics that a step needs (quartiles, percentiles) are computed in Spark
 over the step's own input; only the resulting bounds (a few numbers) reach
-the driver, and the filter applies them as literals.
+Spark's driver, and the filter applies them as literals.
 """
 
 from __future__ import annotations
