@@ -13,10 +13,7 @@ from ledgerlens.session import RECOMMENDED_CONF
 
 def tables(scale: str) -> str:
     """Folder of one scale of the test tables (sf0.001, sf0.01, sf0.1, or odd)."""
-    root = os.environ["TEST_DATA_DIR"]
-    if scale == "odd":
-        return os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
-    return os.path.join(root, scale)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
