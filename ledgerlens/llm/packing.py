@@ -15,6 +15,7 @@ empty result.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,9 @@ from ledgerlens.llm.frames import table, without
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 1024
 END_TOKEN = 1
-CACHED_WORDS = 600_000
-BATCH_WORDS = 20_000
+CACHED_WORDS = 1_000_000
+BATCH_WORDS = 1_000
+BATCH_CHARS = 4 << 20
 PIECES = "piece int, start long, length long, tokens binary, sequence_id long, offset long"
 
 
@@ -91,42 +93,47 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word; all words of letters go through the tokenizer as one text."""
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, dtype="<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == len(words) and all(map(str.isalpha, words)):
-            return [ids[a:b].tobytes() for a, b in zip([0, *ends], ends)]
-        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        # "word." and "word," are the word and the sign.
-        signed = {w for w in words if w[-1:] in (".", ",") and w[:-1].isalpha()}
-        letters = list({w[:-1] for w in signed} | {w for w in words if w.isalpha()})
-        others = [".", ",", *(w for w in words if w not in signed and not w.isalpha())]
-        ids = dict(zip(letters, self._ids(letters))) | dict(zip(others, self._ids(others)))
-        for word in words:
-            self.known[word] = ids[word[:-1]] + ids[word[-1]] if word in signed else ids[word]
-
-    def tokens(self, text: str) -> bytes:
-        """The ids of text as little-endian 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            pass
-        out = []
+        """The ids of each word; words of letters alone go through the tokenizer as one text."""
+        out: list[bytes] = []
         for at in range(0, len(words), BATCH_WORDS):
             part = words[at : at + BATCH_WORDS]
-            if new := list({w for w in part if w not in self.known}):
-                self._learn(new)
-                if gone := list({w for w in part if w not in self.known}):  # it was emptied to make room
-                    self._learn(gone)
-            out += map(self.known.__getitem__, part)
-        return b"".join(out)
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(part):
+                data = ids.tobytes()
+                out += [data[a:b] for a, b in zip([0, *ends], ends)]
+            else:
+                found = self.tokenizer.encode_batch(part, add_special_tokens=False)
+                out += [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = list(words)
+        letters = [w for w in new if w.isalpha()]
+        others = [w for w in new if not w.isalpha()]
+        self.known.update(zip(letters, self._ids(letters)))
+        found = self.tokenizer.encode_batch(others, add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(others, found))
+
+    def tokens(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        words = [_words(text) for text in texts]
+        self._learn(set().union(*words))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
+
+# Where a full stop or comma is more than the end of a word, or lower case depends on what stands around.
+_JOINED = re.compile(r"[^\w\s][.,]|[.,][^\w\s]|_|[\u03a3\u0130]")
+
+
+def _words(text: str) -> list[str]:
+    """Parts of the text that the tokenizer treats alike wherever they stand, in as few forms as possible."""
+    if not _JOINED.search(text):
+        text = text.lower().replace(".", " . ").replace(",", " , ")
+    return text.replace("\n", " ").split(" ")
 
 
 _TOKENIZERS: dict[int, WordTokenizer] = {}
@@ -165,13 +172,15 @@ def pack(
         tokenizer = _tokenizer(definition.value)
         fit = BestFit(sequence_tokens, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            texts = batch["text"]
             at = 0
-            while at < len(texts):
-                owner, columns, held = [], [[] for _ in new.names], 0
-                while at < len(texts) and held < 16 << 20:
-                    tokens = tokenizer.tokens(texts[at].as_py() or "") + end
-                    held += len(tokens)
+            while at < batch.num_rows:
+                owner, columns = [], [[] for _ in new.names]
+                texts, held = [], 0
+                while at + len(texts) < batch.num_rows and held < BATCH_CHARS:
+                    texts.append(batch["text"][at + len(texts)].as_py() or "")
+                    held += len(texts[-1])
+                for tokens in tokenizer.tokens(texts):
+                    tokens += end
                     for piece, start in enumerate(range(0, len(tokens), size)):
                         part = tokens[start : start + size]
                         sequence, offset = fit.place(len(part) // 4)
