@@ -12,9 +12,10 @@ is exact. Equal sets are one class, so copies cost nothing further on.
 3. A T-occurrence search decides. A set is the query against inverted lists of
    the sets it meets. By DivideSkip, short lists are merged with a heap and
    long ones are only probed for what the merge finds.
-4. First, each class is searched against one other of each key, and links join
-   to groups. Then only classes of different groups that still share a key are
-   searched. So a large group of near copies is never expanded into pairs.
+4. First, each class is searched against the one it most likely links with, and
+   links join to groups. Then classes that still share a key with another group
+   search an index, cut into blocks, of all sets that they could link with. So
+   a large group of near copies is never expanded into pairs.
 
 Defined cases: a null text or one without words links with nothing; texts with
 fewer words than a shingle are one shingle; repeated rows are one class; a null
@@ -41,6 +42,7 @@ PERCENT = 75
 EXTRA_PERCENT = 10
 FREQUENT = (8, 64, 512)
 BLOCK_SETS = 1000
+LIKELY_KEYS = 5
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,14 +138,16 @@ def find_classes(docs: DataFrame) -> DataFrame:
 
 def divide_skip(lists: list[list[int]], least: int) -> dict[int, int]:
     """Which numbers stand in at least ``least`` of the ascending lists, and in how many."""
+    if len(lists) < least:
+        return {}
     lists = sorted(lists, key=len)
     # Long lists are only worth a probe each if the merge of the others can still tell something.
-    long = min(least - 1, sum(len(x) > 4 * len(lists[len(lists) // 4]) for x in lists)) if lists else 0
+    long = min(least - 1, sum(len(x) > 4 * len(lists[len(lists) // 4]) for x in lists))
     short, probed = lists[: len(lists) - long], lists[len(lists) - long :]
     wanted, found = least - long, {}
     heap = [(x[0], i, 0) for i, x in enumerate(short) if x]
     heapq.heapify(heap)
-    while len(heap) >= wanted:
+    while heap and len(heap) >= wanted:
         top, popped = heap[0][0], []
         while heap and heap[0][0] == top:
             popped.append(heapq.heappop(heap))
@@ -169,13 +173,19 @@ def divide_skip(lists: list[list[int]], least: int) -> dict[int, int]:
     return found
 
 
-def search(query: np.ndarray, sets: list[np.ndarray]) -> list[int]:
-    """The sets that link with query, by their place."""
+def inverted_lists(sets: list[np.ndarray]) -> dict[int, list[int]]:
+    """For each shingle that stands in sets, their places in ascending order."""
     lists: dict[int, list[int]] = {}
-    for i, other in enumerate(sets):
-        for shingle in np.intersect1d(query, other, assume_unique=True).tolist():
+    for i, own in enumerate(sets):
+        for shingle in own.tolist():
             lists.setdefault(shingle, []).append(i)
-    found = divide_skip(list(lists.values()), int(_need(np.int64(len(query)))))
+    return lists
+
+
+def search(query: np.ndarray, sets: list[np.ndarray], lists: dict[int, list[int]]) -> list[int]:
+    """The sets that link with query, by their place."""
+    met = [lists[x] for x in query.tolist() if x in lists]
+    found = divide_skip(met, int(_need(np.int64(len(query)))))
     return [i for i, both in found.items() if 100 * both >= PERCENT * (len(query) + len(sets[i]) - both)]
 
 
@@ -191,8 +201,8 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         query, names = group["query"][0].as_py(), group["class"].to_pylist()
         sets = dict(zip(names, (np.frombuffer(x, dtype=np.uint64) for x in group["shingles"].to_pylist())))
         own = sets.pop(query)
-        names = list(sets)
-        found = [names[i] for i in search(own, list(sets.values()))]
+        names, others = list(sets), list(sets.values())
+        found = [names[i] for i in search(own, others, inverted_lists(others))]
         return pa.table({"query": pa.array([query] * len(found), pa.int64()), "other": pa.array(found, pa.int64())})
 
     return members.groupBy("query", "block").applyInArrow(compute, "query long, other long")
@@ -231,20 +241,53 @@ def _one_each(keys: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
         F.min_by(F.struct("class", "group"), order).alias("first"), F.min("group").alias("a"), F.max("group").alias("b")
     )
     rows = rows.join(first.where("a != b").select("key", "first.class", "first.group").toDF("key", "query", "of"), "key")
-    met = rows.where("group != of").groupBy("class", "query").count()
+    met = rows.where("group != of").groupBy("class", "query").count().where(F.col("count") >= LIKELY_KEYS)
     return met.groupBy("class").agg(F.max_by("query", F.struct("count", "query")).alias("query")).select("query", F.col("class").alias("other"))
 
 
-def _all_others(keys: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of classes of different groups that share a key."""
-    rows = keys.join(groups, "class")
-    mixed = rows.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("key")
-    rows = stored(rows.join(mixed, "key", "left_semi"), "keys-of-several-groups")
-    held = rows.select("key", "group").distinct()
-    meet = held.join(held.select("key", F.col("group").alias("other_group")), "key").where("group < other_group")
-    meet = meet.join(rows.select("key", "group", F.col("class").alias("query")), ["key", "group"])
-    others = rows.select("key", F.col("group").alias("other_group"), F.col("class").alias("other"))
-    return meet.join(others, ["key", "other_group"]).select("query", "other").distinct()
+def _search_homes(keys: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """All links (query, other) between groups that share a key.
+
+    A class is indexed once, at its home: the most common of its keys. A query
+    visits the homes of the classes that it shares a key with. On each key the
+    largest group need not ask, as all others do. Homes are cut into blocks of
+    sets, and their visitors too, so a common key is spread over many tasks.
+    """
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    homes = keys.join(common, "key").groupBy("class").agg(F.max_by("key", F.struct("classes", "key")).alias("home"))
+    homes = stored(homes, "class-homes")
+    rows = keys.join(groups, "class").join(sizes, "group")
+    largest = rows.groupBy("key").agg(
+        F.max(F.struct("size", "group")).alias("largest"), F.min("group").alias("a"), F.max("group").alias("b")
+    )
+    asking = rows.join(largest.where("a != b"), "key").where(F.col("group") != F.col("largest.group")).select("key", "class")
+    at = keys.join(homes, "class").select("key", "home").distinct()
+    visits = stored(asking.join(at, "key").select("home", "class").distinct(), "home-visits")
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias(name))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("class"), F.col(f"{own}s")).cast("int").alias(own)
+        return rows.join(cut, "home").select("home", "class", part, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other))
+
+    cut = stored(blocks(homes, "blocks").join(blocks(visits, "visitors"), "home"), "home-blocks")
+    indexed = dealt(homes, "block", "visitor").withColumn("asks", F.lit(False))
+    visitors = dealt(visits, "visitor", "block").withColumn("asks", F.lit(True))
+    members = indexed.unionByName(visitors).join(sets, "class")
+
+    def compute(group: pa.Table) -> pa.Table:
+        names, asks = group["class"].to_numpy(), group["asks"].to_numpy()
+        own = [np.frombuffer(x, dtype=np.uint64) for x in group["shingles"].to_pylist()]
+        index = [own[i] for i in np.flatnonzero(~asks)]
+        lists, found = inverted_lists(index), []
+        for i in np.flatnonzero(asks):
+            found += [(names[i], names[~asks][j]) for j in search(own[i], index, lists)]
+        pairs = np.array([x for x in found if x[0] != x[1]], dtype=np.int64).reshape(-1, 2)
+        return pa.table({"query": pairs[:, 0], "other": pairs[:, 1]})
+
+    return members.groupBy("home", "block", "visitor").applyInArrow(compute, "query long, other long")
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
@@ -257,7 +300,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     groups = stored(sets.select("class", F.col("class").alias("group")), "class-groups")
     for turn in range(2):
         groups = join_groups(groups, linked(_one_each(keys, groups, turn), sets))
-    groups = join_groups(groups, linked(_all_others(keys, groups), sets))
+    groups = join_groups(groups, _search_homes(keys, groups, sets))
     rows = rows.drop("keys", "shingles").join(groups, "class", "left")
     return rows.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("group", "class"))).drop("class")
 
