@@ -31,6 +31,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 # Sketch accuracy: the rank error of ``percentile_approx`` is n / accuracy.
 DEFAULT_ACCURACY = 100_000
@@ -55,6 +56,25 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
+def _one_row(df: DataFrame) -> DataFrame:
+    """A one-row table, computed now, so that later steps don't compute it again."""
+    return df.sparkSession.createDataFrame([df.first()], df.schema)
+
+
+def _attach(values: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """values with their group's columns of small: literals where all values are one group, else a join."""
+    if list(keys) != [_GLOBAL]:
+        return join_on(values, small, keys)
+    row = small.first()
+
+    def literal(value: object, kind: DataType) -> Column:
+        if isinstance(kind, ArrayType) and value is not None:
+            return F.array(*[F.lit(v).cast(kind.elementType) for v in value])
+        return F.lit(value).cast(kind)
+
+    return values.withColumns({f.name: literal(row[f.name], f.dataType) for f in small.schema if f.name != _GLOBAL})
+
+
 def _clean_values(df: DataFrame, value: str | Column, by: Sequence[str]) -> DataFrame:
     v = F.col(value) if isinstance(value, str) else value
     v = v.cast("double")
@@ -106,7 +126,8 @@ def interpolate(pos: Column, lo_value: Column, hi_value: Column) -> Column:
     """Linear interpolation between the values at floor(pos) and ceil(pos)."""
     lo = F.floor(pos)
     hi = F.ceil(pos)
-    return F.when(lo == hi, lo_value).otherwise((hi - pos) * lo_value + (pos - lo) * hi_value)
+    # Of two equal values the result is that value itself, free of rounding.
+    return F.when((lo == hi) | (lo_value == hi_value), lo_value).otherwise(lo_value + (pos - lo) * (hi_value - lo_value))
 
 
 def _sorted_in_one_pass(
@@ -177,12 +198,15 @@ def _bracketed(
         F.array(*hi_bound).alias("_U"),
     )
 
+    if not by:
+        stats = _one_row(stats)
+
     # Pass 2: prove each bracket holds its target ranks, else widen it. The
     # bounds ride along in the same aggregation that counts against them,
     # so one evaluation of the sketch serves both.
     carried = ["_n", "_min", "_max", "_lo", "_hi", "_pos", "_L", "_U"]
     checked = (
-        join_on(values, stats, keys)
+        _attach(values, stats, keys)
         .groupBy(*keys)
         .agg(
             *[F.first(c).alias(c) for c in carried],
@@ -203,6 +227,10 @@ def _bracketed(
         F.array(*[F.when(ok[t], F.col("_U")[t]).otherwise(F.col("_max")) for t in range(count)]).alias("_BU"),
         F.array(*[F.when(ok[t], F.col("_below")[t]).otherwise(F.lit(0)) for t in range(count)]).alias("_B0"),
     )
+    if not by:
+        if brackets.isEmpty():  # no values
+            return stats.select(F.col("_n").alias("n"), *[F.lit(None).cast("double").alias(name) for name in names])
+        brackets = _one_row(brackets)
     sizes = stats.select(*keys, "_n")
     return _rank_in_brackets(values, brackets, sizes, keys, by, names, count)
 
@@ -222,7 +250,7 @@ def _rank_in_brackets(
         lambda i: (F.element_at(F.col("_BL"), i + 1) <= F.col("_v")) & (F.col("_v") <= F.element_at(F.col("_BU"), i + 1)),
     )
     member = (
-        join_on(values, brackets.select(*keys, "_BL", "_BU", "_B0", "_lo", "_hi"), keys)
+        _attach(values, brackets.select(*keys, "_BL", "_BU", "_B0", "_lo", "_hi"), keys)
         .select(*keys, "_v", "_B0", "_lo", "_hi", F.explode(in_bracket).alias("_t"))
         .select(
             *keys,

@@ -176,7 +176,7 @@ def shipping_cost_by_mode(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     out = summarize(
         df,
         [*by, "ship_mode"],
-        avg_cost=F.avg("shipping_cost").cast("double"),
+        avg_cost=F.sum("shipping_cost").cast("double") / F.when(F.count("shipping_cost") > 0, F.count("shipping_cost")),
         total_cost=money_sum("shipping_cost"),
         orders=F.count_distinct("order_id"),
     )

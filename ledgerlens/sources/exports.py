@@ -102,14 +102,15 @@ def file_records(files: DataFrame) -> DataFrame:
     return split.withColumn("n_fields", F.size("fields"))
 
 
-# One CSV field: a quoted run (doubled quotes inside, commas and line
-# breaks allowed) or anything up to the next comma.
-_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and the CSV field after it: a quoted run (doubled quotes inside,
+# commas and line breaks allowed) or anything up to the next comma. Possessive
+# repeats keep long fields from exhausting the stack.
+_FIELD = ',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def split_fields(text: Column) -> Column:
     """The fields of one CSV record, unquoted; empty fields become NULL."""
-    raw = F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(f == "", F.lit(None).cast("string"))

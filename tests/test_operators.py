@@ -211,3 +211,18 @@ def test_quantiles_match_numpy_on_odd_rows(spark, limit, method):
             expected = values[lo] + (pos - lo) * (values[hi] - values[lo])
             assert got[key].n == n
             assert math.isclose(got[key][name], expected, rel_tol=1e-12, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("limit", [None, 10**6])
+def test_quantile_of_equal_values_is_that_value(spark, limit):
+    df = spark.createDataFrame([(1.18,)] * 92, "v double")
+    row = quantiles(df, "v", {"p1": 0.01, "p99": 0.99}, single_task_limit=limit).first()
+    assert (row.n, row.p1, row.p99) == (92, 1.18, 1.18)
+
+
+def test_bracket_method_without_groups(spark):
+    df = spark.range(5000).selectExpr("cast(id as double) v")
+    result = quantiles(df, "v", {"q": 0.3}, single_task_limit=None)
+    assert result.first().q == pytest.approx(0.3 * 4999)
+    empty = quantiles(df.where("v < 0"), "v", {"q": 0.3}, single_task_limit=None).first()
+    assert (empty.n, empty.q) == (0, None)

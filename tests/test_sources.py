@@ -133,3 +133,10 @@ def test_selection_members_match_brute_force(spark):
     )
     got = {(r.selection_id, r.row_id) for r in filters.selection_members(lines, sels).collect()}
     assert got == brute_force_members(lines.toPandas(), sels.toPandas())
+
+
+def test_fields_with_an_empty_first_one_and_a_very_long_quoted_one(spark):
+    long = "x, " * 40_000
+    records = [(",a,b",), (f'1,"{long}",2',), ('"a ""b""",,',)]
+    rows = spark.createDataFrame(records, "text string").select(exports.split_fields(F.col("text")).alias("f")).collect()
+    assert [r.f for r in rows] == [[None, "a", "b"], ["1", long, "2"], ['a "b"', None, None]]
