@@ -52,6 +52,10 @@ class ByteBpe:
                 self.tokens[token.decode("latin-1")] = rank
                 self.finder.add_word(token.decode("latin-1"), rank)
         self.finder.make_automaton()
+        self.sizes = list(map(len, self.bytes))
+        self.begins: dict[str, int] = {}
+        self.shorter: dict[int, int] = {}
+        self._note_prefixes()
 
     def _merge(self, token: bytes, below: int) -> list[bytes]:
         """token's parts after all merges of a rank under below, lowest rank and leftmost first."""
@@ -103,32 +107,45 @@ class ByteBpe:
             known = self.pairs[left, right] = self._stable(left, right)
         return known
 
-    def _longest(self, text: str, at: int) -> int:
-        """At least the length of the longest token that starts there."""
-        return self.finder.longest_prefix(text[at : at + self.longest])
+    def _note_prefixes(self) -> None:
+        """For each beginning of a token the longest token in it, and for each token the next shorter one."""
+        for text, token in self.tokens.items():
+            inside = -1
+            for length in range(1, len(text)):
+                inside = self.tokens.get(text[:length], inside)
+                self.begins[text[:length]] = inside
+            self.begins[text] = token
+            self.shorter[token] = inside
 
     def encode_piece(self, piece: str) -> list[int]:
         """The ids of one piece, given as Latin-1 characters for its bytes."""
         whole = self.ranks.get(piece.encode("latin-1"))
         if whole is not None:
             return [whole]
+        prefix, begins, pairs, sizes, most = self.finder.longest_prefix, self.begins, self.pairs, self.sizes, self.longest
         dead: set[int] = set()
         path: list[int] = []
-        at, length = 0, self._longest(piece, 0)
-        while at < len(piece):
-            while length:
-                token = self.tokens.get(piece[at : at + length])
-                if token is not None and at + length not in dead and (not path or self._follows(path[-1], token)):
-                    path.append(token)
-                    at += length
-                    length = self._longest(piece, at)
-                    break
-                length -= 1
+        at, last, size = 0, -1, len(piece)
+        rest = piece[:most]
+        token = begins[rest[: prefix(rest)]]
+        while at < size:
+            while token >= 0:
+                end = at + sizes[token]
+                if end not in dead:
+                    fits = last < 0 or pairs.get((last, token))
+                    if fits or fits is None and self._follows(last, token):
+                        path.append(token)
+                        at, last = end, token
+                        rest = piece[at : at + most]
+                        token = begins[rest[: prefix(rest)]] if rest else -1
+                        break
+                token = self.shorter[token]
             else:
                 dead.add(at)
-                length = len(self.bytes[path.pop()])
-                at -= length
-                length -= 1
+                token = path.pop()
+                at -= sizes[token]
+                last = path[-1] if path else -1
+                token = self.shorter[token]
         return path
 
     def _encode_pieces(self, text: str) -> bytes:
