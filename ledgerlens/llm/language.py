@@ -62,7 +62,7 @@ def _grams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
         owner = np.repeat(np.arange(len(held)), [len(t) for t in held])
         points = np.where(letter[points], points, 0).astype(np.uint64)
         lettered = np.bincount(owner[points > 0], minlength=len(held)) > 0
-        # Three characters around a letter, and four that begin and end anywhere but hold no gap inside.
+        # Three characters around a letter; whatever is no letter counts as a gap.
         three = (points[:-2] << np.uint64(42)) | (points[1:-1] << np.uint64(21)) | points[2:]
         good = (points[1:-1] > 0) & (owner[2:] == owner[:-2])
         yield start, row, lettered, owner[1:-1][good], mix(three[good])
@@ -74,6 +74,7 @@ class LanguageFilter:
     def __init__(self, languages: list[str], common: str):
         self.languages, self.common = languages, common
         self.masks = np.zeros((SLOTS, max(1, -(-len(languages) // 64))), dtype=np.uint64)
+        self.false = np.zeros(len(languages))
 
     @staticmethod
     def _slots(grams: np.ndarray) -> list[np.ndarray]:
@@ -98,8 +99,9 @@ class LanguageFilter:
             for slots in self._slots(grams)[1:]:
                 found = found & self.masks[slots]
             n = np.bincount(owner, minlength=stop - start)
-            hits = [np.bincount(owner, self._bit(found, i), stop - start) for i in range(len(self.languages))]
-            hits = np.array(hits).reshape(len(self.languages), -1).T
+            hits = np.zeros((stop - start, len(self.languages)))
+            for i in range(len(self.languages)):
+                hits[:, i] = np.bincount(owner, self._bit(found, i), stop - start)
             hits = np.maximum(0, (hits - n[:, None] * self.false) / (1 - self.false))
             total = hits.sum(axis=1)
             for i in range(stop - start):
