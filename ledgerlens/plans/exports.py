@@ -83,37 +83,32 @@ def read_sales_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.read_sales_csv(inputs.export_files(spark, tables_dir)).select(*READ_COLUMNS)
 
 
-def write_export_landing(files: DataFrame, lines_path: str, quarantine_path: str) -> DataFrame:
-    """Parse exports into a landing table and a quarantine table; per-file counts.
+def write_export_landing(files: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parse exports once into a table under path; the good lines, the quarantine and the counts per file.
 
-    Files delivered twice are read once. Returns one row per file read:
-    records, good and quarantined.
+    Files delivered twice are read once. The counts (file_id, records, good,
+    quarantined) are a table of their own beside the records.
     """
-    lines, quarantine = exports.ingest_export_files(files)
-    lines.select(*LINE_COLUMNS).write.mode("overwrite").parquet(lines_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
     spark = files.sparkSession
-    good = spark.read.parquet(lines_path).groupBy("file_id").agg(F.count(F.lit(1)).alias("good"))
-    bad = spark.read.parquet(quarantine_path).groupBy("file_id").agg(F.count(F.lit(1)).alias("quarantined"))
-    read_once = exports.distinct_files(files).select("file_id")
-    return (
-        read_once.join(good, "file_id", "left")
-        .join(bad, "file_id", "left")
-        .select(
-            "file_id",
-            F.coalesce(F.col("good"), F.lit(0)).cast("long").alias("good"),
-            F.coalesce(F.col("quarantined"), F.lit(0)).cast("long").alias("quarantined"),
-        )
-        .withColumn("records", F.col("good") + F.col("quarantined"))
+    parsed = exports.typed_records(files)
+    parsed.write.partitionBy("malformed").parquet(f"{path}/records")
+    records = spark.read.schema(parsed.schema).parquet(f"{path}/records")
+    counts = records.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(~F.col("malformed")).alias("good"),
+        F.count_if("malformed").alias("quarantined"),
     )
+    counts = exports.distinct_files(files).select("file_id").join(counts, "file_id", "left").na.fill(0, ["records", "good", "quarantined"])
+    counts.write.parquet(f"{path}/counts")
+    return exports.good_lines(records), exports.quarantine(records), spark.read.parquet(f"{path}/counts")
 
 
 def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch job: parse the export files into a landing table and return it."""
+    """Batch job: parse the export files into a landing table and return its good lines."""
     out = new_output_dir(spark, "export_landing")
-    counts = write_export_landing(inputs.export_files(spark, tables_dir), f"{out}/lines", f"{out}/quarantine")
-    log.info("export files ingested under %s: %s", out, [r.asDict() for r in counts.orderBy("file_id").collect()])
-    return spark.read.parquet(f"{out}/lines").select(*LINE_COLUMNS)
+    lines, _, _ = write_export_landing(inputs.export_files(spark, tables_dir), out)
+    log.info("export files ingested under %s", out)
+    return lines.select(*LINE_COLUMNS)
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +132,7 @@ def combined_lines(landed: DataFrame, exported: DataFrame) -> DataFrame:
 
 def prepare_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch job: clean landed and exported lines together; drop counts per source are logged."""
-    exported, _ = exports.ingest_export_files(inputs.export_files(spark, tables_dir))
+    exported = exports.good_lines(exports.typed_records(inputs.export_files(spark, tables_dir)))
     both = combined_lines(read_order_lines(spark, tables_dir), exported)
     flagged = both.select("*", clean.measures_present(both).alias("_m"), clean.dates_parse().alias("_d"))
     counts = Observation("sources")

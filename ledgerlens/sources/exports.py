@@ -1,19 +1,14 @@
 """Raw CSV export files: split into records, type them, quarantine the malformed.
 
-Each export arrives as one row holding the whole file (ISO-8859-1 bytes).
-Parsing stays inside Spark's JVM functions:
-
-1. the decoded text is split on LF into numbered lines;
-2. a line starts a record when the quotes before it are balanced; quote
-   parity is a running sum: one window per file when every file is checked
-   to be small, else in fixed-size chunks of lines (one window per chunk,
-   plus a running sum over chunk totals), so a huge file is spread over
-   many tasks instead of one;
-3. the lines of a record are glued back with LF (a trailing CR of CRLF
-   endings is dropped at the record's end only), and one regular-expression
-   pass splits the record into RFC 4180 fields (quoted fields may hold
+Each export is one row holding the whole file (ISO-8859-1 bytes), either from
+a landed table or read from a path (``csv_files``). A file is split inside its
+own row by Spark's JVM functions, so nothing is shuffled to rebuild records:
+
+1. one regular-expression pass finds the records: LF ends a record unless it
+   stands between quotes (a CR before it is dropped);
+2. another splits each record into RFC 4180 fields (quoted fields may hold
    commas, doubled quotes and line breaks), which are then unquoted;
-4. the field count is the number of fields found, so a record whose count
+3. the field count is the number of fields found, so a record whose count
    differs from its file's header can be set aside.
 
 Header names map to order-line columns per file, so column order and extra
@@ -22,84 +17,49 @@ columns (such as Notes) do not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import CSV_HEADER, MISSING_TOKENS, ORDER_LINE_SCHEMA
 
 ENCODING = "ISO-8859-1"
-# Lines per chunk of the running quote-parity sum of large files.
-CHUNK_LINES = 65_536
-# Files up to this size get one running-sum window each; larger ones are
-# chunked so a single file spreads over many tasks. Checked per call.
-SINGLE_TASK_FILE_BYTES = 64 * 1024 * 1024
 
 _TYPES = {f.name: f.dataType.simpleString() for f in ORDER_LINE_SCHEMA.fields}
 
+# A record: anything up to a line feed outside quotes. A quote that is never
+# closed takes the rest of the file. Possessive repeats keep long records from
+# exhausting the stack.
+_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(file_id, line_no, line) for every LF-separated line of every file."""
-    text = F.decode(F.col("content"), ENCODING)
-    return files.select("file_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-
-
-def _running_sum(df: DataFrame, value: str, name: str, inclusive: bool) -> DataFrame:
-    """Running sum of ``value`` over lines of a file, chunk by chunk."""
-    chunked = df.withColumn("_chunk", F.floor(F.col("line_no") / CHUNK_LINES))
-    totals = chunked.groupBy("file_id", "_chunk").agg(F.sum(value).alias("_ct"))
-    before = totals.select(
-        "file_id",
-        "_chunk",
-        (F.sum("_ct").over(Window.partitionBy("file_id").orderBy("_chunk")) - F.col("_ct")).alias("_offset"),
-    )
-    frame = Window.partitionBy("file_id", "_chunk").orderBy("line_no")
-    frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    local = F.coalesce(F.sum(value).over(frame), F.lit(0))
-    return chunked.join(before, ["file_id", "_chunk"]).withColumn(name, F.col("_offset") + local).drop(
-        "_chunk", "_offset"
-    )
 
+def csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file, or the files of a folder, as rows of (file_id, file_name, byte_size, content).
 
-def _running_sums_per_file(lines: DataFrame) -> DataFrame:
-    """Quote parity and record numbers with one window per file (small files)."""
-    frame = Window.partitionBy("file_id").orderBy("line_no")
-    before = frame.rowsBetween(Window.unboundedPreceding, -1)
-    upto = frame.rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("_open", F.coalesce(F.sum("_q").over(before), F.lit(0)))
-    lines = lines.withColumn("_start", (F.col("_open") % 2 == 0).cast("int"))
-    return lines.withColumn("_rec", F.sum("_start").over(upto))
+    file_id is a hash of the file's full path.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    name = F.element_at(F.split("path", "/"), -1)
+    return files.select(F.xxhash64("path").alias("file_id"), name.alias("file_name"), F.col("length").alias("byte_size"), "content")
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """(file_id, record_no, text, n_fields) per CSV record; record_no 0 is the header.
+def parsed_records(files: DataFrame) -> DataFrame:
+    """Data records with their fields and their file's header.
 
-    Blank lines outside quotes are not records.
+    Columns: file_id, record_no (from 1), text, n_fields, header_fields
+    (count), header (array of names), fields (array of raw values). Blank
+    lines outside quotes are not records.
     """
-    lines = file_lines(files).withColumn(
-        "_q", (F.length("line") - F.length(F.regexp_replace("line", '"', ""))) % 2
-    )
-    largest = files.agg(F.max("byte_size")).first()[0] or 0
-    if largest <= SINGLE_TASK_FILE_BYTES:
-        lines = _running_sums_per_file(lines)
-    else:
-        lines = _running_sum(lines, "_q", "_open", inclusive=False)
-        lines = lines.withColumn("_start", (F.col("_open") % 2 == 0).cast("int"))
-        lines = _running_sum(lines, "_start", "_rec", inclusive=True)
-    grouped = lines.groupBy("file_id", "_rec").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n").alias(
-            "text"
-        )
-    )
-    text = F.regexp_replace("text", "\r$", "")
-    records = grouped.select("file_id", "_rec", text.alias("text")).where(F.col("text") != "")
-    first = records.groupBy("file_id").agg(F.min("_rec").alias("_first"))
-    split = records.join(first, "file_id").select(
+    found = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), F.lit(0))
+    texts = F.filter(F.transform(found, lambda r: F.regexp_replace(r, "\r$", "")), lambda r: r != "")
+    records = files.select("file_id", F.posexplode(texts).alias("record_no", "text"), F.try_element_at(texts, F.lit(1)).alias("_first"))
+    records = records.where("record_no > 0").select(
         "file_id",
-        (F.col("_rec") - F.col("_first")).cast("long").alias("record_no"),
+        F.col("record_no").cast("long").alias("record_no"),
         "text",
+        split_fields(F.col("_first")).alias("header"),
         split_fields(F.col("text")).alias("fields"),
     )
-    return split.withColumn("n_fields", F.size("fields"))
+    return records.withColumns({"n_fields": F.size("fields"), "header_fields": F.size("header")})
 
 
 # A comma and the CSV field after it: a quoted run (doubled quotes inside,
@@ -119,19 +79,6 @@ def split_fields(text: Column) -> Column:
     )
 
 
-def parsed_records(files: DataFrame) -> DataFrame:
-    """Data records with their fields and their file's header.
-
-    Columns: file_id, record_no, text, n_fields, header_fields (count),
-    header (array of names), fields (array of raw values).
-    """
-    records = file_records(files)
-    headers = records.where(F.col("record_no") == 0).select(
-        "file_id", F.col("n_fields").alias("header_fields"), F.col("fields").alias("header")
-    )
-    return records.where(F.col("record_no") > 0).join(headers, "file_id")
-
-
 def _missing_to_null(value: Column) -> Column:
     return F.when(~value.isin(list(MISSING_TOKENS)) & (value != ""), value)
 
@@ -176,19 +123,27 @@ def read_sales_csv(files: DataFrame) -> DataFrame:
     return records.select(*typed_columns(records), "file_id")
 
 
-def ingest_export_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good lines, quarantine) from files read once each.
+def typed_records(files: DataFrame) -> DataFrame:
+    """Every record of files as a typed order line, repeated files read once.
 
-    Good lines are typed order lines with their file_id; the quarantine
-    keeps each malformed record's file_id, record number, field count and
-    text.
+    ``malformed`` marks records whose field count differs from their header's;
+    these also keep their text. record_no, n_fields and header_fields tell
+    where a record stood and what it held.
     """
     records = parsed_records(distinct_files(files))
-    good = records.where(F.col("n_fields") == F.col("header_fields"))
-    bad = records.where(F.col("n_fields") != F.col("header_fields"))
-    lines = good.select(*typed_columns(good), "file_id")
-    quarantine = bad.select("file_id", "record_no", "n_fields", "header_fields", "text")
-    return lines, quarantine
+    malformed = F.col("n_fields") != F.col("header_fields")
+    text = F.when(malformed, F.col("text")).alias("text")
+    return records.select(*typed_columns(records), "file_id", "record_no", "n_fields", "header_fields", text, malformed.alias("malformed"))
+
+
+def good_lines(records: DataFrame) -> DataFrame:
+    """The order lines of well-formed ``typed_records``."""
+    return records.where(~F.col("malformed")).select(*CSV_HEADER.values(), "file_id")
+
+
+def quarantine(records: DataFrame) -> DataFrame:
+    """The malformed ``typed_records``: file_id, record number, field counts and text."""
+    return records.where("malformed").select("file_id", "record_no", "n_fields", "header_fields", "text")
 
 
 def export_file_audit(files: DataFrame) -> DataFrame:

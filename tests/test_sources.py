@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import filters
+from ledgerlens.plans.exports import write_export_landing
 from ledgerlens.schema import CSV_HEADER, MISSING_TOKENS
 from ledgerlens.sources import exports
 from ledgerlens.sources.landing import latest_deliveries, read_order_lines, read_table
@@ -55,9 +56,13 @@ def test_read_sales_csv_types_and_tokens(spark, tmp_path):
     assert out[1].ship_mode == "First Class " and out[1].sales == 12.5 and out[1].quantity == 2
     assert out[2].order_date is None and out[2].market is None and out[2].sales is None and out[2].profit is None
     assert out[3].customer_name == "Bo" and out[3].segment is None
-    good, bad = exports.ingest_export_files(files)
+    good, bad, counts = write_export_landing(files, str(tmp_path / "landing"))
     assert sorted(r.row_id for r in good.collect()) == [1, 2]
-    assert [r.n_fields for r in bad.collect()] == [7]
+    assert [(r.record_no, r.n_fields, r.text) for r in bad.collect()] == [(3, 7, rows[2])]
+    assert [tuple(r) for r in counts.select("file_id", "records", "good", "quarantined").collect()] == [(7, 3, 2, 1)]
+    (tmp_path / "export.csv").write_bytes(content)
+    from_disk = exports.read_sales_csv(exports.csv_files(spark, str(tmp_path / "export.csv"))).drop("file_id")
+    assert {r.row_id: r for r in from_disk.collect()} == {r.row_id: r for r in exports.read_sales_csv(files).drop("file_id").collect()}
     assert "NA" in MISSING_TOKENS
 
 
@@ -140,3 +145,14 @@ def test_fields_with_an_empty_first_one_and_a_very_long_quoted_one(spark):
     records = [(",a,b",), (f'1,"{long}",2',), ('"a ""b""",,',)]
     rows = spark.createDataFrame(records, "text string").select(exports.split_fields(F.col("text")).alias("f")).collect()
     assert [r.f for r in rows] == [[None, "a", "b"], ["1", long, "2"], ['a "b"', None, None]]
+
+
+def test_a_record_cut_inside_quotes_takes_the_rest_of_its_file(spark, tmp_path):
+    # Made-up exports for the test: an unclosed quote, only a header, and nothing at all.
+    cut = 'Row ID,Segment\r\n\r\n1,Consumer\r\n2,"Corp' + "orate\n3,x" * 20_000
+    texts = {1: cut, 2: "Row ID,Segment\n", 3: ""}
+    files = spark.createDataFrame([(i, "f.csv", len(t), bytearray(t.encode())) for i, t in texts.items()], "file_id long, file_name string, byte_size long, content binary")
+    records = exports.parsed_records(files).orderBy("record_no").collect()
+    assert [(r.file_id, r.record_no, r.text) for r in records] == [(1, 1, "1,Consumer"), (1, 2, cut[cut.index("2,") :])]
+    _, _, counts = write_export_landing(files, str(tmp_path / "landing"))
+    assert {r.file_id: (r.records, r.good + r.quarantined) for r in counts.collect()} == {1: (2, 2), 2: (0, 0), 3: (0, 0)}
