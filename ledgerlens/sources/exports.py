@@ -51,14 +51,11 @@ def parsed_records(files: DataFrame) -> DataFrame:
     """
     found = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), F.lit(0))
     texts = F.filter(F.transform(found, lambda r: F.regexp_replace(r, "\r$", "")), lambda r: r != "")
-    records = files.select("file_id", F.posexplode(texts).alias("record_no", "text"), F.try_element_at(texts, F.lit(1)).alias("_first"))
-    records = records.where("record_no > 0").select(
-        "file_id",
-        F.col("record_no").cast("long").alias("record_no"),
-        "text",
-        split_fields(F.col("_first")).alias("header"),
-        split_fields(F.col("text")).alias("fields"),
-    )
+    # The header is worked out before the records become rows, so once per file.
+    split = files.select("file_id", texts.alias("_texts"))
+    split = split.select("file_id", "_texts", split_fields(F.try_element_at("_texts", F.lit(1))).alias("header"))
+    records = split.select("file_id", "header", F.posexplode("_texts").alias("record_no", "text")).where("record_no > 0")
+    records = records.select("file_id", F.col("record_no").cast("long").alias("record_no"), "text", "header", split_fields(F.col("text")).alias("fields"))
     return records.withColumns({"n_fields": F.size("fields"), "header_fields": F.size("header")})
 
 
