@@ -14,10 +14,10 @@ exact method here never holds a whole group anywhere:
    ranked with a window per (group, target), whose size is bounded by the
    bracket width instead of the group size.
 
-Groups whose size is checked to be at most ``MAX_SINGLE_TASK_GROUP`` skip
-the bracket: each group's values are sorted in one aggregation and read at
-the target ranks. The check is one count per group, and the choice is made per
-call, like a broadcast behind a size check.
+The same steps run at every size. Without groups the brackets are literals.
+With groups, values are first collapsed to (group, value, count), and these
+meet their group's bracket on the group and a salt taken from the value, so
+that one large group is spread over ``SALTS`` tasks.
 
 The interpolation rules are the usual ones on zero-based ranks over the
 sorted values: ``linear`` uses rank (n - 1)·p, ``midpoint`` uses n·p - 0.5
@@ -35,9 +35,8 @@ from pyspark.sql.types import ArrayType, DataType
 
 # Sketch accuracy: the rank error of ``percentile_approx`` is n / accuracy.
 DEFAULT_ACCURACY = 100_000
-# Largest group (in values) ranked in a single task; larger groups use the
-# bracket method. Checked with one count before choosing.
-MAX_SINGLE_TASK_GROUP = 2_000_000
+# Tasks over which the values of one group are spread when they meet its bracket.
+SALTS = 64
 # Accuracy of the approximate mode: rank error at most n / 10,000.
 APPROX_ACCURACY = 10_000
 
@@ -62,9 +61,11 @@ def _one_row(df: DataFrame) -> DataFrame:
 
 
 def _attach(values: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """values with their group's columns of small: literals where all values are one group, else a join."""
+    """values with their group's columns of small: literals where all values are one group, else a salted join."""
     if list(keys) != [_GLOBAL]:
-        return join_on(values, small, keys)
+        salted = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        values = values.withColumn("_salt", F.pmod(F.xxhash64("_v"), F.lit(SALTS)).cast("int"))
+        return join_on(values, salted, [*keys, "_salt"]).drop("_salt")
     row = small.first()
 
     def literal(value: object, kind: DataType) -> Column:
@@ -92,15 +93,6 @@ def rank_position(n: Column, p: float, method: str) -> Column:
     raise ValueError(f"unknown quantile method {method!r}")
 
 
-def largest_group(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> int:
-    """Number of values in the largest group (one small action)."""
-    values = _clean_values(df, value, list(by))
-    if not by:
-        return values.count()
-    row = values.groupBy(*by).count().agg(F.max("count")).first()
-    return row[0] or 0
-
-
 def quantiles(
     df: DataFrame,
     value: str | Column,
@@ -108,54 +100,13 @@ def quantiles(
     by: Sequence[str] = (),
     method: str = "linear",
     accuracy: int = DEFAULT_ACCURACY,
-    single_task_limit: int | None = MAX_SINGLE_TASK_GROUP,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``by``.
 
     Returns one row per group with ``n`` (non-null, non-NaN values) and one
     double column per entry of ``probs``. Without ``by`` there is exactly one
-    row, with NULL quantiles when there are no values. ``single_task_limit``
-    None always uses the bracket method.
+    row, with NULL quantiles when there are no values.
     """
-    if single_task_limit is not None and largest_group(df, value, by) <= single_task_limit:
-        return _sorted_in_one_pass(df, value, probs, by, method)
-    return _bracketed(df, value, probs, by, method, accuracy)
-
-
-def interpolate(pos: Column, lo_value: Column, hi_value: Column) -> Column:
-    """Linear interpolation between the values at floor(pos) and ceil(pos)."""
-    lo = F.floor(pos)
-    hi = F.ceil(pos)
-    # Of two equal values the result is that value itself, free of rounding.
-    return F.when((lo == hi) | (lo_value == hi_value), lo_value).otherwise(lo_value + (pos - lo) * (hi_value - lo_value))
-
-
-def _sorted_in_one_pass(
-    df: DataFrame, value: str | Column, probs: Mapping[str, float], by: Sequence[str], method: str
-) -> DataFrame:
-    """Each (size-checked) group's values sorted in one aggregation, read at the target ranks."""
-    by = list(by)
-    values = _clean_values(df, value, by)
-    grouped = values.groupBy(*by) if by else values.groupBy()
-    stats = grouped.agg(F.count("*").alias("n"), F.sort_array(F.collect_list("_v")).alias("_s"))
-    out = []
-    for name, p in probs.items():
-        pos = rank_position(F.col("n"), float(p), method)
-        lo = F.floor(pos).cast("int")
-        hi = F.ceil(pos).cast("int")
-        value_at = interpolate(pos, F.element_at("_s", lo + 1), F.element_at("_s", hi + 1))
-        out.append(F.when(F.col("n") > 0, value_at).alias(name))
-    return stats.select(*by, "n", *out)
-
-
-def _bracketed(
-    df: DataFrame,
-    value: str | Column,
-    probs: Mapping[str, float],
-    by: Sequence[str],
-    method: str,
-    accuracy: int,
-) -> DataFrame:
     by = list(by)
     names = list(probs)
     ps = [float(probs[k]) for k in names]
@@ -201,17 +152,20 @@ def _bracketed(
     if not by:
         stats = _one_row(stats)
 
+    # Ties cost one row per group from here on.
+    counted = values.groupBy(*by, "_v").agg(F.count("*").alias("_c")) if by else values.withColumn("_c", F.lit(1))
+
     # Pass 2: prove each bracket holds its target ranks, else widen it. The
     # bounds ride along in the same aggregation that counts against them,
     # so one evaluation of the sketch serves both.
     carried = ["_n", "_min", "_max", "_lo", "_hi", "_pos", "_L", "_U"]
     checked = (
-        _attach(values, stats, keys)
+        _attach(counted, stats, keys)
         .groupBy(*keys)
         .agg(
             *[F.first(c).alias(c) for c in carried],
-            F.array(*[F.count_if(F.col("_v") < F.col("_L")[t]) for t in range(count)]).alias("_below"),
-            F.array(*[F.count_if(F.col("_v") <= F.col("_U")[t]) for t in range(count)]).alias("_upto"),
+            F.array(*[F.sum(F.when(F.col("_v") < F.col("_L")[t], F.col("_c")).otherwise(0)) for t in range(count)]).alias("_below"),
+            F.array(*[F.sum(F.when(F.col("_v") <= F.col("_U")[t], F.col("_c")).otherwise(0)) for t in range(count)]).alias("_upto"),
         )
     )
     ok = [
@@ -231,14 +185,20 @@ def _bracketed(
         if brackets.isEmpty():  # no values
             return stats.select(F.col("_n").alias("n"), *[F.lit(None).cast("double").alias(name) for name in names])
         brackets = _one_row(brackets)
-    sizes = stats.select(*keys, "_n")
-    return _rank_in_brackets(values, brackets, sizes, keys, by, names, count)
+    return _rank_in_brackets(counted, brackets, keys, by, names, count)
+
+
+def interpolate(pos: Column, lo_value: Column, hi_value: Column) -> Column:
+    """Linear interpolation between the values at floor(pos) and ceil(pos)."""
+    lo = F.floor(pos)
+    hi = F.ceil(pos)
+    # Of two equal values the result is that value itself, free of rounding.
+    return F.when((lo == hi) | (lo_value == hi_value), lo_value).otherwise(lo_value + (pos - lo) * (hi_value - lo_value))
 
 
 def _rank_in_brackets(
     values: DataFrame,
     brackets: DataFrame,
-    sizes: DataFrame,
     keys: list[str],
     by: list[str],
     names: list[str],
@@ -251,17 +211,18 @@ def _rank_in_brackets(
     )
     member = (
         _attach(values, brackets.select(*keys, "_BL", "_BU", "_B0", "_lo", "_hi"), keys)
-        .select(*keys, "_v", "_B0", "_lo", "_hi", F.explode(in_bracket).alias("_t"))
+        .select(*keys, "_v", "_c", "_B0", "_lo", "_hi", F.explode(in_bracket).alias("_t"))
         .select(
             *keys,
             "_t",
             "_v",
+            "_c",
             F.element_at("_B0", F.col("_t") + 1).alias("_b0"),
             F.element_at("_lo", F.col("_t") + 1).alias("_rlo"),
             F.element_at("_hi", F.col("_t") + 1).alias("_rhi"),
         )
         .groupBy(*keys, "_t", "_b0", "_rlo", "_rhi", "_v")
-        .agg(F.count("*").alias("_c"))
+        .agg(F.sum("_c").alias("_c"))
     )
     w = Window.partitionBy(*keys, "_t").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = member.withColumn("_end", F.col("_b0") + F.sum("_c").over(w) - 1).withColumn(
@@ -274,8 +235,7 @@ def _rank_in_brackets(
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_t") == t, F.struct("_vlo", "_vhi"))).alias(f"_q{t}") for t in range(count)]
     )
-    positions = brackets.select(*keys, "_pos")
-    result = join_on(join_on(sizes, positions, keys, "left"), wide, keys, "left")
+    result = join_on(brackets.select(*keys, "_n", "_pos"), wide, keys, "left")
     out = [F.col("_n").alias("n")]
     for t, name in enumerate(names):
         lo_v = F.col(f"_q{t}._vlo")

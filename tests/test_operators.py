@@ -47,10 +47,9 @@ def test_date_parsing_and_remap(spark):
     assert [(r.p, r.r) for r in out] == [(p, r) for _, p, r in DATE_CASES]
 
 
-@pytest.mark.parametrize("limit", [None, 10**6])
-def test_linear_quartiles(spark, limit):
+def test_linear_quartiles(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
-    row = quantiles(df, "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75}, single_task_limit=limit).first()
+    row = quantiles(df, "v", {"q1": 0.25, "q2": 0.5, "q3": 0.75}).first()
     assert (row.q1, row.q2, row.q3) == (1.75, 2.5, 4.75)
 
 
@@ -188,9 +187,8 @@ def test_number_rows_is_a_dense_total_order(spark):
     assert [r.position for r in ordered] == list(range(1, 3001))
 
 
-@pytest.mark.parametrize("limit", [None, 10**6])
 @pytest.mark.parametrize("method", ["linear", "midpoint"])
-def test_quantiles_match_numpy_on_odd_rows(spark, limit, method):
+def test_quantiles_match_numpy_on_odd_rows(spark, method):
     import numpy as np
 
     from ledgerlens.sources.landing import read_order_lines
@@ -198,7 +196,7 @@ def test_quantiles_match_numpy_on_odd_rows(spark, limit, method):
 
     raw = read_order_lines(spark, tables("odd")).select("category", "profit")
     probs = {"p01": 0.01, "q1": 0.25, "q2": 0.5, "q3": 0.75, "p99": 0.99}
-    got = {r.category: r for r in quantiles(raw, "profit", probs, by=["category"], method=method, single_task_limit=limit).collect()}
+    got = {r.category: r for r in quantiles(raw, "profit", probs, by=["category"], method=method).collect()}
     pdf = raw.toPandas()
     pdf = pdf[pdf.profit.notna()]
     for cat, rows in pdf.groupby("category", dropna=False):
@@ -213,16 +211,28 @@ def test_quantiles_match_numpy_on_odd_rows(spark, limit, method):
             assert math.isclose(got[key][name], expected, rel_tol=1e-12, abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("limit", [None, 10**6])
-def test_quantile_of_equal_values_is_that_value(spark, limit):
+def test_quantile_of_equal_values_is_that_value(spark):
     df = spark.createDataFrame([(1.18,)] * 92, "v double")
-    row = quantiles(df, "v", {"p1": 0.01, "p99": 0.99}, single_task_limit=limit).first()
+    row = quantiles(df, "v", {"p1": 0.01, "p99": 0.99}).first()
     assert (row.n, row.p1, row.p99) == (92, 1.18, 1.18)
 
 
-def test_bracket_method_without_groups(spark):
+def test_quantiles_without_groups(spark):
     df = spark.range(5000).selectExpr("cast(id as double) v")
-    result = quantiles(df, "v", {"q": 0.3}, single_task_limit=None)
+    result = quantiles(df, "v", {"q": 0.3})
     assert result.first().q == pytest.approx(0.3 * 4999)
-    empty = quantiles(df.where("v < 0"), "v", {"q": 0.3}, single_task_limit=None).first()
+    empty = quantiles(df.where("v < 0"), "v", {"q": 0.3}).first()
     assert (empty.n, empty.q) == (0, None)
+
+
+def test_quantiles_of_a_large_group_and_ties(spark):
+    """A group with most rows, a group of ties and a NULL group, at an accuracy that leaves much outside the brackets."""
+    group = F.when(F.col("id") % 10 < 8, "large").when(F.col("id") % 10 == 8, "ties")
+    value = F.when(group == "ties", 1.18).otherwise(F.pmod(F.xxhash64("id"), F.lit(5000)) / 7)
+    df = spark.range(40_000).select(group.alias("g"), value.alias("v"))
+    probs = {"p1": 0.01, "q2": 0.5, "p99": 0.99}
+    got = {r.g: r for r in quantiles(df, "v", probs, by=["g"], accuracy=1000).collect()}
+    expected = df.groupBy("g").agg(*[F.percentile("v", p).alias(name) for name, p in probs.items()]).collect()
+    for row in expected:
+        assert [got[row.g][name] for name in probs] == pytest.approx([row[name] for name in probs], rel=1e-12)
+    assert (got["ties"].p1, got["ties"].p99) == (1.18, 1.18)
