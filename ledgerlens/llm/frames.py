@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from ledgerlens.session import new_output_dir
 
 FILTER_WORDS = 1 << 21
+BATCH_BYTES = 8 << 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,6 +27,16 @@ def without(rows: DataFrame, names: list[str]) -> DataFrame:
     return rows.select(*(rows[c] for c in rows.columns if c.lower() not in taken))
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows of up to BATCH_BYTES; a larger row is a run of its own."""
+    if batch.num_rows < 2 or batch.nbytes <= BATCH_BYTES:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from _pieces(batch.slice(0, half))
+        yield from _pieces(batch.slice(half))
+
+
 def add_columns(rows: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
     """rows with further columns, which compute makes from each Arrow batch.
 
@@ -35,7 +46,7 @@ def add_columns(rows: DataFrame, fields: str, compute: Callable[[pa.RecordBatch]
     rows = without(rows, new.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in _pieces(whole)):
             names = [*batch.schema.names, *new.names]
             yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch)], names=names)
 
@@ -65,11 +76,12 @@ def hash_filter(hashes: DataFrame, *conditions: F.Column, words: int = FILTER_WO
     """For each condition, a bit set of the hashes (column ``hash``) that meet it, sent to all workers.
 
     A set has 64 * words bits whatever the input, so it is safe to broadcast.
+    The lowest bits of a hash decide, as callers often pick the smallest hashes.
     Hashes may share a bit: a set can hold too much, never too little. Use it
     to skip work, and decide exactly afterwards.
     """
-    word = F.shiftrightunsigned("hash", 64 - (words.bit_length() - 1)).alias("word")
-    bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
+    word = F.expr(f"hash & {words - 1}L").alias("word")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {words.bit_length() - 1}) & 63 as int))")
     sets = [F.bit_or(F.when(c, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}") for i, c in enumerate(conditions)]
     found = hashes.groupBy(word).agg(*sets).toArrow()
     at = found["word"].to_numpy()
@@ -82,5 +94,5 @@ def hash_filter(hashes: DataFrame, *conditions: F.Column, words: int = FILTER_WO
 
 
 def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    shift = np.uint64(64 - (len(bits).bit_length() - 1))
-    return (bits[hashes >> shift] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
+    word, shift = hashes & np.uint64(len(bits) - 1), np.uint64(len(bits).bit_length() - 1)
+    return (bits[word] >> ((hashes >> shift) & np.uint64(63))) & np.uint64(1) == 1

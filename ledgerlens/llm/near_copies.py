@@ -42,6 +42,8 @@ PERCENT = 75
 EXTRA_PERCENT = 10
 FREQUENT = (8, 64, 512)
 BLOCK_SETS = 1000
+BUCKET_TEXT_BYTES = 8 << 20
+COUNT_AT_ONCE = 1 << 20
 LIKELY_KEYS = 5
 
 
@@ -89,25 +91,66 @@ def _small(sizes: np.ndarray) -> np.ndarray:
     return sizes - _need(sizes) + 1 + EXTRA_PERCENT * sizes // 100
 
 
-def _count(docs: DataFrame, chosen) -> DataFrame:
-    """hash, n and whether several classes have it, for the shingles that chosen(first, shingles) picks."""
+def _bucket_bits(docs: DataFrame) -> int:
+    """How many bits of a hash name its bucket, so that a bucket's hashes fit in a task at any input size."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(8 * spread, size // BUCKET_TEXT_BYTES).bit_length()
+
+
+def _combined(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Ascending distinct hashes with their least and greatest class and their count."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
+    if not len(first):
+        return hashes, low, high, n
+    return hashes[first], np.minimum.reduceat(low[order], first), np.maximum.reduceat(high[order], first), np.add.reduceat(n[order], first)
+
+
+def _count(docs: DataFrame, chosen, bits: int) -> DataFrame:
+    """hash and n for those shingles picked by chosen(first, shingles) that several classes have.
+
+    A hash's lowest bits name its bucket. Tasks send, per bucket, one block of
+    32-bit numbers: further bits of the hashes, their least class, how the
+    greatest differs from it, and their count. The last two are mostly 0 and 1,
+    so a block packs to about 8 bytes a shingle. Bits above these are lost, which
+    at worst makes a shingle look shared.
+    """
+    inside, shift = np.uint64((1 << bits) - 1), np.uint64(bits)
+
+    def blocks(hashes: np.ndarray, classes: np.ndarray) -> list:
+        turned = (hashes << (np.uint64(64) - shift)) | (hashes >> shift)
+        turned, low, high, n = _combined(turned, classes, classes, np.ones(len(hashes), np.uint32))
+        names, first = np.unique(turned >> (np.uint64(64) - shift), return_index=True)
+        packed = np.stack([turned.astype(np.uint32), low, low ^ high, n.astype(np.uint32)])
+        return [names.astype(np.int32), [packed[:, a:b].tobytes() for a, b in zip(first, [*first[1:], len(turned)])]]
 
     def compute(batch: pa.RecordBatch) -> Iterator[list]:
-        for _, _, words in chunks(batch["text"]):
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for _, stop, words in chunks(batch["text"]):
             first, shingles, classes = shingle_sets(words)
             picked = chosen(first, shingles)
-            mark = np.repeat((classes >> np.uint64(33)).astype(np.int32), np.diff(first))
-            yield [shingles[picked].view(np.int64), mark[picked]]
+            held.append((shingles[picked], np.repeat((classes >> np.uint64(32)).astype(np.uint32), np.diff(first))[picked]))
+            if stop == batch.num_rows or sum(len(x) for x, _ in held) > COUNT_AT_ONCE:
+                yield blocks(*map(np.concatenate, zip(*held)))
+                held = []
+
+    def merge(group: pa.Table) -> pa.Table:
+        part, low, differs, n = np.hstack([np.frombuffer(x, np.uint32).reshape(4, -1) for x in group["block"].to_pylist()])
+        part, low, high, n = _combined(part, low, low ^ differs, n.astype(np.int64))
+        shared = low != high
+        hashes = (part[shared].astype(np.uint64) << shift) | (np.uint64(group["bucket"][0].as_py()) & inside)
+        return pa.table({"hash": hashes.view(np.int64), "n": n[shared]})
 
-    counted = emit(docs.select("text"), "hash long, class int", compute).groupBy("hash")
-    counted = counted.agg(F.min("class").alias("a"), F.max("class").alias("b"), F.count(F.lit(1)).alias("n"))
-    return counted.where("a != b")
+    return emit(docs.select("text"), "bucket int, block binary", compute).groupBy("bucket").applyInArrow(merge, "hash long, n long")
 
 
 def find_classes(docs: DataFrame) -> DataFrame:
     """docs without text, with n_shingles, class, and for classes that may link keys and shingles (sorted, as bytes)."""
-    (small,) = hash_filter(_count(docs, lambda first, _: _place(first) < np.repeat(_small(np.diff(first)), np.diff(first))), F.lit(True))
-    left = _count(docs, lambda first, shingles: np.repeat(_may_link(first, shingles, small.value), np.diff(first)))
+    bits = _bucket_bits(docs)
+    (small,) = hash_filter(_count(docs, lambda first, _: _place(first) < np.repeat(_small(np.diff(first)), np.diff(first)), bits), F.lit(True))
+    left = _count(docs, lambda first, shingles: np.repeat(_may_link(first, shingles, small.value), np.diff(first)), bits)
     shared, *frequent = hash_filter(left, F.lit(True), *(F.col("n") > n for n in FREQUENT))
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:

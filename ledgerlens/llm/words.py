@@ -2,7 +2,7 @@
 
 A word is a longest run of bytes other than space, tab, line feed, vertical
 tab, form feed and carriage return. Texts are read straight from Arrow's
-buffers, a few megabytes at a time, so memory does not grow with a batch.
+buffers, about a megabyte at a time, so memory does not grow with a batch.
 Hashes are the same in every process and on every machine.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
