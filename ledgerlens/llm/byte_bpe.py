@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from array import array
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,11 +118,12 @@ class ByteBpe:
             self.begins[text] = token
             self.shorter[token] = inside
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """The ids of one piece, given as Latin-1 characters for its bytes."""
-        whole = self.ranks.get(piece.encode("latin-1"))
+    def encode_piece(self, data: bytes) -> list[int]:
+        """The ids of one piece."""
+        whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
+        piece = data.decode("latin-1")
         prefix, begins, pairs, sizes, most = self.finder.longest_prefix, self.begins, self.pairs, self.sizes, self.longest
         dead: set[int] = set()
         path: list[int] = []
@@ -151,8 +153,8 @@ class ByteBpe:
     def _encode_pieces(self, text: str) -> bytes:
         out = []
         for piece in PIECE.findall(text):
-            out += self.encode_piece(piece.encode().decode("latin-1"))
-        return np.array(out, dtype=np.int32).tobytes()
+            out += self.encode_piece(piece.encode())
+        return array("i", out).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit numbers in the machine's byte order.
@@ -184,8 +186,15 @@ class ByteBpe:
             out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for; null stays null."""
+        flat = ids.flatten()
+        size_before = np.r_[0, np.cumsum(np.array(self.sizes)[flat.to_numpy()])]
+        ends = np.r_[0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy())]
+        # Arrow lays the chosen tokens' bytes one after another: these are the texts, but for where they end.
+        texts = pa.array(self.bytes, pa.large_binary()).take(flat).buffers()[2] or pa.py_buffer(b"")
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(size_before[ends].astype(np.int64)), texts])
+        return pc.if_else(ids.is_valid(), texts, None).cast(pa.binary())
 
 
 _CODERS: dict[int, ByteBpe] = {}
@@ -224,8 +233,7 @@ def decode(rows: DataFrame, vocabulary_file: str) -> DataFrame:
     vocabulary = _vocabulary(rows, vocabulary_file)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        coder = _coder(vocabulary.value)
-        return [pa.array([coder.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in batch["ids"]], pa.binary())]
+        return [_coder(vocabulary.value).decode(batch["ids"])]
 
     return add_columns(rows, "decoded binary", compute)
 
