@@ -167,24 +167,17 @@ class ByteBpe:
             return self._encode_pieces(text)
         first, *words = text.replace("\n", " \n").split(" ")
         known = self.words
-        out = [self._encode_pieces(first)]
-        try:
-            out += map(known.__getitem__, words)
-            return b"".join(out)
-        except KeyError:
-            del out[1:]
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                inner = word[1:] if word[:1] == "\n" else word
-                if not inner or inner[0].isspace() or inner[-1].isspace():
-                    return self._encode_pieces(text)
-                ids = self._encode_pieces(word if word[0] == "\n" else " " + word)
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        if len(known) >= CACHED_WORDS:
+            known.clear()
+        for word in set(words).difference(known):
+            if word.isascii() and word.isalpha():
+                known[word] = array("i", self.encode_piece(b" " + word.encode())).tobytes()
+                continue
+            inner = word[1:] if word[:1] == "\n" else word
+            if not inner or inner[0].isspace() or inner[-1].isspace():
+                return self._encode_pieces(text)
+            known[word] = self._encode_pieces(word if word[0] == "\n" else " " + word)
+        return b"".join([self._encode_pieces(first), *map(known.__getitem__, words)])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for; null stays null."""
