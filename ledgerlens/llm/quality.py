@@ -6,10 +6,12 @@ the gaps between words) and hashed, and the distinct documents that hold a
 line are counted per host. Lines above the limit are removed, and a document
 that loses most of its words is rejected.
 
-Copies of a document count once, near copies too: what is counted per line is
-the smallest other line hash of its document, which near copies share and
-documents that have only site furniture in common do not. So a copied
-document is left to the de-duplication steps instead of being lost whole.
+Copies of a document count once, near copies too. So a copied document is left
+to the de-duplication steps instead of being lost whole. Lines on more than the
+limit of distinct texts are found first; the documents that hold one are then
+grouped by their shingles' similarity, and a line counts its groups. Documents
+that have only site furniture in common are not similar enough for a group,
+unless it makes up about six sevenths of them.
 
 Defined cases: a null text has no words; a null host is a host of its own;
 repeated rows get equal results; an empty table gives an empty result.
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.frames import add_columns, emit, stored, table, without
+from ledgerlens.llm.near_copies import group_near_copies
 from ledgerlens.llm.words import Runs, Words, byte_runs, chunks, mix
 
 MIN_WORDS = 50
@@ -120,22 +123,19 @@ def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE)
     """Hashes of the (host, line) pairs that stand on more than max_documents distinct documents."""
 
     def compute(batch: pa.RecordBatch) -> Iterator[list]:
-        host = _uint(batch["host"])
+        host, copy = _uint(batch["host"]), _uint(batch["key2"])
         for start, stop, words in chunks(batch["text"]):
             text, line, _ = _line_hashes(words, host[start:stop])
-            order = np.lexsort((line, text))
-            text, line = text[order], line[order]
-            new = np.ones(len(line), dtype=bool)
-            new[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
-            text, line = text[new], line[new]
-            first = np.searchsorted(text, text)
-            second = np.minimum(first + 1, len(text) - 1)
-            alone = text[second] != text
-            other = np.where(line != line[first], line[first], np.where(alone, 0, line[second]))
-            yield [line.view(np.int64), other.view(np.int64)]
-
-    pairs = emit(_keyed(docs).select("host", "text"), "line long, family long", compute)
-    return pairs.groupBy("line").agg(F.count_distinct("family").alias("n")).where(F.col("n") > max_documents).select("line")
+            yield [line.view(np.int64), copy[start + text].view(np.int64)]
+
+    rows = _keyed(docs)
+    held = stored(emit(rows.select("host", "key2", "text"), "line long, copy long", compute).distinct(), "held-lines")
+    repeated = stored(held.groupBy("line").count().where(F.col("count") > max_documents).select("line"), "repeated-lines")
+    held = stored(held.join(repeated, "line", "left_semi"), "held-repeated-lines")
+    texts = rows.select(F.col("key2").alias("copy"), "text").join(held.select("copy").distinct(), "copy", "left_semi")
+    groups = group_near_copies(texts.withColumnRenamed("copy", "doc_id")).select(F.col("doc_id").alias("copy"), "component_id").distinct()
+    counted = held.join(groups, "copy").groupBy("line").agg(F.count_distinct("component_id").alias("n"))
+    return counted.where(F.col("n") > max_documents).select("line")
 
 
 def _removed(docs: DataFrame, frequent: DataFrame) -> DataFrame:

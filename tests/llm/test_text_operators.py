@@ -74,6 +74,20 @@ def test_frequent_lines_go_and_copies_stay(spark):
     assert {r.doc_id: r.text for r in found} == {r[0]: r[1].removeprefix("Menu  HOME about\n") for r in rows}
 
 
+def test_menus_of_many_lines_go_and_near_copies_stay(spark):
+    rng = random.Random(6)
+    menu = "".join(f"entry {i} of menu\n" for i in range(10))
+    rows = [(i, menu + " ".join(str(rng.random()) for _ in range(60)), "", f"host{i % 3}", "", "") for i in range(90)]
+    rows += [(100 + i, menu + f"only a few words {i} beside the menu {rng.random()} {rng.random()} {rng.random()} {rng.random()}", "", f"host{i % 3}", "", "") for i in range(9)]
+    article = [[str(rng.random()) for _ in range(12)] for _ in range(20)]
+    for i in range(200):
+        changed = [list(line) for line in article]
+        changed[i % 20][i % 12] = f"edit{i}"
+        rows.append((1000 + i, "\n".join(map(" ".join, changed)), "", "host0", "", ""))
+    found = {r.doc_id: r.text for r in quality.clean(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {r[0]: r[1].removeprefix(menu) for r in rows if not 100 <= r[0] < 1000}
+
+
 def test_exact_copies(docs, rows, empty):
     groups: dict[str, list] = {}
     for doc_id, text, *_ in rows:
