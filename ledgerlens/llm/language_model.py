@@ -3,8 +3,9 @@
 All training documents' words and word pairs are counted. A count is
 quantised to its power of two, and an n-gram enters the filter once for each
 power up to its own. To read a count back, the filter is asked for the first
-power, the second and so on until one is missing. The filter has a fixed size
-and is sent to every worker; if the n-grams don't fit, the rarest leave first.
+power, the second and so on until one is missing. The filter grows with the
+number of n-grams. It is cut by their hash into slices of a fixed size, and a
+worker holds one slice at a time while it reads many texts' counts from it.
 A token's probability is a mix of its share after the word before it and of
 its share of all tokens.
 
@@ -20,10 +21,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +40,7 @@ ENTRIES_PER_WORD = 8
 POWERS = 48
 PAIR_SHARE = 0.3
 COUNT_AT_ONCE = 3_000_000
+PROBE_AT_ONCE = 4_000_000
 
 _END = np.uint64(0x2545F4914F6CDD1D)
 SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -70,12 +74,71 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return stored(counted.where("n > 1 or gram & 1 = 0"), "ngram-counts")
 
 
-def _places(grams: np.ndarray, power: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where an n-gram's entry for a power lies: a word of the filter, and three bits in it."""
+def _places(grams: np.ndarray, power: int, filter_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where an n-gram's entry for a power lies in its slice: a word of the slice, and three bits in it."""
     item = mix(grams + np.uint64(power * 0x632BE59BD9B4E019 % 2**64))
     one = np.uint64(1)
     bits = (one << (item & np.uint64(63))) | (one << ((item >> np.uint64(6)) & np.uint64(63))) | (one << ((item >> np.uint64(12)) & np.uint64(63)))
-    return item >> np.uint64(64 - (FILTER_WORDS.bit_length() - 1)), bits
+    return (item >> np.uint64(32)) & np.uint64(filter_words - 1), bits
+
+
+def _slice_of(grams: np.ndarray, slices: int) -> np.ndarray:
+    return ((grams >> np.uint64(1)) % np.uint64(slices)).astype(np.int32)
+
+
+def _top_power(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The greatest power that an n-gram enters the filter for; pairs start at two occurrences."""
+    return np.log2(n).astype(int) - (grams & np.uint64(1)).astype(int)
+
+
+def _from_power(grams: np.ndarray, about: np.ndarray) -> np.ndarray:
+    return about * (1 + (grams & np.uint64(1)))
+
+
+def build_filter(counts: DataFrame, entries: int, filter_words: int) -> list[Broadcast]:
+    """The slices of the filter, each of filter_words (a power of two) 64-bit words, sent to the workers."""
+    slices = max(1, math.ceil(entries / (ENTRIES_PER_WORD * filter_words)))
+
+    def compute(batch: pa.RecordBatch) -> Iterator[list]:
+        grams = batch["gram"].to_numpy().view(np.uint64)
+        part, top = _slice_of(grams, slices), _top_power(grams, batch["n"].to_numpy())
+        for power in range(int(top.max(initial=-1)) + 1):
+            at, bits = _places(grams[top >= power], power, filter_words)
+            yield [part[top >= power], at.astype(np.int32), bits.view(np.int64)]
+
+    found = emit(counts, "slice int, at int, bits long", compute).groupBy("slice", "at").agg(F.bit_or("bits").alias("bits"))
+    found, out = stored(found, "ngram-filter"), []
+    for i in range(slices):
+        own = found.where(F.col("slice") == i).select("at", "bits").toArrow()
+        bits = np.zeros(filter_words, dtype=np.uint64)
+        bits[own["at"].to_numpy()] = own["bits"].to_numpy().view(np.uint64)
+        out.append(counts.sparkSession.sparkContext.broadcast(bits))
+    return out
+
+
+def quantised(slices: list[Broadcast], grams: np.ndarray) -> np.ndarray:
+    """The middle of each n-gram's power of two, or 0 if the filter doesn't have it."""
+    out, part = np.zeros(len(grams)), _slice_of(grams, len(slices))
+    for i, one in enumerate(slices):
+        # A broadcast's value stays in memory once read, so of several slices each is read anew.
+        bits = one.value if len(slices) == 1 else one.load_from_path(one._path)
+        left = np.flatnonzero(part == i)
+        for power in range(POWERS):
+            at, wanted = _places(grams[left], power, len(bits))
+            left = left[bits[at] & wanted == wanted]
+            if not len(left):
+                break
+            out[left] = 1.4 * 2**power if power else 1
+    return _from_power(grams, out)
+
+
+class Tokens(NamedTuple):
+    """The tokens of some texts: text, place among the distinct words, and hash of the pair with the word before."""
+
+    text: np.ndarray
+    distinct: np.ndarray
+    of: np.ndarray
+    pair: np.ndarray
 
 
 class NgramModel:
@@ -87,9 +150,7 @@ class NgramModel:
         sizes = {(r["power"], r["pair"]): (r["grams"], r["total"]) for r in self._sizes(counts, power)}
         self.total = sum(total for (_, pair), (_, total) in sizes.items() if not pair)
         self.distinct = sum(grams for (_, pair), (grams, _) in sizes.items() if not pair)
-        self.least = 0  # words of at least 2**least occurrences are in the filter, and pairs of twice as many
-        while sum(max(0, p - pair - self.least + 1) * g for (p, pair), (g, _) in sizes.items()) > ENTRIES_PER_WORD * FILTER_WORDS:
-            self.least += 1
+        self.entries = sum((p - pair + 1) * g for (p, pair), (g, _) in sizes.items())
         head = POWERS
         while head and sum(g for (p, pair), (g, _) in sizes.items() if not pair and p >= head - 1) <= HEAD_WORDS:
             head -= 1
@@ -97,58 +158,29 @@ class NgramModel:
         order = np.argsort(known["gram"].to_numpy().view(np.uint64))
         self.words = known["gram"].to_numpy().view(np.uint64)[order]
         self.counts = known["n"].to_numpy()[order]
-        self.bits = self._filter(counts.where(power >= self.least))
 
     @staticmethod
     def _sizes(counts: DataFrame, power: F.Column) -> list:
         by = counts.groupBy(power.alias("power"), (F.expr("gram & 1") == 1).alias("pair"))
         return by.agg(F.count(F.lit(1)).alias("grams"), F.sum("n").alias("total")).collect()
 
-    def _filter(self, counts: DataFrame) -> np.ndarray:
-        least = self.least
-
-        def compute(batch: pa.RecordBatch) -> Iterator[list]:
-            grams = batch["gram"].to_numpy().view(np.uint64)
-            top = np.log2(batch["n"].to_numpy()).astype(int) - (grams & np.uint64(1)).astype(int)
-            for power in range(least, int(top.max(initial=0)) + 1):
-                at, bits = _places(grams[top >= power], power)
-                yield [at.astype(np.int32), bits.view(np.int64)]
-
-        found = emit(counts, "at int, bits long", compute).groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
-        bits = np.zeros(FILTER_WORDS, dtype=np.uint64)
-        bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-        return bits
-
-    def quantised(self, grams: np.ndarray) -> np.ndarray:
-        """The middle of each n-gram's power of two, or 0 if the filter doesn't have it."""
-        out, left = np.zeros(len(grams)), np.arange(len(grams))
-        for power in range(self.least, POWERS):
-            at, bits = _places(grams[left], power)
-            left = left[self.bits[at] & bits == bits]
-            if not len(left):
-                break
-            out[left] = 1.4 * 2**power if power else 1
-        return out * (1 + (grams & np.uint64(1)))
-
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
-    def score(self, words: Words) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    def score(self, texts: int, tokens: Tokens, about: np.ndarray, pairs: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
         """Per text: tokens, known ones, base and model score so far; and the words whose counts are not here.
 
-        These come as text, word and how often it stands there.
+        about and pairs are the filter's counts of the distinct words and of
+        each token's pair. The words come as text, word and how often it stands there.
         """
-        text, word, pair = _tokens(words)
-        texts = len(words.counts)
-        distinct, of = np.unique(word, return_inverse=True)
+        text, distinct, of, _ = tokens
         at = np.minimum(np.searchsorted(self.words, distinct), max(0, len(self.words) - 1))
         here = self.words[at] == distinct if len(self.words) else np.zeros(len(distinct), dtype=bool)
         base = np.where(here, self.base(self.counts[at] if len(self.words) else 0), 0.0)
-        about = self.quantised(distinct)
         single = np.minimum(1, 10 ** self.base(about))[of]
         before = np.roll(about[of], 1)
         before[np.flatnonzero(np.r_[True, text[1:] != text[:-1]])] = about[distinct == (_END & ~np.uint64(1))]
-        pairs = np.minimum(self.quantised(pair), before)
+        pairs = np.minimum(pairs, before)
         model = np.log10(PAIR_SHARE * pairs / np.maximum(before, 1) + (1 - PAIR_SHARE) * single)
         sums = [np.bincount(text, x, texts) for x in (np.ones(len(text)), here[of], base[of], model)]
         away = ~here[of]
@@ -156,27 +188,42 @@ class NgramModel:
         return sums, keys // len(distinct), distinct[keys % len(distinct)], n
 
 
-def score(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score(docs: DataFrame, training: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
     """docs without text, with n_tokens, n_known, train_tokens, base_score and score."""
     counts = count_ngrams(training)
     model = NgramModel(counts)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    slices = build_filter(counts, model.entries, filter_words)
     rows = without(docs, ["n_tokens", "n_known", "train_tokens", "base_score", "score", "_row", "_away"])
     others = [f for f in rows.schema.fields if f.name != "text"]
     new = StructType.fromDDL(f"{SCORES}, _row long, _away array<struct<gram: long, times: long>>").fields
 
+    def scored_parts(held: list[tuple[pa.RecordBatch, Tokens]], row: int) -> Iterator[pa.RecordBatch]:
+        grams = [x for _, own in held for x in (own.distinct, own.pair)]
+        about = np.split(quantised(slices, np.concatenate(grams)), np.cumsum([len(x) for x in grams])[:-1])
+        for (batch, own), singles, pairs in zip(held, about[::2], about[1::2]):
+            texts = batch.num_rows
+            (tokens, known, base, total), text, gram, n = shared.value.score(texts, own, singles, pairs)
+            away = pa.StructArray.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], names=["gram", "times"])
+            ends = np.searchsorted(text, np.arange(texts + 1)).astype(np.int32)
+            part = [c for c, name in zip(batch.columns, batch.schema.names) if name != "text"]
+            part += [pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(total)]
+            part += [pa.array(np.arange(row, row + texts)), pa.ListArray.from_arrays(pa.array(ends), away)]
+            yield pa.RecordBatch.from_arrays(part, names=[f.name for f in (*others, *new)])
+            row += texts
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
+        row, held, size = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
             for start, stop, words in chunks(batch["text"]):
-                (tokens, known, base, total), text, gram, n = shared.value.score(words)
-                away = pa.StructArray.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], names=["gram", "times"])
-                ends = np.searchsorted(text, np.arange(stop - start + 1)).astype(np.int32)
-                part = [c for c, name in zip(batch.slice(start, stop - start).columns, batch.schema.names) if name != "text"]
-                part += [pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(total)]
-                part += [pa.array(np.arange(row, row + stop - start)), pa.ListArray.from_arrays(pa.array(ends), away)]
-                yield pa.RecordBatch.from_arrays(part, names=[f.name for f in (*others, *new)])
-                row += stop - start
+                text, word, pair = _tokens(words)
+                held.append((batch.slice(start, stop - start), Tokens(text, *np.unique(word, return_inverse=True), pair)))
+                size += len(pair)
+                if size > PROBE_AT_ONCE:
+                    yield from scored_parts(held, row)
+                    row, held, size = row + sum(b.num_rows for b, _ in held), [], 0
+        if held:
+            yield from scored_parts(held, row)
 
     scored = stored(rows.mapInArrow(run, StructType([*others, *new])), "model-scores")
     away = scored.select("_row", F.inline("_away")).join(counts, "gram", "left")

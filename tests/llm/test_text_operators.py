@@ -186,6 +186,15 @@ def test_language_model(docs, rows, empty):
     assert {r.n_known for r in language_model.score(docs, empty).collect()} == {0}
 
 
+def test_language_model_keeps_rare_words_of_a_large_corpus(docs):
+    whole, cut = (
+        np.array([(r.n_tokens, r.score) for r in language_model.score(docs, docs, words).orderBy("doc_id", "n_tokens").collect()])
+        for words in (1 << 16, 64)
+    )
+    change = abs(cut[:, 1] - whole[:, 1])
+    assert change.sum() < 0.02 * whole[:, 0].sum() and np.median(change / whole[:, 0]) < 0.02
+
+
 def test_language_identification(spark, empty):
     rng = random.Random(4)
     parts = {"aa": ["the", "tion", "ing", "and"], "bb": ["sch", "ung", "ein", "über"]}
