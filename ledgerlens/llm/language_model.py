@@ -59,7 +59,7 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """gram and n for every word, and for word pairs that occur more than once."""
+    """gram and n for every word and word pair."""
 
     def compute(batch: pa.RecordBatch) -> Iterator[list]:
         held: list[np.ndarray] = []
@@ -71,7 +71,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
                 yield [grams.view(np.int64), n]
 
     counted = emit(docs.select("text"), "gram long, n long", compute).groupBy("gram").agg(F.sum("n").alias("n"))
-    return stored(counted.where("n > 1 or gram & 1 = 0"), "ngram-counts")
+    return stored(counted, "ngram-counts")
 
 
 def _places(grams: np.ndarray, power: int, filter_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,22 +86,13 @@ def _slice_of(grams: np.ndarray, slices: int) -> np.ndarray:
     return ((grams >> np.uint64(1)) % np.uint64(slices)).astype(np.int32)
 
 
-def _top_power(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """The greatest power that an n-gram enters the filter for; pairs start at two occurrences."""
-    return np.log2(n).astype(int) - (grams & np.uint64(1)).astype(int)
-
-
-def _from_power(grams: np.ndarray, about: np.ndarray) -> np.ndarray:
-    return about * (1 + (grams & np.uint64(1)))
-
-
 def build_filter(counts: DataFrame, entries: int, filter_words: int) -> list[Broadcast]:
     """The slices of the filter, each of filter_words (a power of two) 64-bit words, sent to the workers."""
     slices = max(1, math.ceil(entries / (ENTRIES_PER_WORD * filter_words)))
 
     def compute(batch: pa.RecordBatch) -> Iterator[list]:
         grams = batch["gram"].to_numpy().view(np.uint64)
-        part, top = _slice_of(grams, slices), _top_power(grams, batch["n"].to_numpy())
+        part, top = _slice_of(grams, slices), np.log2(batch["n"].to_numpy()).astype(int)
         for power in range(int(top.max(initial=-1)) + 1):
             at, bits = _places(grams[top >= power], power, filter_words)
             yield [part[top >= power], at.astype(np.int32), bits.view(np.int64)]
@@ -129,7 +120,7 @@ def quantised(slices: list[Broadcast], grams: np.ndarray) -> np.ndarray:
             if not len(left):
                 break
             out[left] = 1.4 * 2**power if power else 1
-    return _from_power(grams, out)
+    return out
 
 
 class Tokens(NamedTuple):
@@ -150,7 +141,7 @@ class NgramModel:
         sizes = {(r["power"], r["pair"]): (r["grams"], r["total"]) for r in self._sizes(counts, power)}
         self.total = sum(total for (_, pair), (_, total) in sizes.items() if not pair)
         self.distinct = sum(grams for (_, pair), (grams, _) in sizes.items() if not pair)
-        self.entries = sum((p - pair + 1) * g for (p, pair), (g, _) in sizes.items())
+        self.entries = sum((power + 1) * grams for (power, _), (grams, _) in sizes.items())
         head = POWERS
         while head and sum(g for (p, pair), (g, _) in sizes.items() if not pair and p >= head - 1) <= HEAD_WORDS:
             head -= 1

@@ -195,6 +195,13 @@ def test_language_model_keeps_rare_words_of_a_large_corpus(docs):
     assert change.sum() < 0.02 * whole[:, 0].sum() and np.median(change / whole[:, 0]) < 0.02
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    seen, turned = "red fox jumps over it", "it over jumps fox red"
+    docs = spark.createDataFrame([(1, seen, "", "", "", ""), (2, turned, "", "", "", "")], SCHEMA)
+    scores = {r.doc_id: r.score for r in language_model.score(docs, docs.where("doc_id = 1")).collect()}
+    assert scores[1] > scores[2] + 1
+
+
 def test_language_identification(spark, empty):
     rng = random.Random(4)
     parts = {"aa": ["the", "tion", "ing", "and"], "bb": ["sch", "ung", "ein", "über"]}
