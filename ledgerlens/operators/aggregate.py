@@ -64,10 +64,10 @@ def category_totals(df: DataFrame) -> DataFrame:
     return out.orderBy("total_sales", "category")
 
 
-def subcategory_totals(df: DataFrame) -> DataFrame:
+def subcategory_totals(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sales and profit per sub-category, highest sales first."""
-    out = summarize(df, ["sub_category"], total_sales=money_sum("sales"), total_profit=money_sum("profit"))
-    return out.orderBy(F.desc("total_sales"), "sub_category")
+    out = summarize(df, [*by, "sub_category"], total_sales=money_sum("sales"), total_profit=money_sum("profit"))
+    return out.orderBy(*by, F.desc("total_sales"), "sub_category")
 
 
 def category_subcategory_sales(df: DataFrame) -> DataFrame:
@@ -87,9 +87,9 @@ def category_year_pivot(df: DataFrame, years: Sequence[int] = DEFAULT_PIVOT_YEAR
     return summarize(df, ["category"], **cells).orderBy("category")
 
 
-def subcategory_bubble(df: DataFrame) -> DataFrame:
+def subcategory_bubble(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sub-category totals plus the absolute sales as bubble size."""
-    return subcategory_totals(df).withColumn("abs_size", F.abs("total_sales"))
+    return subcategory_totals(df, by).withColumn("abs_size", F.abs("total_sales"))
 
 
 def order_value_by_segment_mode(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -101,22 +101,22 @@ def order_value_by_segment_mode(df: DataFrame, by: Sequence[str] = ()) -> DataFr
     return out.withColumn("avg_order_value", avg).orderBy(*by, "segment", "ship_mode")
 
 
-def segment_order_value_funnel(df: DataFrame) -> DataFrame:
+def segment_order_value_funnel(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per segment, the plain mean of its ship modes' average order values.
 
     Each ship mode counts once whatever its number of orders (a pooled
     sales / orders would weight them). pct_of_first relates every stage to
     the largest value.
     """
-    per_mode = order_value_by_segment_mode(df)
-    funnel = per_mode.groupBy("segment").agg(F.avg("avg_order_value").alias("value"))
-    top = F.max("value").over(Window.partitionBy(F.lit(0)))
+    per_mode = order_value_by_segment_mode(df, by)
+    funnel = per_mode.groupBy(*by, "segment").agg(F.avg("avg_order_value").alias("value"))
+    top = F.max("value").over(Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0)))
     return funnel.withColumn("pct_of_first", F.when(top != 0, F.col("value") / top * 100)).orderBy(
-        F.desc("value"), "segment"
+        *by, F.desc("value"), "segment"
     )
 
 
-def hierarchy(df: DataFrame, path: Sequence[str], measure: str = "sales") -> DataFrame:
+def hierarchy(df: DataFrame, path: Sequence[str], measure: str = "sales", by: Sequence[str] = ()) -> DataFrame:
     """Totals at every node of a label path, with the sales-weighted colour value.
 
     Leaves are exact sums per full path (rows with a NULL path label are
@@ -126,10 +126,10 @@ def hierarchy(df: DataFrame, path: Sequence[str], measure: str = "sales") -> Dat
     grand-total node.
     """
     path = list(path)
-    leaves = summarize(df, path, _s=money_sum(measure))
+    leaves = summarize(df, [*by, *path], _s=money_sum(measure))
     leaves = leaves.withColumn("_s2", F.col("_s").cast("double") * F.col("_s").cast("double"))
     level = F.lit(len(path)) - sum((F.grouping(c) for c in path), F.lit(0))
-    rolled = leaves.rollup(*path).agg(
+    rolled = leaves.rollup(*by, *path).agg(
         level.alias("level"),
         F.sum("_s").cast("decimal(28,4)").alias(measure),
         F.sum("_s2").alias("_s2"),
@@ -137,17 +137,17 @@ def hierarchy(df: DataFrame, path: Sequence[str], measure: str = "sales") -> Dat
     color = F.when(F.col(measure) != 0, F.col("_s2") / F.col(measure).cast("double"))
     return (
         rolled.where(F.col("level") > 0)
-        .select(F.col("level").cast("int").alias("level"), *path, measure, color.alias("color_value"))
-        .orderBy("level", *path)
+        .select(*by, F.col("level").cast("int").alias("level"), *path, measure, color.alias("color_value"))
+        .orderBy(*by, "level", *path)
     )
 
 
-def sales_treemap(df: DataFrame) -> DataFrame:
-    return hierarchy(df, ["market", "category", "sub_category"])
+def sales_treemap(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return hierarchy(df, ["market", "category", "sub_category"], by=by)
 
 
-def market_category_sunburst(df: DataFrame) -> DataFrame:
-    return hierarchy(df, ["market", "category"])
+def market_category_sunburst(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return hierarchy(df, ["market", "category"], by=by)
 
 
 def segment_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -162,13 +162,13 @@ def segment_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_share(out, "sales", by).orderBy(*by, "segment")
 
 
-def segment_year_sales(df: DataFrame) -> DataFrame:
-    return summarize(df, ["year", "segment"], sales=money_sum("sales")).orderBy("year", "segment")
+def segment_year_sales(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return summarize(df, [*by, "year", "segment"], sales=money_sum("sales")).orderBy(*by, "year", "segment")
 
 
-def segment_category_margin(df: DataFrame) -> DataFrame:
-    out = summarize(df, ["segment", "category"], sales=money_sum("sales"), profit=money_sum("profit"))
-    return with_margin(out).orderBy("segment", "category")
+def segment_category_margin(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    out = summarize(df, [*by, "segment", "category"], sales=money_sum("sales"), profit=money_sum("profit"))
+    return with_margin(out).orderBy(*by, "segment", "category")
 
 
 def shipping_cost_by_mode(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -183,9 +183,9 @@ def shipping_cost_by_mode(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out.orderBy(*by, "ship_mode")
 
 
-def shipmode_category_margin(df: DataFrame) -> DataFrame:
-    out = summarize(df, ["ship_mode", "category"], sales=money_sum("sales"), profit=money_sum("profit"))
-    return with_margin(out).orderBy("ship_mode", "category")
+def shipmode_category_margin(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    out = summarize(df, [*by, "ship_mode", "category"], sales=money_sum("sales"), profit=money_sum("profit"))
+    return with_margin(out).orderBy(*by, "ship_mode", "category")
 
 
 def market_margin(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -194,8 +194,8 @@ def market_margin(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_margin(out).orderBy(*by, "sales", "market")
 
 
-def market_year_sales(df: DataFrame) -> DataFrame:
-    return summarize(df, ["year", "market"], sales=money_sum("sales")).orderBy("year", "market")
+def market_year_sales(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return summarize(df, [*by, "year", "market"], sales=money_sum("sales")).orderBy(*by, "year", "market")
 
 
 def top_key(totals: DataFrame, key: str, total: str, by: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.clean import materialize, percentile_range, within
@@ -77,64 +77,76 @@ def percentile_trim(df: DataFrame, cols: Sequence[str] = ("sales", "profit"), ke
     return out
 
 
-def sales_histogram(df: DataFrame, col: str = "sales", bins: int = 60, trim: bool = True) -> DataFrame:
+def _trim_groups(df: DataFrame, col: str, by: Sequence[str], lo: float = 0.01, hi: float = 0.99) -> DataFrame:
+    """Rows whose ``col`` lies in [p_lo, p_hi] of their group."""
+    bounds = quantiles(df, col, {"_lower": lo, "_upper": hi}, by=by).select(*by, "_lower", "_upper")
+    return df.join(bounds, list(by)).where(F.col(col).cast("double").between(F.col("_lower"), F.col("_upper")))
+
+
+def sales_histogram(df: DataFrame, col: str = "sales", bins: int = 60, trim: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Line counts in ``bins`` equal-width bins from the (trimmed) minimum to maximum.
 
     Bin b holds [lo + (b-1)·w, lo + b·w), the last bin also holds the
-    maximum, and empty bins read 0. A constant column gives one bin.
+    maximum, and empty bins read 0. A constant column gives one bin. Each
+    group of ``by`` has its own range and bins.
     """
-    values = trim_to_percentiles(df, col) if trim else df
-    values = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    if trim:
+        df = _trim_groups(_non_null_keys(df, by), col, by) if by else trim_to_percentiles(df, col)
+    values = df.select(*by, F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    stats = values.groupBy(*by).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    lo, hi = (F.col("lo"), F.col("hi")) if by else (stats.select("lo").scalar(), stats.select("hi").scalar())
+    values = values.join(stats, list(by)) if by else values
     width = (hi - lo) / bins
     guess = F.floor((F.col("v") - lo) / width).cast("int") + 1
     # Settle float rounding against the published edges lo + b·w.
     guess = F.when(F.col("v") < lo + (guess - 1) * width, guess - 1).when(F.col("v") >= lo + guess * width, guess + 1).otherwise(guess)
     bin_of = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(guess, F.lit(1)), F.lit(bins)))
-    counts = values.groupBy(bin_of.alias("bin")).agg(F.count("*").alias("count"))
-    spark = df.sparkSession
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    counts = values.groupBy(*by, bin_of.alias("bin")).agg(F.count("*").alias("count"))
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
+    grid = stats.select("*", numbers) if by else df.sparkSession.range(1).select(numbers)
     grid = grid.where((F.col("bin") == 1) | (lo != hi)).where(lo.isNotNull())
     edges = grid.select(
+        *by,
         "bin",
         F.when(hi == lo, lo).otherwise(lo + (F.col("bin") - 1) * width).alias("bin_lo"),
         F.when(hi == lo, lo).otherwise(lo + F.col("bin") * width).alias("bin_hi"),
     )
     return (
-        edges.join(counts, "bin", "left")
-        .select("bin", "bin_lo", "bin_hi", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
-        .orderBy("bin")
+        edges.join(counts, [*by, "bin"], "left")
+        .select(*by, "bin", "bin_lo", "bin_hi", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
+        .orderBy(*by, "bin")
     )
 
 
-def shipping_days_histogram(df: DataFrame, bins: int = 30, by: str = "ship_mode", col: str = "shipping_days") -> DataFrame:
+def shipping_days_histogram(df: DataFrame, bins: int = 30, by: str = "ship_mode", col: str = "shipping_days", each: Sequence[str] = ()) -> DataFrame:
     """Counts of integer days per ``by`` group on bins shared by all groups.
 
     With mn / mx the least / greatest value, width = ceil((mx - mn + 1) / bins)
     and bin b (from 0) holds [mn + b·width, mn + b·width + width - 1]. Every
-    present group gets every bin, 0 when empty.
+    present group gets every bin, 0 when empty. Bins are only shared inside
+    a group of the ``each`` columns.
     """
-    rows = df.where(F.col(by).isNotNull() & F.col(col).isNotNull()).select(by, F.col(col).cast("long").alias("d"))
-    stats = rows.agg(F.min("d").alias("mn"), F.max("d").alias("mx"))
-    mn = stats.select("mn").scalar()
-    mx = stats.select("mx").scalar()
+    rows = df.where(F.col(by).isNotNull() & F.col(col).isNotNull()).select(*each, by, F.col(col).cast("long").alias("d"))
+    stats = rows.groupBy(*each).agg(F.min("d").alias("mn"), F.max("d").alias("mx"))
+    mn, mx = (F.col("mn"), F.col("mx")) if each else (stats.select("mn").scalar(), stats.select("mx").scalar())
+    rows = rows.join(stats, list(each)) if each else rows
+    bounds = ["mn", "mx"] if each else []
     width = F.ceil((mx - mn + 1) / F.lit(bins)).cast("long")
     nbins = F.floor((mx - mn) / width).cast("long") + 1
-    counts = rows.groupBy(by, F.floor((F.col("d") - mn) / width).cast("int").alias("bin")).agg(F.count("*").alias("count"))
-    modes = rows.select(by).distinct()
-    all_bins = modes.select(by, F.explode(F.sequence(F.lit(0), (nbins - 1).cast("int"))).alias("bin"))
+    counts = rows.groupBy(*each, by, F.floor((F.col("d") - mn) / width).cast("int").alias("bin")).agg(F.count("*").alias("count"))
+    modes = rows.select(*each, by, *bounds).distinct()
+    all_bins = modes.select(*each, by, *bounds, F.explode(F.sequence(F.lit(0), (nbins - 1).cast("int"))).alias("bin"))
     return (
-        all_bins.join(counts, [by, "bin"], "left")
+        all_bins.join(counts, [*each, by, "bin"], "left")
         .select(
+            *each,
             by,
             "bin",
             (mn + F.col("bin") * width).cast("int").alias("day_lo"),
             (mn + F.col("bin") * width + width - 1).cast("int").alias("day_hi"),
             F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         )
-        .orderBy(by, "bin")
+        .orderBy(*each, by, "bin")
     )
 
 
@@ -329,8 +341,9 @@ def scatter_sample(
     seed: int = SCATTER_SEED,
     key: str = "row_id",
     cols: Sequence[str] = ("sales", "profit", "category", "sub_category"),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Exactly min(n, rows) distinct rows, drawn without replacement.
+    """Exactly min(n, rows) distinct rows per group of ``by``, drawn without replacement.
 
     Rows are ranked by a seeded 64-bit hash of their key, which acts as a
     random permutation: the same seed and input give the same rows on any
@@ -338,8 +351,13 @@ def scatter_sample(
     smallest hashes per task before merging (a bounded top-k).
     """
     order = F.xxhash64(F.lit(seed), F.col(key))
-    picked = df.select(key, *cols, order.alias("_h")).orderBy("_h", key).limit(n)
-    out = [F.col(key)]
+    ranked = df.select(*by, key, *cols, order.alias("_h"))
+    if by:
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy("_h", key))
+        picked = ranked.withColumn("_rank", rank).where(F.col("_rank") <= n)
+    else:
+        picked = ranked.orderBy("_h", key).limit(n)
+    out = [*map(F.col, by), F.col(key)]
     for c in cols:
         out.append(F.col(c).cast("double").alias(c) if c in ("sales", "profit") else F.col(c))
     return picked.select(*out)

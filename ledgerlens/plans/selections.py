@@ -17,7 +17,7 @@ from ledgerlens.functions.measures import money_sum_or_zero
 from ledgerlens.operators import aggregate as agg
 from ledgerlens.operators import distribution as dist
 from ledgerlens.operators import filters, kpi
-from ledgerlens.operators.clean import materialize
+from ledgerlens.operators.clean import materialize, shipping_days
 from ledgerlens.operators.kpi import KPI_COLUMNS
 from ledgerlens.plans import inputs
 from ledgerlens.plans.cleaning import DASHBOARD_LINES_SQL, UNFILTERED_DASHBOARD_SQL
@@ -107,12 +107,13 @@ def refresh_tables(members: DataFrame, selections: DataFrame) -> dict[str, DataF
     """Every table one dashboard view needs, for all selections at once.
 
     The KPI cards, the charts (monthly trend, category x sub-category bars,
-    category x year heat map, country map, profit box plot, sales and
-    profit density curves, order-value funnel, market hierarchy) and the
-    open explore panel of each selection.
+    category x year heat map, profit box plot, scatter sample, sales
+    histogram with sales and profit density curves, sub-category bubbles,
+    country map, order-value funnel, market hierarchy) and the three tables
+    of each selection's open explore panel.
     """
-    panel_of = selections.select("selection_id", "panel")
-    with_panel = members.join(panel_of, "selection_id")
+    with_panel = members.join(selections.select("selection_id", "panel"), "selection_id")
+    segment, shipping, market = (with_panel.where(F.col("panel") == PANELS[p]) for p in ("segment", "shipping", "market"))
     tables = {
         "kpi_cards": selection_kpis(members, selections),
         "monthly_sales": agg.monthly_sales(members, by=SEL),
@@ -127,9 +128,20 @@ def refresh_tables(members: DataFrame, selections: DataFrame) -> dict[str, DataF
         "market_category_sales": agg.summarize(
             members, [*SEL, "market", "category", "sub_category"], sales=F.sum("sales").cast("decimal(28,4)")
         ),
-        "segment_panel": agg.segment_summary(with_panel.where(F.col("panel") == PANELS["segment"]), by=SEL),
-        "shipping_panel": agg.shipping_cost_by_mode(with_panel.where(F.col("panel") == PANELS["shipping"]), by=SEL),
-        "market_panel": agg.market_margin(with_panel.where(F.col("panel") == PANELS["market"]), by=SEL),
+        "scatter_sample": dist.scatter_sample(members, by=SEL),
+        "sales_histogram": dist.sales_histogram(members, by=SEL),
+        "subcategory_bubble": agg.subcategory_bubble(members, by=SEL),
+        "segment_order_value_funnel": agg.segment_order_value_funnel(members, by=SEL),
+        "sales_treemap": agg.sales_treemap(members, by=SEL),
+        "segment_panel": agg.segment_summary(segment, by=SEL),
+        "segment_year_sales": agg.segment_year_sales(segment, by=SEL),
+        "segment_category_margin": agg.segment_category_margin(segment, by=SEL),
+        "shipping_panel": agg.shipping_cost_by_mode(shipping, by=SEL),
+        "shipping_days_histogram": dist.shipping_days_histogram(shipping_days(shipping), each=SEL),
+        "shipmode_category_margin": agg.shipmode_category_margin(shipping, by=SEL),
+        "market_panel": agg.market_margin(market, by=SEL),
+        "market_year_sales": agg.market_year_sales(market, by=SEL),
+        "market_category_sunburst": agg.market_category_sunburst(market, by=SEL),
     }
     return tables
 

@@ -6,8 +6,10 @@ import math
 
 import pytest
 
+from ledgerlens.operators import aggregate as agg
 from ledgerlens.operators import distribution as dist
 from ledgerlens.operators import filters, kpi
+from ledgerlens.operators.clean import materialize, shipping_days
 from ledgerlens.plans import inputs, selections
 from tests.compare import assert_same_rows
 
@@ -50,3 +52,32 @@ def test_kde_per_selection(spark, sf001, chosen):
         expected = [tuple(r) for r in dist.kde_curves(one_selection(lines, s)).collect()]
         mine = [tuple(r)[1:] for r in got if r.selection_id == s.selection_id]
         assert_same_rows(mine, expected, rel=1e-9)
+
+
+def test_refresh_has_every_table_of_a_view(spark, sf0001):
+    lines = materialize(inputs.dashboard_lines(spark, sf0001))
+    sels = inputs.selections(spark, sf0001)
+    members = materialize(filters.selection_members(lines, sels, ("cur_year", "prev_year")))
+    used = {r.selection_id for r in members.select("selection_id").distinct().collect()}
+    single = {
+        None: {
+            "scatter_sample": dist.scatter_sample,
+            "sales_histogram": dist.sales_histogram,
+            "subcategory_bubble": agg.subcategory_bubble,
+            "segment_order_value_funnel": agg.segment_order_value_funnel,
+            "sales_treemap": agg.sales_treemap,
+        },
+        "Segment Analysis": {"segment_year_sales": agg.segment_year_sales, "segment_category_margin": agg.segment_category_margin},
+        "Shipping Analysis": {
+            "shipping_days_histogram": lambda df: dist.shipping_days_histogram(shipping_days(df)),
+            "shipmode_category_margin": agg.shipmode_category_margin,
+        },
+        "Market Breakdown": {"market_year_sales": agg.market_year_sales, "market_category_sunburst": agg.market_category_sunburst},
+    }
+    tables = selections.refresh_tables(members, sels)
+    for panel, operators in single.items():
+        s = next(s for s in sels.orderBy("selection_id").collect() if s.selection_id in used and panel in (None, s.panel))
+        for name, operator in operators.items():
+            mine = [tuple(r)[1:] for r in tables[name].where(tables[name].selection_id == s.selection_id).collect()]
+            assert mine
+            assert_same_rows(mine, [tuple(r) for r in operator(one_selection(lines, s)).collect()])
