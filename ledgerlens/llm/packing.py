@@ -125,8 +125,9 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
-# Where a full stop or comma is more than the end of a word, or lower case depends on what stands around.
-_JOINED = re.compile(r"[^\w\s][.,]|[.,][^\w\s]|_|[\u03a3\u0130]")
+# Where a full stop or comma is more than the end of a word, or lower case depends on what stands around. The
+# separators 0x1C to 0x1F are white space to Python, not to the tokenizer.
+_JOINED = re.compile(r"[^\w\s][.,]|[.,][^\w\s]|_|[\u03a3\u0130\x1c-\x1f]")
 
 
 def _words(text: str) -> list[str]:
