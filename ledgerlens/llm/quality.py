@@ -6,12 +6,9 @@ the gaps between words) and hashed, and the distinct documents that hold a
 line are counted per host. Lines above the limit are removed, and a document
 that loses most of its words is rejected.
 
-Copies of a document count once, near copies too. So a copied document is left
-to the de-duplication steps instead of being lost whole. Lines on more than the
-limit of distinct texts are found first; the documents that hold one are then
-grouped by their shingles' similarity, and a line counts its groups. Documents
-that have only site furniture in common are not similar enough for a group,
-unless it makes up about six sevenths of them.
+A line may stand on 20 documents of its host, or on 5 % of them if that is more:
+furniture is on a good part of a host's pages, however many there are, while a
+text that was copied and edited many times is not. Equal texts count once.
 
 Defined cases: a null text has no words; a null host is a host of its own;
 repeated rows get equal results; an empty table gives an empty result.
@@ -26,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import add_columns, emit, stored, table, without
-from ledgerlens.llm.near_copies import group_near_copies
+from ledgerlens.llm.frames import add_columns, emit, packed, stored, table, unpacked, without
 from ledgerlens.llm.words import Runs, Words, byte_runs, chunks, mix
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_DOCUMENTS_PER_LINE = 20
+MAX_PERCENT_PER_LINE = 5
 MIN_LEFT_PERCENT = 50
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -120,22 +117,19 @@ def _uint(column: pa.Array) -> np.ndarray:
 
 
 def frequent_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
-    """Hashes of the (host, line) pairs that stand on more than max_documents distinct documents."""
+    """Hashes of the (host, line) pairs on more distinct documents than max_documents and than 5 % of the host's."""
 
     def compute(batch: pa.RecordBatch) -> Iterator[list]:
         host, copy = _uint(batch["host"]), _uint(batch["key2"])
         for start, stop, words in chunks(batch["text"]):
             text, line, _ = _line_hashes(words, host[start:stop])
-            yield [line.view(np.int64), copy[start + text].view(np.int64)]
+            yield [host[start + text].view(np.int64), line.view(np.int64), copy[start + text].view(np.int64)]
 
     rows = _keyed(docs)
-    held = stored(emit(rows.select("host", "key2", "text"), "line long, copy long", compute).distinct(), "held-lines")
-    repeated = stored(held.groupBy("line").count().where(F.col("count") > max_documents).select("line"), "repeated-lines")
-    held = stored(held.join(repeated, "line", "left_semi"), "held-repeated-lines")
-    texts = rows.select(F.col("key2").alias("copy"), "text").join(held.select("copy").distinct(), "copy", "left_semi")
-    groups = group_near_copies(texts.withColumnRenamed("copy", "doc_id")).select(F.col("doc_id").alias("copy"), "component_id").distinct()
-    counted = held.join(groups, "copy").groupBy("line").agg(F.count_distinct("component_id").alias("n"))
-    return counted.where(F.col("n") > max_documents).select("line")
+    held = emit(rows.select("host", "key2", "text"), "host long, line long, copy long", compute).distinct()
+    lines = held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
+    hosts = rows.select("host", "key2").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
+    return lines.join(hosts, "host").where(100 * F.col("n") > MAX_PERCENT_PER_LINE * F.col("documents")).select("line")
 
 
 def _removed(docs: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -190,9 +184,8 @@ def clean(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataF
             return [texts]
         return [pa.array([_drop_lines(t, n) if n else t for t, n in zip(texts.to_pylist(), numbers)], texts.type)]
 
-    rows = review(docs, max_documents).where("kept").select(*docs.columns, "numbers")
-    out = add_columns(rows, "cleaned string", compute)
-    return out.select(*(F.col("cleaned").alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    rows = review(packed(docs, "doc_id", "source", "text"), max_documents).where("kept").select("row", "text", "numbers")
+    return unpacked(add_columns(rows, "cleaned string", compute), docs.columns, "cleaned")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
