@@ -139,7 +139,8 @@ def verify_copies(docs: DataFrame, copied_text: str) -> DataFrame:
     """Whether each document's copy, whose text is in the column copied_text, is still the one of the manifest."""
     columns = [F.col(c) for c in DOCUMENT]
     copied = record_hash(*columns[:-1], F.col(copied_text))
-    proofs = prove(docs.select("doc_id", "source", record_hash(*columns).alias("leaf"), copied.alias("copied")), "source", "doc_id", "leaf")
+    leaves = docs.select("doc_id", "source", record_hash(*columns).alias("leaf"), copied.alias("copied"))
+    proofs = prove(stored(leaves, "document-hashes"), "source", "doc_id", "leaf")
     digest = F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256")
     proofs = proofs.select("doc_id", "leaf", "subroot", "root", digest, fold(F.col("copied"), F.col("proof")).alias("folded_root"))
     return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
