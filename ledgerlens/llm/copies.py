@@ -109,11 +109,10 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """docs with one row of each group of equal texts."""
-    rows = docs.withColumn("_sha256", F.sha2(_text(), 256))
-    groups = copy_groups(docs).select(F.col("text_sha256").alias("_sha256"), F.col("keep_id").alias("_keep_id"), F.lit(True).alias("_grouped"))
-    rows = rows.join(groups, "_sha256", "left")
-    stays = rows.where(F.col("_grouped") & F.col("doc_id").eqNullSafe(F.col("_keep_id"))).dropDuplicates(["_sha256"])
-    return rows.where("_grouped is null").unionByName(stays).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", F.sha2(_text(), 256).alias("text_sha256"))
+    rows = rows.join(copy_groups(docs), "text_sha256", "left")
+    stays = rows.where(F.col("group_size").isNotNull() & F.col("doc_id").eqNullSafe(F.col("keep_id"))).dropDuplicates(["text_sha256"])
+    return rows.where("group_size is null").unionByName(stays).select("document.*")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

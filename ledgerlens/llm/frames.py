@@ -27,6 +27,16 @@ def without(rows: DataFrame, names: list[str]) -> DataFrame:
     return rows.select(*(rows[c] for c in rows.columns if c.lower() not in taken))
 
 
+def packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The needed columns, and all but text in a column ``row``, where no name can clash with a new column."""
+    return docs.select(F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"), *needed)
+
+
+def unpacked(rows: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
+    """The columns that packed() put away, and text from the column named."""
+    return rows.select(*(F.col(text).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns))
+
+
 def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows of up to BATCH_BYTES; a larger row is a run of its own."""
     if batch.num_rows < 2 or batch.nbytes <= BATCH_BYTES:
@@ -72,10 +82,24 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _folded(at: np.ndarray, bits: np.ndarray, words: int) -> np.ndarray:
+    """A bit set as small as keeps it mostly empty. The place of a word in the large set gives its hashes' lowest bits."""
+    small = 1 << max(6, int(len(at)).bit_length() - 2)
+    at = at[bits != 0]
+    if 64 * small <= words:
+        out = np.zeros(small, dtype=np.uint64)
+        np.bitwise_or.at(out, at & (small - 1), np.uint64(1) << ((at >> (small.bit_length() - 1)) & 63).astype(np.uint64))
+    else:
+        out = np.zeros(words, dtype=np.uint64)
+        out[at] = bits[bits != 0].view(np.uint64)
+    return out
+
+
 def hash_filter(hashes: DataFrame, *conditions: F.Column, words: int = FILTER_WORDS) -> list[Broadcast]:
     """For each condition, a bit set of the hashes (column ``hash``) that meet it, sent to all workers.
 
-    A set has 64 * words bits whatever the input, so it is safe to broadcast.
+    A set has at most 64 * words bits whatever the input, so it is safe to broadcast;
+    destroy it once the rows that it helped to find are stored.
     The lowest bits of a hash decide, as callers often pick the smallest hashes.
     Hashes may share a bit: a set can hold too much, never too little. Use it
     to skip work, and decide exactly afterwards.
@@ -87,9 +111,7 @@ def hash_filter(hashes: DataFrame, *conditions: F.Column, words: int = FILTER_WO
     at = found["word"].to_numpy()
     out = []
     for i in range(len(conditions)):
-        bits = np.zeros(words, dtype=np.int64)
-        bits[at] = found[f"bits{i}"].to_numpy()
-        out.append(hashes.sparkSession.sparkContext.broadcast(bits.view(np.uint64)))
+        out.append(hashes.sparkSession.sparkContext.broadcast(_folded(at, found[f"bits{i}"].to_numpy(), words)))
     return out
 
 

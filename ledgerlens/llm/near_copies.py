@@ -176,7 +176,10 @@ def find_classes(docs: DataFrame) -> DataFrame:
         return [*numbers, pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.binary())]
 
     found = add_columns(docs, "n_shingles long, class long, keys array<long>, shingles binary", compute)
-    return stored(found.drop("text"), "shingle-classes")
+    classes = stored(found.drop("text"), "shingle-classes")
+    for bits in (small, shared, *frequent):
+        bits.destroy()
+    return classes
 
 
 def divide_skip(lists: list[list[int]], least: int) -> dict[int, int]:
@@ -365,7 +368,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     rows = _grouped(docs.select("doc_id", "text", row.alias("_row"))).where("group is not null")
     first = rows.groupBy("group").agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
     others = stored(rows.join(first, "group").where("_row != first").select("_row").distinct(), "near-copies")
-    return docs.withColumn("_row", row).join(others, "_row", "left_anti").select(*docs.columns)
+    return docs.select(F.struct("*").alias("document"), row.alias("_row")).join(others, "_row", "left_anti").select("document.*")
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,6 +95,8 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     places = emit(docs.select(*_keys(), "text"), "key1 long, key2 long, match long, begin int, end int", extend)
     places = stored(places, "passage-places")
+    again.destroy()
+    varied.destroy()
     repeated = places.groupBy("match").count().where("count > 1").select("match")
     places = places.join(repeated, "match", "left_semi")
     return places.groupBy("key1", "key2").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))

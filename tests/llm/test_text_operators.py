@@ -74,20 +74,45 @@ def test_frequent_lines_go_and_copies_stay(spark):
     assert {r.doc_id: r.text for r in found} == {r[0]: r[1].removeprefix("Menu  HOME about\n") for r in rows}
 
 
-def test_menus_of_many_lines_go_and_near_copies_stay(spark):
+def test_menus_of_many_lines_go_and_edited_copies_of_a_text_stay(spark):
     rng = random.Random(6)
+
+    def words(n):
+        return " ".join(str(rng.random()) for _ in range(n))
+
     menu = "".join(f"entry {i} of menu\n" for i in range(10))
-    rows = [(i, menu + " ".join(str(rng.random()) for _ in range(60)), "", f"host{i % 3}", "", "") for i in range(90)]
-    rows += [(100 + i, menu + f"only a few words {i} beside the menu {rng.random()} {rng.random()} {rng.random()} {rng.random()}", "", f"host{i % 3}", "", "") for i in range(9)]
+    rows = [(i, menu + words(60), "", "large", "", "") for i in range(100)]
+    rows += [(100 + i, menu + words(12), "", "large", "", "") for i in range(9)]
+    rows += [(1000 + i, words(55), "", "large", "", "") for i in range(850)]
+    rows += [(2000 + i, menu + words(60), "", f"small{i % 3}", "", "") for i in range(90)]
     article = [[str(rng.random()) for _ in range(12)] for _ in range(20)]
-    for i in range(200):
+    for i in range(40):
         changed = [list(line) for line in article]
         changed[i % 20][i % 12] = f"edit{i}"
-        rows.append((1000 + i, "\n".join(map(" ".join, changed)), "", "host0", "", ""))
+        rows.append((3000 + i, "\n".join(map(" ".join, changed)), "", "large", "", ""))
     found = {r.doc_id: r.text for r in quality.clean(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {r[0]: r[1].removeprefix(menu) for r in rows if not 100 <= r[0] < 1000}
 
 
+def test_verdicts_equal_a_count_of_documents_per_line(docs, rows):
+    holders: dict[tuple, set] = {}
+    texts: dict[str | None, set] = {}
+    for _, text, _, source, *_ in rows:
+        texts.setdefault(source, set()).add(text)
+        for line in (text or "").split("\n"):
+            if WORD.search(line):
+                holders.setdefault((source, tuple(WORD.findall(line.lower()))), set()).add(text)
+    frequent = {k for k, found in holders.items() if len(found) > 1 and 100 * len(found) > 5 * len(texts[k[0]])}
+    expected = []
+    for doc_id, text, _, source, *_ in rows:
+        lines = [WORD.findall(line) for line in (text or "").split("\n")]
+        lost = sum(len(x) for x in lines if (source, tuple(WORD.findall(" ".join(x).lower()))) in frequent)
+        expected.append((doc_id, lost))
+    found = quality.review(docs, max_documents=1)
+    _same(found, ["doc_id", "removed_words"], expected)
+    assert found.where("removed_words > 0").count() and found.where("kept != (not base_failed and 2 * removed_words <= n_words)").isEmpty()
+
+
 def test_exact_copies(docs, rows, empty):
     groups: dict[str, list] = {}
     for doc_id, text, *_ in rows:
@@ -175,6 +200,21 @@ def test_packing(docs, rows, empty):
     assert whole == expected and packing.pack(empty, path).isEmpty()
 
 
+def test_packed_ids_are_the_tokenizers(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer_file())
+    rng = random.Random(2)
+    # Made-up strings of letters, marks and control characters.
+    parts = ["a", "Be", "é", "Σ", "ß", "7", ".", ",", "-", "_", " ", "\n", "\t", "\r", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", "\u2028", "'", "</w>"]
+    texts = [",\x1c", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(4000))]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), packing.default_tokenizer_file())
+    found = {r.doc_id: np.frombuffer(r.tokens, "<u4").tolist() for r in rows.collect()}
+    tokenizer.encode_special_tokens = True
+    for i, text in enumerate(texts):
+        assert found[i] == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], repr(text)
+
+
 def test_language_model(docs, rows, empty):
     tokens = [[w.lower() for w in WORD.findall(r[1] or "")] + [None] for r in rows]
     counts = Counter(x for own in tokens for x in own)
