@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import stored, table, without
+from ledgerlens.llm.frames import may_meet, stored, table, without
 
 BLOCK_FINGERPRINTS = 1 << 20
 FILTER = "quotient int, remainders binary, counts binary"
@@ -110,9 +110,10 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """docs with one row of each group of equal texts."""
     rows = docs.select(F.struct("*").alias("document"), "doc_id", F.sha2(_text(), 256).alias("text_sha256"))
-    rows = rows.join(copy_groups(docs), "text_sha256", "left")
-    stays = rows.where(F.col("group_size").isNotNull() & F.col("doc_id").eqNullSafe(F.col("keep_id"))).dropDuplicates(["text_sha256"])
-    return rows.where("group_size is null").unionByName(stays).select("document.*")
+    groups = copy_groups(docs)
+    copied = may_meet(groups, ["text_sha256"])
+    stays = rows.where(copied).join(groups, "text_sha256", "left").where("group_size is null or doc_id <=> keep_id")
+    return rows.where(~copied).select("document.*").union(stays.dropDuplicates(["text_sha256"]).select("document.*"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

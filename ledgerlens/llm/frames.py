@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -84,14 +85,14 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 def _folded(at: np.ndarray, bits: np.ndarray, words: int) -> np.ndarray:
     """A bit set as small as keeps it mostly empty. The place of a word in the large set gives its hashes' lowest bits."""
-    small = 1 << max(6, int(len(at)).bit_length() - 2)
-    at = at[bits != 0]
+    at, bits = at[bits != 0], bits[bits != 0]
+    small = 1 << max(6, len(at).bit_length() - 2)
     if 64 * small <= words:
         out = np.zeros(small, dtype=np.uint64)
         np.bitwise_or.at(out, at & (small - 1), np.uint64(1) << ((at >> (small.bit_length() - 1)) & 63).astype(np.uint64))
     else:
         out = np.zeros(words, dtype=np.uint64)
-        out[at] = bits[bits != 0].view(np.uint64)
+        out[at] = bits.view(np.uint64)
     return out
 
 
@@ -118,3 +119,18 @@ def hash_filter(hashes: DataFrame, *conditions: F.Column, words: int = FILTER_WO
 def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     word, shift = hashes & np.uint64(len(bits) - 1), np.uint64(len(bits).bit_length() - 1)
     return (bits[word] >> ((hashes >> shift) & np.uint64(63))) & np.uint64(1) == 1
+
+
+def may_meet(few: DataFrame, keys: list[str]) -> F.Column:
+    """Whether a row may have a partner in few, by its keys.
+
+    For a join of wide rows that mostly have none: rows without a partner go
+    around the join, and only the others are shuffled.
+    """
+    (bits,) = hash_filter(few.select(F.xxhash64(*keys).alias("hash")), F.lit(True))
+
+    @F.pandas_udf("boolean")
+    def held(hashes: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(bits.value, hashes.to_numpy().view(np.uint64)))
+
+    return held(F.xxhash64(*keys))

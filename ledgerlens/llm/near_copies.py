@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import add_columns, emit, hash_filter, in_filter, stored, table, without
+from ledgerlens.llm.frames import add_columns, emit, hash_filter, in_filter, may_meet, stored, table, without
 from ledgerlens.llm.words import Runs, Words, chunks, mix
 
 SHINGLE_WORDS = 5
@@ -45,6 +45,8 @@ BLOCK_SETS = 1000
 BUCKET_TEXT_BYTES = 8 << 20
 COUNT_AT_ONCE = 1 << 20
 LIKELY_KEYS = 5
+# What a look-up in a long list costs next to a step of the merge, per halving of the list.
+PROBE_COST = 0.01
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,28 +184,27 @@ def find_classes(docs: DataFrame) -> DataFrame:
     return classes
 
 
-def divide_skip(lists: list[list[int]], least: int) -> dict[int, int]:
-    """Which numbers stand in at least ``least`` of the ascending lists, and in how many."""
+def divide_skip(lists: list[np.ndarray], least: int) -> dict[int, int]:
+    """Which numbers stand in at least ``least`` of the ascending lists, and in how many.
+
+    The longest lists are left out of the heap. A number then has to stand in
+    fewer of the short ones, and what the merge finds is looked up in the long ones.
+    """
     if len(lists) < least:
         return {}
     lists = sorted(lists, key=len)
-    # Long lists are only worth a probe each if the merge of the others can still tell something.
-    long = min(least - 1, sum(len(x) > 4 * len(lists[len(lists) // 4]) for x in lists))
-    short, probed = lists[: len(lists) - long], lists[len(lists) - long :]
-    wanted, found = least - long, {}
+    long = min(least - 1, int(least / (PROBE_COST * np.log2(len(lists[-1]) + 1) + 1)))
+    short, wanted = [x.tolist() for x in lists[: len(lists) - long]], least - long
     heap = [(x[0], i, 0) for i, x in enumerate(short) if x]
     heapq.heapify(heap)
-    while heap and len(heap) >= wanted:
+    merged, counts = [], []
+    while len(heap) >= wanted:
         top, popped = heap[0][0], []
         while heap and heap[0][0] == top:
             popped.append(heapq.heappop(heap))
         if len(popped) >= wanted:
-            count = len(popped)
-            for x in probed:
-                at = bisect_left(x, top)
-                count += at < len(x) and x[at] == top
-            if count >= least:
-                found[top] = count
+            merged.append(top)
+            counts.append(len(popped))
             goal = top + 1
         else:
             # Nothing before the wanted-th smallest front can reach the count: skip to it.
@@ -216,21 +217,24 @@ def divide_skip(lists: list[list[int]], least: int) -> dict[int, int]:
             at = bisect_left(short[i], goal, at)
             if at < len(short[i]):
                 heapq.heappush(heap, (short[i][at], i, at))
-    return found
+    found, total = np.array(merged, dtype=np.int64), np.array(counts, dtype=np.int64)
+    for x in lists[len(lists) - long :]:
+        total += x[np.minimum(np.searchsorted(x, found), len(x) - 1)] == found
+    return dict(zip(found[total >= least].tolist(), total[total >= least].tolist()))
 
 
-def inverted_lists(sets: list[np.ndarray]) -> dict[int, list[int]]:
-    """For each shingle that stands in sets, their places in ascending order."""
-    lists: dict[int, list[int]] = {}
-    for i, own in enumerate(sets):
-        for shingle in own.tolist():
-            lists.setdefault(shingle, []).append(i)
-    return lists
+def inverted_lists(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of the sets in ascending order, and beside each the place of its set, ascending too."""
+    shingles = np.concatenate(sets or [np.zeros(0, np.uint64)])
+    order = np.argsort(shingles, kind="stable")
+    return shingles[order], np.repeat(np.arange(len(sets)), [len(x) for x in sets])[order]
 
 
-def search(query: np.ndarray, sets: list[np.ndarray], lists: dict[int, list[int]]) -> list[int]:
+def search(query: np.ndarray, sets: list[np.ndarray], lists: tuple[np.ndarray, np.ndarray]) -> list[int]:
     """The sets that link with query, by their place."""
-    met = [lists[x] for x in query.tolist() if x in lists]
+    shingles, places = lists
+    ends = zip(np.searchsorted(shingles, query), np.searchsorted(shingles, query, side="right"))
+    met = [places[a:b] for a, b in ends if a < b]
     found = divide_skip(met, int(_need(np.int64(len(query)))))
     return [i for i, both in found.items() if 100 * both >= PERCENT * (len(query) + len(sets[i]) - both)]
 
@@ -368,7 +372,9 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     rows = _grouped(docs.select("doc_id", "text", row.alias("_row"))).where("group is not null")
     first = rows.groupBy("group").agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
     others = stored(rows.join(first, "group").where("_row != first").select("_row").distinct(), "near-copies")
-    return docs.select(F.struct("*").alias("document"), row.alias("_row")).join(others, "_row", "left_anti").select("document.*")
+    docs = docs.select(F.struct("*").alias("document"), row.alias("_row"))
+    dropped = may_meet(others, ["_row"])
+    return docs.where(~dropped).union(docs.where(dropped).join(others, "_row", "left_anti").select("document", "_row")).select("document.*")
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

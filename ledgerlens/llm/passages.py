@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import add_columns, emit, hash_filter, in_filter, stored, table, without
+from ledgerlens.llm.frames import add_columns, emit, hash_filter, in_filter, may_meet, stored, table, without
 from ledgerlens.llm.words import Runs, Words, chunks, windows
 
 MIN_WORDS = 35
@@ -121,7 +121,10 @@ def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     rows = without(docs, ["n_words", "n_removed", "key1", "key2", "spans"])
     rows = rows.withColumns(dict(zip(("key1", "key2"), _keys())))
-    rows = rows.join(repeated_spans(docs, min_words), ["key1", "key2"], "left").drop("key1", "key2")
+    spans = stored(repeated_spans(docs, min_words), "passage-spans")
+    repeats = may_meet(spans, ["key1", "key2"])
+    rows = rows.where(~repeats).unionByName(rows.where(repeats).join(spans, ["key1", "key2"], "left"), allowMissingColumns=True)
+    rows = rows.drop("key1", "key2")
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         texts, counts, removed = [], [], []

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.frames import add_columns, emit, packed, stored, table, unpacked, without
+from ledgerlens.llm.frames import add_columns, emit, may_meet, packed, stored, table, unpacked, without
 from ledgerlens.llm.words import Runs, Words, byte_runs, chunks, mix
 
 MIN_WORDS = 50
@@ -155,10 +155,12 @@ def review(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> Data
     50 words, at most half of them in repeated three-word runs, and keeps at
     least half of its words once its host's frequent lines are gone.
     """
-    removed = _removed(docs, stored(frequent_lines(docs, max_documents), "frequent-lines"))
+    removed = stored(_removed(docs, stored(frequent_lines(docs, max_documents), "frequent-lines")), "removed-lines")
     key1, key2 = F.xxhash64("doc_id", "source"), F.xxhash64("text")
-    rows = measure(without(docs, ["key1", "key2", "numbers", "removed_words"]).withColumns({"key1": key1, "key2": key2}))
-    rows = rows.join(removed, ["key1", "key2"], "left").drop("key1", "key2")
+    rows = without(docs, ["key1", "key2", "numbers", "removed_words"]).withColumns({"key1": key1, "key2": key2})
+    loses = may_meet(removed, ["key1", "key2"])
+    rows = rows.where(~loses).unionByName(rows.where(loses).join(removed, ["key1", "key2"], "left"), allowMissingColumns=True)
+    rows = measure(rows.drop("key1", "key2"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     lost = F.coalesce("removed_words", F.lit(0))
     left_enough = 100 * (F.col("n_words") - lost) >= MIN_LEFT_PERCENT * F.col("n_words")

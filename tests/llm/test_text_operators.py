@@ -147,9 +147,9 @@ def test_near_copies(docs, rows, empty):
 def test_divide_skip_counts_like_a_counter():
     rng = random.Random(2)
     for _ in range(300):
-        lists = [sorted(rng.sample(range(40), rng.choice([1, 2, 5, 30]))) for _ in range(rng.randint(1, 12))]
+        lists = [np.sort(rng.sample(range(40), rng.choice([1, 2, 5, 30]))) for _ in range(rng.randint(1, 12))]
         least = rng.randint(1, 8)
-        counts = Counter(x for one in lists for x in one)
+        counts = Counter(x for one in lists for x in one.tolist())
         assert near_copies.divide_skip(lists, least) == {x: n for x, n in counts.items() if n >= least}
 
 
