@@ -26,10 +26,11 @@ ENCODING = "ISO-8859-1"
 
 _TYPES = {f.name: f.dataType.simpleString() for f in ORDER_LINE_SCHEMA.fields}
 
-# A record: anything up to a line feed outside quotes. A quote that is never
-# closed takes the rest of the file. Possessive repeats keep long records from
+# A record: fields and commas up to a line feed outside quotes. A quote opens a
+# field only at its start, so 12" pipe is plain text; one that is never closed
+# takes the rest of the file. Possessive repeats keep long records from
 # exhausting the stack.
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
+_RECORD = r'(?:,|"(?:[^"]++|"")*+"?[^,\n]*+|[^",\n][^,\n]*+)++'
 
 
 def csv_files(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +63,7 @@ def parsed_records(files: DataFrame) -> DataFrame:
 # A comma and the CSV field after it: a quoted run (doubled quotes inside,
 # commas and line breaks allowed) or anything up to the next comma. Possessive
 # repeats keep long fields from exhausting the stack.
-_FIELD = ',("(?:[^"]++|"")*+"|[^,]*+)'
+_FIELD = ',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 
 
 def split_fields(text: Column) -> Column:

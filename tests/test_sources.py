@@ -40,6 +40,14 @@ def test_export_records_match_csv_module(spark, scale):
             assert fields == [v if v != "" else None for v in exp]
 
 
+def test_quotes_inside_unquoted_fields_are_text(spark):
+    # Made-up records with quotes in odd places.
+    text = 'a,b,c\n1,12" pipe,x\n2,"9"" pipe, long",y\n3,plain,"two\nlines"\n4,5" x 7",\n5,"",""""\n6,"open'
+    files = spark.createDataFrame([(1, bytearray(text.encode()))], "file_id long, content binary")
+    found = [[v or "" for v in r.fields] for r in exports.parsed_records(files).orderBy("record_no").collect()]
+    assert found[:-1] == python_records(text.encode())[1:-1]
+
+
 def test_read_sales_csv_types_and_tokens(spark, tmp_path):
     # Made-up export for the test: quoted comma and quote, a line break in a
     # product name, missing tokens, a short record, CRLF endings.
