@@ -160,22 +160,48 @@ def dashboard_label_filter(df: DataFrame, cols: Sequence[str] = DASHBOARD_LABELS
     return df.where(cond)
 
 
-def clean_lines(raw: DataFrame, remap: bool = True, year_map: Mapping[int, int] = YEAR_MAP) -> DataFrame:
+def cleaned_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Every delivery with its cleaning verdict ``ok``, loaded_at and its cleaned columns.
+
+    The same rules as the script preset: measures present, both dates
+    parse, years remapped, money as decimal(18,4), year and month of the
+    order date. Rows that fail keep row_id and loaded_at, so a failed newer
+    delivery still replaces an older good one.
+    """
+    ok = measures_present(deliveries) & dates_parse()
+    order_date = remap_year(parse_date_text("order_date"))
+    ship_date = remap_year(parse_date_text("ship_date"))
+    cols = {
+        "order_date": order_date,
+        "ship_date": ship_date,
+        **{m: to_money(m) for m in MONEY},
+        "year": F.year(order_date),
+        "month": month_text(order_date),
+    }
+    return deliveries.select(ok.alias("ok"), "loaded_at", *[cols[c].alias(c) if c in cols else F.col(c) for c in CLEAN_COLUMNS])
+
+
+def clean_lines(
+    raw: DataFrame, remap: bool = True, year_map: Mapping[int, int] = YEAR_MAP, extra: Sequence[str] = ()
+) -> DataFrame:
     """Cleaning shared by every preset, applied to already de-duplicated lines.
 
     Drops rows missing a measure, parses both date texts and drops rows
     where either fails, optionally remaps the years, converts money to
-    decimal(18,4) and adds year and month. Text columns are copied as is.
+    decimal(18,4) and adds year and month. Text columns are copied as is,
+    and so are further columns named in ``extra``.
     """
     out = drop_unparsed_dates(parse_mixed_dates(drop_null_measures(raw)))
     if remap:
         out = remap_years(out, DATE_COLUMNS, year_map)
     out = calendar_columns(money_columns(out))
-    return out.select(*CLEAN_COLUMNS)
+    return out.select(*CLEAN_COLUMNS, *extra)
 
 
-def prepare(raw: DataFrame, preset: str = "script", year_map: Mapping[int, int] = YEAR_MAP) -> DataFrame:
-    """Landed order lines to the analysis table of one preset.
+def prepare(
+    raw: DataFrame, preset: str = "script", year_map: Mapping[int, int] = YEAR_MAP, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Landed order lines to the analysis table of one preset, with the ``extra`` columns of their deliveries.
 
     ``script``: latest delivery per row_id, then ``clean_lines`` with the
     year remap. ``notebook``: the same without the remap. ``dashboard``: the
@@ -185,8 +211,8 @@ def prepare(raw: DataFrame, preset: str = "script", year_map: Mapping[int, int]
     """
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; expected one of {PRESETS}")
-    latest = latest_deliveries(raw, CLEAN_INPUT)
-    cleaned = clean_lines(latest, remap=preset != "notebook", year_map=year_map)
+    latest = latest_deliveries(raw, [*CLEAN_INPUT, *extra])
+    cleaned = clean_lines(latest, remap=preset != "notebook", year_map=year_map, extra=extra)
     if preset == "dashboard":
         cleaned = dashboard_label_filter(iqr_filter(materialize(cleaned), ("sales", "profit")))
     return cleaned

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.clean import materialize, prepare, unfiltered_dashboard_lines
@@ -9,13 +11,13 @@ from ledgerlens.sources.landing import read_order_lines, read_table
 from ledgerlens.sources.selections import read_selections
 
 
-def script_lines(spark: SparkSession, tables_dir: str, materialized: bool = False) -> DataFrame:
-    """Cleaned lines as the summary script prepares them (years remapped).
+def script_lines(spark: SparkSession, tables_dir: str, materialized: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """Cleaned lines as the summary script prepares them (years remapped), with ``extra`` columns of their deliveries.
 
     ``materialized`` checkpoints them first, for jobs that read them in
     several passes (statistics, then the rows they select).
     """
-    lines = prepare(read_order_lines(spark, tables_dir), "script")
+    lines = prepare(read_order_lines(spark, tables_dir), "script", extra=extra)
     return materialize(lines) if materialized else lines
 
 

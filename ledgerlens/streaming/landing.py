@@ -31,10 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerlens.functions.dates import month_text, parse_date_text, remap_year
-from ledgerlens.functions.measures import to_money
-from ledgerlens.operators.clean import dates_parse, measures_present
-from ledgerlens.schema import CLEAN_COLUMNS, MONEY, ORDER_LINE_SCHEMA
+from ledgerlens.operators.clean import cleaned_deliveries
+from ledgerlens.schema import CLEAN_COLUMNS, ORDER_LINE_SCHEMA
 from ledgerlens.sources.landing import latest_deliveries
 
 # Money as exact integer units of 1/10,000.
@@ -50,30 +48,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     )
 
 
-def cleaned_deliveries(stream: DataFrame) -> DataFrame:
-    """Every delivery with its cleaning verdict ``ok`` and its cleaned columns.
-
-    The same rules as the batch script preset: measures present, both dates
-    parse, years remapped, money as decimal(18,4), year and month of the
-    order date. Rows that fail keep row_id and loaded_at, so a failed newer
-    delivery still replaces an older good one.
-    """
-    ok = measures_present(stream) & dates_parse()
-    order_date = remap_year(parse_date_text("order_date"))
-    ship_date = remap_year(parse_date_text("ship_date"))
-    cols = {
-        "order_date": order_date,
-        "ship_date": ship_date,
-        **{m: to_money(m) for m in MONEY},
-        "year": F.year(order_date),
-        "month": month_text(order_date),
-    }
-    out = [ok.alias("ok"), "loaded_at"]
-    for c in CLEAN_COLUMNS:
-        out.append(cols[c].alias(c) if c in cols else F.col(c))
-    return stream.select(*out)
-
-
 def latest_versions(stream: DataFrame) -> DataFrame:
     """Streaming aggregation: per row_id, the delivery with the greatest loaded_at."""
     payload = ["loaded_at", "ok", *[c for c in CLEAN_COLUMNS if c != "row_id"]]
