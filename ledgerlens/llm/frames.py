@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +95,14 @@ def _folded(at: np.ndarray, bits: np.ndarray, words: int) -> np.ndarray:
     return out
 
 
+def _bits(hashes: DataFrame, conditions: tuple[F.Column, ...], words: int) -> list[np.ndarray]:
+    word = F.expr(f"hash & {words - 1}L").alias("word")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {words.bit_length() - 1}) & 63 as int))")
+    sets = [F.bit_or(F.when(c, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}") for i, c in enumerate(conditions)]
+    found = hashes.groupBy(word).agg(*sets).toArrow()
+    return [_folded(found["word"].to_numpy(), found[f"bits{i}"].to_numpy(), words) for i in range(len(conditions))]
+
+
 def hash_filter(hashes: DataFrame, *conditions: F.Column, words: int = FILTER_WORDS) -> list[Broadcast]:
     """For each condition, a bit set of the hashes (column ``hash``) that meet it, sent to all workers.
 
@@ -105,15 +112,7 @@ def hash_filter(hashes: DataFrame, *conditions: F.Column, words: int = FILTER_WO
     Hashes may share a bit: a set can hold too much, never too little. Use it
     to skip work, and decide exactly afterwards.
     """
-    word = F.expr(f"hash & {words - 1}L").alias("word")
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {words.bit_length() - 1}) & 63 as int))")
-    sets = [F.bit_or(F.when(c, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}") for i, c in enumerate(conditions)]
-    found = hashes.groupBy(word).agg(*sets).toArrow()
-    at = found["word"].to_numpy()
-    out = []
-    for i in range(len(conditions)):
-        out.append(hashes.sparkSession.sparkContext.broadcast(_folded(at, found[f"bits{i}"].to_numpy(), words)))
-    return out
+    return [hashes.sparkSession.sparkContext.broadcast(bits) for bits in _bits(hashes, conditions, words)]
 
 
 def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -127,10 +126,9 @@ def may_meet(few: DataFrame, keys: list[str]) -> F.Column:
     For a join of wide rows that mostly have none: rows without a partner go
     around the join, and only the others are shuffled.
     """
-    (bits,) = hash_filter(few.select(F.xxhash64(*keys).alias("hash")), F.lit(True))
-
-    @F.pandas_udf("boolean")
-    def held(hashes: pd.Series) -> pd.Series:
-        return pd.Series(in_filter(bits.value, hashes.to_numpy().view(np.uint64)))
-
-    return held(F.xxhash64(*keys))
+    (bits,) = _bits(few.select(F.xxhash64(*keys).alias("hash")), (F.lit(True),), FILTER_WORDS // 2)
+    words = few.sparkSession.createDataFrame(pa.table({"words": pa.array([bits.view(np.int64)])})).scalar()
+    hashed = F.xxhash64(*keys)
+    word = F.get(words, hashed.bitwiseAND(F.lit(len(bits) - 1)).cast("int"))
+    place = F.shiftrightunsigned(hashed, len(bits).bit_length() - 1).bitwiseAND(F.lit(63)).cast("int")
+    return word.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), place)) != 0

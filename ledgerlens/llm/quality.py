@@ -90,14 +90,18 @@ def _measures(words: Words) -> list[np.ndarray]:
     ]
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """docs with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of the whole text."""
+def measure(docs: DataFrame, cut: bool = False) -> DataFrame:
+    """docs with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of the whole text.
+
+    With cut, also with cleaned: the text without the lines listed in numbers.
+    """
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         parts = [_measures(words) for _, _, words in chunks(batch["text"])]
-        return [pa.array(np.concatenate([p[i] for p in parts] or [[]]), pa.int64()) for i in range(5)]
+        columns = [pa.array(np.concatenate([p[i] for p in parts] or [[]]), pa.int64()) for i in range(5)]
+        return [*columns, _without_lines(batch["text"], batch["numbers"])] if cut else columns
 
-    return add_columns(docs, MEASURES, compute)
+    return add_columns(docs, MEASURES + (", cleaned string" if cut else ""), compute)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -148,19 +152,20 @@ def _removed(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     return hits.groupBy("key1", "key2").agg(F.sum("words").alias("removed_words"), F.collect_list("number").alias("numbers"))
 
 
-def review(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
+def review(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE, cut: bool = False) -> DataFrame:
     """docs with their measures, removed_words, base_failed, kept and the numbers of the lines to remove.
 
     docs needs doc_id, source and text. A document is kept if it has at least
     50 words, at most half of them in repeated three-word runs, and keeps at
-    least half of its words once its host's frequent lines are gone.
+    least half of its words once its host's frequent lines are gone. With cut,
+    cleaned is the text without them.
     """
     removed = stored(_removed(docs, stored(frequent_lines(docs, max_documents), "frequent-lines")), "removed-lines")
     key1, key2 = F.xxhash64("doc_id", "source"), F.xxhash64("text")
     rows = without(docs, ["key1", "key2", "numbers", "removed_words"]).withColumns({"key1": key1, "key2": key2})
     loses = may_meet(removed, ["key1", "key2"])
     rows = rows.where(~loses).unionByName(rows.where(loses).join(removed, ["key1", "key2"], "left"), allowMissingColumns=True)
-    rows = measure(rows.drop("key1", "key2"))
+    rows = measure(rows.drop("key1", "key2"), cut)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     lost = F.coalesce("removed_words", F.lit(0))
     left_enough = 100 * (F.col("n_words") - lost) >= MIN_LEFT_PERCENT * F.col("n_words")
@@ -177,17 +182,17 @@ def _drop_lines(text: str, numbers: list[int]) -> str:
     return "\n".join(out)
 
 
-def clean(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
-    """The kept documents with their columns as they were, without their hosts' frequent lines."""
+def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    numbers = numbers.to_pylist()
+    if not any(numbers):
+        return texts.cast(pa.string())
+    return pa.array([_drop_lines(t, n) if n else t for t, n in zip(texts.to_pylist(), numbers)], pa.string())
 
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts, numbers = batch["text"], batch["numbers"].to_pylist()
-        if not any(numbers):
-            return [texts]
-        return [pa.array([_drop_lines(t, n) if n else t for t, n in zip(texts.to_pylist(), numbers)], texts.type)]
 
-    rows = review(packed(docs, "doc_id", "source", "text"), max_documents).where("kept").select("row", "text", "numbers")
-    return unpacked(add_columns(rows, "cleaned string", compute), docs.columns, "cleaned")
+def clean(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
+    """The kept documents with their columns as they were, without their hosts' frequent lines."""
+    rows = review(packed(docs, "doc_id", "source", "text"), max_documents, cut=True)
+    return unpacked(rows.where("kept"), docs.columns, "cleaned")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
