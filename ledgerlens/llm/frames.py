@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.session import new_output_dir
 
-FILTER_WORDS = 1 << 21
+FILTER_WORDS = 1 << 20
 BATCH_BYTES = 8 << 20
 
 
@@ -59,6 +59,7 @@ def add_columns(rows: DataFrame, fields: str, compute: Callable[[pa.RecordBatch]
         for batch in (piece for whole in batches for piece in _pieces(whole)):
             names = [*batch.schema.names, *new.names]
             yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch)], names=names)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, StructType(rows.schema.fields + new.fields))
 
@@ -71,6 +72,7 @@ def emit(rows: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], Itera
         for batch in batches:
             for columns in compute(batch):
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
@@ -126,7 +128,7 @@ def may_meet(few: DataFrame, keys: list[str]) -> F.Column:
     For a join of wide rows that mostly have none: rows without a partner go
     around the join, and only the others are shuffled.
     """
-    (bits,) = _bits(few.select(F.xxhash64(*keys).alias("hash")), (F.lit(True),), FILTER_WORDS // 2)
+    (bits,) = _bits(few.select(F.xxhash64(*keys).alias("hash")), (F.lit(True),), FILTER_WORDS)
     words = few.sparkSession.createDataFrame(pa.table({"words": pa.array([bits.view(np.int64)])})).scalar()
     hashed = F.xxhash64(*keys)
     word = F.get(words, hashed.bitwiseAND(F.lit(len(bits) - 1)).cast("int"))

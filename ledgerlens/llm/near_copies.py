@@ -42,8 +42,8 @@ PERCENT = 75
 EXTRA_PERCENT = 10
 FREQUENT = (8, 64, 512)
 BLOCK_SETS = 1000
-BUCKET_TEXT_BYTES = 8 << 20
-COUNT_AT_ONCE = 1 << 20
+BUCKET_TEXT_BYTES = 4 << 20
+COUNT_AT_ONCE = 1 << 18
 LIKELY_KEYS = 5
 # What a look-up in a long list costs next to a step of the merge, per halving of the list.
 PROBE_COST = 0.01
