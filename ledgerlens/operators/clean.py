@@ -160,12 +160,12 @@ def dashboard_label_filter(df: DataFrame, cols: Sequence[str] = DASHBOARD_LABELS
     return df.where(cond)
 
 
-def cleaned_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Every delivery with its cleaning verdict ``ok``, loaded_at and its cleaned columns.
+def cleaned_deliveries(deliveries: DataFrame, order: str = "loaded_at") -> DataFrame:
+    """Every delivery with its cleaning verdict ``ok``, its ``order`` column and its cleaned columns.
 
     The same rules as the script preset: measures present, both dates
     parse, years remapped, money as decimal(18,4), year and month of the
-    order date. Rows that fail keep row_id and loaded_at, so a failed newer
+    order date. Rows that fail keep row_id and order, so a failed newer
     delivery still replaces an older good one.
     """
     ok = measures_present(deliveries) & dates_parse()
@@ -178,7 +178,7 @@ def cleaned_deliveries(deliveries: DataFrame) -> DataFrame:
         "year": F.year(order_date),
         "month": month_text(order_date),
     }
-    return deliveries.select(ok.alias("ok"), "loaded_at", *[cols[c].alias(c) if c in cols else F.col(c) for c in CLEAN_COLUMNS])
+    return deliveries.select(ok.alias("ok"), order, *[cols[c].alias(c) if c in cols else F.col(c) for c in CLEAN_COLUMNS])
 
 
 def clean_lines(

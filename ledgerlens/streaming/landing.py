@@ -1,14 +1,13 @@
 """Streaming jobs over the landing folder of order-line files.
 
-Load batches arrive as Parquet files in a landing folder. Three jobs keep
+Load batches arrive as Parquet files in a landing folder. Two kinds of jobs keep
 derived tables current:
 
-* ``start_upsert_lines``: the cleaned table, upserted by row_id. A
-  streaming aggregation keeps, per row_id, the delivery with the greatest
-  loaded_at (Spark's fault-tolerant state store), and each micro-batch
-  writes the rows whose latest version changed to its own epoch folder.
-  ``read_upserted`` resolves the newest version per row_id; a row_id whose
-  newest delivery fails cleaning is absent.
+* ``start_upsert_lines``: the cleaned table, one row per row_id. Each
+  micro-batch rewrites the parts of the table that its row_ids belong to, and
+  readers switch to them in one step (``sources.versions``). A row_id whose
+  newest delivery fails cleaning stays in the table as a marked row, which
+  ``read_upserted`` leaves out.
 * ``start_running_totals``: totals per group (month, or year and market)
   that stay exact under redelivery. A stateful operator per row_id emits,
   when a newer delivery arrives, a retraction of the old contribution and
@@ -17,8 +16,8 @@ derived tables current:
 
 Progress, state and sink writes are tied to the checkpoint folder:
 stopping and restarting resumes where it stopped, and a replayed
-micro-batch rewrites the same epoch folder or the same totals, so nothing
-is lost or doubled.
+micro-batch changes nothing or rewrites the same totals, so nothing is lost or
+doubled.
 """
 
 from __future__ import annotations
@@ -28,12 +27,12 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.operators.clean import cleaned_deliveries
 from ledgerlens.schema import CLEAN_COLUMNS, ORDER_LINE_SCHEMA
-from ledgerlens.sources.landing import latest_deliveries
+from ledgerlens.sources import versions
 
 # Money as exact integer units of 1/10,000.
 MONEY_SCALE = 10_000
@@ -48,36 +47,28 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     )
 
 
-def latest_versions(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: per row_id, the delivery with the greatest loaded_at."""
-    payload = ["loaded_at", "ok", *[c for c in CLEAN_COLUMNS if c != "row_id"]]
-    latest = cleaned_deliveries(stream).groupBy("row_id").agg(F.max(F.struct(*payload)).alias("_v"))
-    return latest.select("row_id", *[F.col(f"_v.{c}").alias(c) for c in payload])
+def _start(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_upsert_lines(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_trigger: int = 64, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the cleaned-table upsert; each epoch writes its changed row versions."""
+    """Start the cleaned-table upsert."""
+    versions.create_table(spark, table_dir)
 
-    def write_epoch(changes: DataFrame, epoch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch_id}")
+    def write_epoch(deliveries: DataFrame, epoch_id: int) -> None:
+        versions.upsert(cleaned_deliveries(deliveries), versions.row_id_part(), table_dir, epoch_id, "row_id", "loaded_at")
 
-    writer = (
-        latest_versions(landing_stream(spark, landing_dir, files_per_trigger))
-        .writeStream.outputMode("update")
-        .foreachBatch(write_epoch)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    stream = landing_stream(spark, landing_dir, files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(write_epoch), checkpoint_dir, available_now)
 
 
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The cleaned table: newest version per row_id, rows whose newest delivery failed left out."""
-    versions = spark.read.parquet(table_dir)
-    latest = latest_deliveries(versions, ["ok", *[c for c in CLEAN_COLUMNS if c != "row_id"]])
-    return latest.where(F.col("ok")).select(*CLEAN_COLUMNS)
+    """The cleaned table, without rows whose newest delivery failed."""
+    schema = cleaned_deliveries(spark.createDataFrame([], ORDER_LINE_SCHEMA)).schema
+    return versions.read_table(spark, table_dir, schema).where("ok").select(*CLEAN_COLUMNS)
 
 
 def _delta_schema(keys: Sequence[tuple[str, str]]) -> str:
@@ -168,14 +159,8 @@ def start_running_totals(
     def write_totals(totals: DataFrame, epoch_id: int) -> None:
         totals.write.mode("overwrite").parquet(result_dir)
 
-    writer = (
-        running_totals(landing_stream(spark, landing_dir, files_per_trigger), keys, key_types)
-        .writeStream.outputMode("complete")
-        .foreachBatch(write_totals)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    totals = running_totals(landing_stream(spark, landing_dir, files_per_trigger), keys, key_types)
+    return _start(totals.writeStream.outputMode("complete").foreachBatch(write_totals), checkpoint_dir, available_now)
 
 
 def month_keys() -> dict[str, Column]:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import cleaning, dashboard, insights, selections, summaries
+from ledgerlens.plans import cleaning, dashboard, insights, publishing, selections, summaries
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import tables
 
 CASES = {
     "products_bought_together": (insights.products_bought_together, insights.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_cohort_retention": (insights.customer_cohort_retention, insights.CUSTOMER_COHORT_RETENTION_SQL),
+    "publish_dashboard_table": (publishing.publish_dashboard_table, publishing.PUBLISH_DASHBOARD_TABLE_SQL),
     "label_variants": (insights.label_variants, insights.LABEL_VARIANTS_SQL),
     "sales_by_year": (summaries.sales_by_year, summaries.SALES_BY_YEAR_SQL),
     "monthly_sales": (summaries.monthly_sales, summaries.MONTHLY_SALES_SQL),

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import filters
+from ledgerlens.plans import inputs, publishing
 from ledgerlens.plans.exports import write_export_landing
 from ledgerlens.schema import CSV_HEADER, MISSING_TOKENS
-from ledgerlens.sources import exports
+from ledgerlens.session import new_output_dir
+from ledgerlens.sources import exports, versions
 from ledgerlens.sources.landing import latest_deliveries, read_order_lines, read_table
 from tests.conftest import tables
 
@@ -164,3 +166,28 @@ def test_a_record_cut_inside_quotes_takes_the_rest_of_its_file(spark, tmp_path):
     assert [(r.file_id, r.record_no, r.text) for r in records] == [(1, 1, "1,Consumer"), (1, 2, cut[cut.index("2,") :])]
     _, _, counts = write_export_landing(files, str(tmp_path / "landing"))
     assert {r.file_id: (r.records, r.good + r.quarantined) for r in counts.collect()} == {1: (2, 2), 2: (0, 0), 3: (0, 0)}
+
+
+def test_versions_repeated_or_stopped_change_nothing(spark):
+    path = new_output_dir(spark, "test_versions")
+    versions.create_table(spark, path)
+    rows = spark.range(5).select(F.col("id").alias("row_id"), F.lit(1).alias("loaded_at"))
+    part = F.col("row_id") % 2
+    for version, batch in enumerate([rows, rows.where("row_id = 3").withColumn("loaded_at", F.lit(2))]):
+        for _ in range(2):
+            versions.upsert(batch, part, path, version, "row_id", "loaded_at")
+    found = sorted(map(tuple, versions.read_table(spark, path, rows.schema).collect()))
+    assert found == [(0, 1), (1, 1), (2, 1), (3, 2), (4, 1)]
+    # Files of a run that stopped before its last step are not part of the table.
+    rows.write.parquet(f"{path}/data-stopped")
+    assert versions.read_table(spark, path, rows.schema).count() == 5
+
+
+def test_publishing_again_changes_nothing(spark, sf0001):
+    path = new_output_dir(spark, "test_publishing")
+    lines = inputs.script_lines(spark, sf0001)
+    assert publishing.publish_lines(lines, path, 1).where("change = 'added'").count() == lines.count()
+    assert publishing.publish_lines(lines, path, 2).isEmpty()
+    changed = lines.where("row_id % 2 = 0").withColumn("segment", F.nullif("segment", F.lit("Consumer")))
+    changes = {r.change: r.n for r in publishing.publish_lines(changed, path, 3).groupBy("change").agg(F.count("*").alias("n")).collect()}
+    assert changes == {"removed": lines.where("row_id % 2 = 1").count(), "changed": lines.where("row_id % 2 = 0 and segment = 'Consumer'").count()}
