@@ -182,9 +182,10 @@ def quantiles(
         F.array(*[F.when(ok[t], F.col("_below")[t]).otherwise(F.lit(0)) for t in range(count)]).alias("_B0"),
     )
     if not by:
-        if brackets.isEmpty():  # no values
+        found = brackets.first()
+        if found is None:  # no values
             return stats.select(F.col("_n").alias("n"), *[F.lit(None).cast("double").alias(name) for name in names])
-        brackets = _one_row(brackets)
+        brackets = df.sparkSession.createDataFrame([found], brackets.schema)
     return _rank_in_brackets(counted, brackets, keys, by, names, count)
 
 

@@ -130,6 +130,17 @@ def iqr_filter(
     return out
 
 
+def fenced_lines(lines: DataFrame) -> DataFrame:
+    """Cleaned lines inside both fences, sales first.
+
+    Only the two measures are stored to work out the fences. The lines stay a
+    plan, so a query reads just the columns it needs.
+    """
+    measures = materialize(lines.select("sales", "profit"))
+    inside = within("sales", *iqr_bounds(measures, "sales"))
+    return lines.where(inside & within("profit", *iqr_bounds(measures.where(inside), "profit")))
+
+
 def percentile_range(df: DataFrame, col: str, lo: float = 0.01, hi: float = 0.99) -> tuple[float | None, float | None]:
     """The column's ``lo`` and ``hi`` percentiles (linear interpolation), as numbers."""
     row = quantiles(df, col, {"lower": lo, "upper": hi}).first()
@@ -214,10 +225,10 @@ def prepare(
     latest = latest_deliveries(raw, [*CLEAN_INPUT, *extra])
     cleaned = clean_lines(latest, remap=preset != "notebook", year_map=year_map, extra=extra)
     if preset == "dashboard":
-        cleaned = dashboard_label_filter(iqr_filter(materialize(cleaned), ("sales", "profit")))
+        cleaned = dashboard_label_filter(fenced_lines(cleaned))
     return cleaned
 
 
 def unfiltered_dashboard_lines(raw: DataFrame) -> DataFrame:
     """The script table after both fences, before the default label filter."""
-    return iqr_filter(materialize(prepare(raw, "script")), ("sales", "profit"))
+    return fenced_lines(prepare(raw, "script"))

@@ -19,6 +19,8 @@ from ledgerlens.sources.landing import latest_deliveries, read_order_lines
 
 log = logging.getLogger(__name__)
 
+FENCED = ("row_id", "order_date", "market", "category", "sales", "profit")
+
 
 @dataclass
 class WrittenTable:
@@ -144,14 +146,12 @@ def shipping_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def iqr_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = clean.iqr_filter(inputs.script_lines(spark, tables_dir, materialized=True))
-    return lines.select("row_id", "order_date", "market", "category", "sales", "profit")
+    return clean.iqr_filter(inputs.script_lines(spark, tables_dir, stored=FENCED))
 
 
 def approx_iqr_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sequential sales-then-profit fence with sketch quartiles, for very large tables."""
-    lines = clean.iqr_filter(inputs.script_lines(spark, tables_dir, materialized=True), exact=False)
-    return lines.select("row_id", "order_date", "market", "category", "sales", "profit")
+    return clean.iqr_filter(inputs.script_lines(spark, tables_dir, stored=FENCED), exact=False)
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def selection_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def percentile_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.percentile_bounds(inputs.script_lines(spark, tables_dir, materialized=True))
+    return dist.percentile_bounds(inputs.script_lines(spark, tables_dir, stored=["sales", "profit"]))
 
 
 def approx_percentile_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,11 +61,11 @@ def approx_percentile_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def percentile_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.percentile_trim(inputs.script_lines(spark, tables_dir, materialized=True))
+    return dist.percentile_trim(inputs.script_lines(spark, tables_dir, stored=["row_id", "sales", "profit"]))
 
 
 def sales_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.sales_histogram(inputs.script_lines(spark, tables_dir, materialized=True), "sales", 60)
+    return dist.sales_histogram(inputs.script_lines(spark, tables_dir, stored=["sales"]), "sales", 60)
 
 
 def shipping_days_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,15 +73,15 @@ def shipping_days_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kde_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.kde_curves(inputs.script_lines(spark, tables_dir, materialized=True))
+    return dist.kde_curves(inputs.script_lines(spark, tables_dir, stored=["sales", "profit"]))
 
 
 def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.box_stats(inputs.script_lines(spark, tables_dir, materialized=True))
+    return dist.box_stats(inputs.script_lines(spark, tables_dir, stored=["category", "profit"]))
 
 
 def box_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.box_outliers(inputs.script_lines(spark, tables_dir, materialized=True))
+    return dist.box_outliers(inputs.script_lines(spark, tables_dir, stored=["row_id", "category", "profit"]))
 
 
 def approx_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,14 +11,14 @@ from ledgerlens.sources.landing import read_order_lines, read_table
 from ledgerlens.sources.selections import read_selections
 
 
-def script_lines(spark: SparkSession, tables_dir: str, materialized: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+def script_lines(spark: SparkSession, tables_dir: str, stored: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
     """Cleaned lines as the summary script prepares them (years remapped), with ``extra`` columns of their deliveries.
 
-    ``materialized`` checkpoints them first, for jobs that read them in
+    ``stored`` names columns to checkpoint, for jobs that read just these in
     several passes (statistics, then the rows they select).
     """
     lines = prepare(read_order_lines(spark, tables_dir), "script", extra=extra)
-    return materialize(lines) if materialized else lines
+    return materialize(lines.select(*stored)) if stored else lines
 
 
 def notebook_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

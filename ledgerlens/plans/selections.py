@@ -37,7 +37,7 @@ def _members(spark: SparkSession, tables_dir: str, panel: str | None = None, car
     selections = inputs.selections(spark, tables_dir)
     if panel is not None:
         selections = selections.where(F.col("panel") == PANELS[panel])
-    return filters.selection_members(inputs.dashboard_lines(spark, tables_dir), selections, carry)
+    return filters.selection_members(materialize(inputs.dashboard_lines(spark, tables_dir)), selections, carry)
 
 
 def selection_sizes(members: DataFrame, selections: DataFrame) -> DataFrame:
