@@ -30,9 +30,9 @@ from ledgerlens.llm.frames import table, without
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 1024
 END_TOKEN = 1
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 BATCH_WORDS = 1_000
-BATCH_CHARS = 4 << 20
+BATCH_CHARS = 1 << 20
 PIECES = "piece int, start long, length long, tokens binary, sequence_id long, offset long"
 
 
