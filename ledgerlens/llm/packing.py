@@ -30,7 +30,7 @@ from ledgerlens.llm.frames import table, without
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 1024
 END_TOKEN = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 BATCH_WORDS = 1_000
 BATCH_CHARS = 1 << 20
 PIECES = "piece int, start long, length long, tokens binary, sequence_id long, offset long"
@@ -81,7 +81,7 @@ class WordTokenizer:
     Ids of words are remembered, so a word is tokenized once for many texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -91,6 +91,7 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.cached_words = cached_words
 
     def _ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word; words of letters alone go through the tokenizer as one text."""
@@ -109,7 +110,7 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
+        if len(self.known) + len(new) > self.cached_words:
             self.known.clear()
             new = list(words)
         letters = [w for w in new if w.isalpha()]
@@ -137,15 +138,15 @@ def _words(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-_TOKENIZERS: dict[int, WordTokenizer] = {}
+_TOKENIZERS: dict[tuple[int, int], WordTokenizer] = {}
 
 
-def _tokenizer(definition: str) -> WordTokenizer:
+def _tokenizer(definition: str, cached_words: int) -> WordTokenizer:
     """One tokenizer per worker process, kept from task to task."""
-    key = hash(definition)
+    key = (hash(definition), cached_words)
     if key not in _TOKENIZERS:
         _TOKENIZERS.clear()
-        _TOKENIZERS[key] = WordTokenizer(definition)
+        _TOKENIZERS[key] = WordTokenizer(definition, cached_words)
     return _TOKENIZERS[key]
 
 
@@ -155,11 +156,13 @@ def pack(
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_token: int = END_TOKEN,
     open_sequences: int = OPEN_SEQUENCES,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """The columns of docs but text, once per piece, with its tokens and its place in a sequence.
 
     A document is the ids of its text and the end token; only one longer than
-    a sequence is cut. tokens holds little-endian 32-bit ids.
+    a sequence is cut. tokens holds little-endian 32-bit ids. A worker remembers
+    the ids of up to cached_words words: fewer take less memory and more time.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -170,7 +173,7 @@ def pack(
     size = 4 * sequence_tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value, cached_words)
         fit = BestFit(sequence_tokens, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:
             at = 0
