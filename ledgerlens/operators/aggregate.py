@@ -97,8 +97,13 @@ def order_value_by_segment_mode(df: DataFrame, by: Sequence[str] = ()) -> DataFr
     out = summarize(
         df, [*by, "segment", "ship_mode"], orders=F.count_distinct("order_id"), sales=money_sum("sales")
     )
+    return with_order_value(out).orderBy(*by, "segment", "ship_mode")
+
+
+def with_order_value(totals: DataFrame) -> DataFrame:
+    """Add sales per distinct order, NULL without orders."""
     avg = F.when(F.col("orders") > 0, F.col("sales").cast("double") / F.col("orders"))
-    return out.withColumn("avg_order_value", avg).orderBy(*by, "segment", "ship_mode")
+    return totals.withColumn("avg_order_value", avg)
 
 
 def segment_order_value_funnel(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -108,7 +113,11 @@ def segment_order_value_funnel(df: DataFrame, by: Sequence[str] = ()) -> DataFra
     sales / orders would weight them). pct_of_first relates every stage to
     the largest value.
     """
-    per_mode = order_value_by_segment_mode(df, by)
+    return order_value_funnel(order_value_by_segment_mode(df, by), by)
+
+
+def order_value_funnel(per_mode: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The funnel of ``segment_order_value_funnel`` from each ship mode's average order value."""
     funnel = per_mode.groupBy(*by, "segment").agg(F.avg("avg_order_value").alias("value"))
     top = F.max("value").over(Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0)))
     return funnel.withColumn("pct_of_first", F.when(top != 0, F.col("value") / top * 100)).orderBy(

@@ -314,10 +314,12 @@ def box_stats(df: DataFrame, col: str = "profit", by: Sequence[str] = ("category
     )
 
 
-def box_outliers(df: DataFrame, col: str = "profit", by: Sequence[str] = ("category",), key: str = "row_id") -> DataFrame:
-    """The rows whose value lies beyond their group's whiskers."""
+def box_outliers(
+    df: DataFrame, col: str = "profit", by: Sequence[str] = ("category",), key: str = "row_id", stats: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose value lies beyond their group's whiskers; ``stats`` takes box statistics that are already known."""
     by = list(by)
-    stats = box_stats(df, col, by).select(*by, "lower_whisker", "upper_whisker")
+    stats = (box_stats(df, col, by) if stats is None else stats).select(*by, "lower_whisker", "upper_whisker")
     v = F.col(col).cast("double")
     return (
         _non_null_keys(df, by)

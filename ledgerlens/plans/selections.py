@@ -1,9 +1,10 @@
 """Jobs that evaluate every saved dashboard selection at once.
 
 Each selection filters the dashboard's lines the way the dashboard's
-sidebar does. All selections are evaluated in one plan: the (selection,
-line) pairs come from ``filters.selection_members`` and every table is a
-grouped aggregation with selection_id as the leading key.
+sidebar does. Tables of sums and counts come from ``selection_totals``, which
+adds lines up before it meets the selections. Only the tables that need single
+values (box plots, density curves, histograms, samples) read the (selection,
+line) pairs of ``filters.selection_members``.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.measures import money_sum_or_zero
+from ledgerlens.functions.measures import money_sum
 from ledgerlens.operators import aggregate as agg
 from ledgerlens.operators import distribution as dist
 from ledgerlens.operators import filters, kpi
 from ledgerlens.operators.clean import materialize, shipping_days
 from ledgerlens.operators.kpi import KPI_COLUMNS
+from ledgerlens.operators.selection_totals import selection_orders, selection_totals
 from ledgerlens.plans import inputs
 from ledgerlens.plans.cleaning import DASHBOARD_LINES_SQL, UNFILTERED_DASHBOARD_SQL
 from ledgerlens.session import new_output_dir
@@ -31,119 +33,184 @@ PANELS = {
     "shipping": "Shipping Analysis",
     "market": "Market Breakdown",
 }
+# The tables that only a view with this panel open has.
+PANEL_TABLES = {
+    "segment": ("segment_panel", "segment_year_sales", "segment_category_margin"),
+    "shipping": ("shipping_panel", "shipping_days_histogram", "shipmode_category_margin"),
+    "market": ("market_panel", "market_year_sales", "market_category_sunburst"),
+}
+
+
+def _members(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The (selection, line) pairs with the named columns of the lines."""
+    lines = inputs.dashboard_lines(spark, tables_dir).select(*filters.SELECTION_DIMS, "sales", *columns)
+    return filters.selection_members(materialize(lines), inputs.selections(spark, tables_dir))
+
+
+def _order_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Stored dashboard lines with what totals and distinct orders need."""
+    return materialize(inputs.dashboard_lines(spark, tables_dir).select("order_id", *filters.SELECTION_DIMS, "sales", *columns))
 
 
-def _members(spark: SparkSession, tables_dir: str, panel: str | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
-    selections = inputs.selections(spark, tables_dir)
-    if panel is not None:
-        selections = selections.where(F.col("panel") == PANELS[panel])
-    return filters.selection_members(materialize(inputs.dashboard_lines(spark, tables_dir)), selections, carry)
+def with_panel(selections: DataFrame, panel: str) -> DataFrame:
+    return selections.where(F.col("panel") == PANELS[panel])
 
 
-def selection_sizes(members: DataFrame, selections: DataFrame) -> DataFrame:
+def _with_orders(table: DataFrame, lines: DataFrame, selections: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each row's number of distinct orders."""
+    found = table.join(selection_orders(lines, selections, keys), [*SEL, *keys], "left")
+    return found.withColumn("orders", F.coalesce("orders", F.lit(0)).cast("long"))
+
+
+def selection_sizes(lines: DataFrame, selections: DataFrame) -> DataFrame:
     """Per selection: lines kept, distinct orders, exact sales, and whether it is empty."""
-    sizes = members.groupBy("selection_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"), money_sum_or_zero("sales").alias("sales")
+    sizes = selection_totals(lines, selections).groupBy("selection_id").agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
+    out = selections.select("selection_id").join(sizes, "selection_id", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
+    return (
+        _with_orders(out, lines, selections, [])
+        .select(
+            "selection_id",
+            "lines",
+            "orders",
+            F.coalesce(F.col("sales"), F.lit(0)).cast("decimal(28,4)").alias("sales"),
+            (F.col("lines") == 0).alias("empty"),
+        )
+        .orderBy("selection_id")
     )
-    out = selections.select("selection_id").join(sizes, "selection_id", "left")
-    lines = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
-    return out.select(
-        "selection_id",
-        lines.alias("lines"),
-        F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
-        F.coalesce(F.col("sales"), F.lit(0)).cast("decimal(28,4)").alias("sales"),
-        (lines == 0).alias("empty"),
-    ).orderBy("selection_id")
 
 
 def dashboard_selection_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection_sizes(_members(spark, tables_dir), inputs.selections(spark, tables_dir))
+    return selection_sizes(_order_lines(spark, tables_dir), inputs.selections(spark, tables_dir))
 
 
-def selection_kpis(members: DataFrame, selections: DataFrame) -> DataFrame:
+def selection_kpis(lines: DataFrame, selections: DataFrame) -> DataFrame:
     """The five KPI cards per selection, each with its own current and previous year."""
-    cards = kpi.kpi_summary(members, "cur_year", "prev_year", by=SEL, groups=selections)
+    totals = selection_totals(lines, selections, ["region"], ["sales", "profit"], carry=["cur_year", "prev_year"])
+    cards = kpi.kpi_summary(totals, "cur_year", "prev_year", by=SEL, groups=selections)
     return cards.select("selection_id", *KPI_COLUMNS).orderBy("selection_id")
 
 
 def dashboard_kpis_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    members = _members(spark, tables_dir, carry=("cur_year", "prev_year"))
-    return selection_kpis(members, inputs.selections(spark, tables_dir))
+    return selection_kpis(inputs.dashboard_lines(spark, tables_dir), inputs.selections(spark, tables_dir))
 
 
 def cascading_options_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filters.cascading_options_per_selection(inputs.unfiltered_dashboard(spark, tables_dir), inputs.selections(spark, tables_dir))
 
 
+def selection_months(lines: DataFrame, selections: DataFrame) -> DataFrame:
+    """Sales per selection and calendar month."""
+    by_month = lines.withColumn("order_date", F.trunc("order_date", "month"))
+    return agg.monthly_sales(selection_totals(by_month, selections, ["month", "order_date"]), by=SEL)
+
+
 def monthly_sales_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.monthly_sales(_members(spark, tables_dir), by=SEL)
+    return selection_months(inputs.dashboard_lines(spark, tables_dir), inputs.selections(spark, tables_dir))
 
 
 def kde_curves_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    members = materialize(_members(spark, tables_dir).select("selection_id", "sales", "profit"))
+    members = materialize(_members(spark, tables_dir, "profit").select("selection_id", "sales", "profit"))
     return dist.kde_curves(members, by=SEL)
 
 
 def box_stats_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    members = materialize(_members(spark, tables_dir).select("selection_id", "category", "profit"))
+    members = materialize(_members(spark, tables_dir, "profit").select("selection_id", "category", "profit"))
     return dist.box_stats(members, by=[*SEL, "category"])
 
 
+def shipping_panel(lines: DataFrame, selections: DataFrame) -> DataFrame:
+    """Per selection and ship mode: mean cost per line, total cost, distinct orders."""
+    keys = ["ship_mode"]
+    totals = selection_totals(lines, selections, keys, ["shipping_cost"])
+    costs = agg.summarize(totals, [*SEL, *keys], total_cost=money_sum("shipping_cost"), lines=F.sum("lines"))
+    table = _with_orders(costs, lines, selections, keys)
+    avg_cost = (F.col("total_cost").cast("double") / F.col("lines")).alias("avg_cost")
+    return table.select(*SEL, *keys, avg_cost, "total_cost", "orders").orderBy(*SEL, *keys)
+
+
 def shipping_panel_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.shipping_cost_by_mode(_members(spark, tables_dir, "shipping"), by=SEL)
+    lines = _order_lines(spark, tables_dir, "ship_mode", "shipping_cost")
+    return shipping_panel(lines, with_panel(inputs.selections(spark, tables_dir), "shipping"))
 
 
 def market_panel_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.market_margin(_members(spark, tables_dir, "market"), by=SEL)
+    selections = with_panel(inputs.selections(spark, tables_dir), "market")
+    totals = selection_totals(inputs.dashboard_lines(spark, tables_dir), selections, amounts=["sales", "profit"])
+    return agg.market_margin(totals, by=SEL)
+
+
+def segment_panel(lines: DataFrame, selections: DataFrame) -> DataFrame:
+    """Per selection and segment: sales, profit, distinct orders and share of the selection's sales."""
+    keys = ["segment"]
+    totals = selection_totals(lines, selections, amounts=["sales", "profit"])
+    sums = agg.summarize(totals, [*SEL, *keys], sales=money_sum("sales"), profit=money_sum("profit"))
+    table = agg.with_share(_with_orders(sums, lines, selections, keys), "sales", SEL)
+    return table.select(*SEL, *keys, "sales", "profit", "orders", "share").orderBy(*SEL, *keys)
 
 
 def segment_panel_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.segment_summary(_members(spark, tables_dir, "segment"), by=SEL).select(
-        "selection_id", "segment", "sales", "profit", "orders", "share"
-    )
+    return segment_panel(_order_lines(spark, tables_dir, "profit"), with_panel(inputs.selections(spark, tables_dir), "segment"))
 
 
-def refresh_tables(members: DataFrame, selections: DataFrame) -> dict[str, DataFrame]:
+def order_values(lines: DataFrame, selections: DataFrame) -> DataFrame:
+    """Per selection, segment and ship mode: distinct orders, sales, and sales per distinct order."""
+    keys = ["segment", "ship_mode"]
+    sales = agg.summarize(selection_totals(lines, selections, ["ship_mode"]), [*SEL, *keys], sales=money_sum("sales"))
+    table = _with_orders(sales, lines, selections, keys).select(*SEL, *keys, "orders", "sales")
+    return agg.with_order_value(table).orderBy(*SEL, *keys)
+
+
+def refresh_tables(lines: DataFrame, selections: DataFrame) -> dict[str, DataFrame]:
     """Every table one dashboard view needs, for all selections at once.
 
     The KPI cards, the charts (monthly trend, category x sub-category bars,
-    category x year heat map, profit box plot, scatter sample, sales
-    histogram with sales and profit density curves, sub-category bubbles,
-    country map, order-value funnel, market hierarchy) and the three tables
-    of each selection's open explore panel.
+    category x year heat map, profit box plot with its outliers, scatter
+    sample, sales histogram with sales and profit density curves,
+    sub-category bubbles, country map, order-value funnel, market hierarchy)
+    and the three tables of each selection's open explore panel. Pass stored
+    ``lines``: each table reads the columns it needs.
     """
-    with_panel = members.join(selections.select("selection_id", "panel"), "selection_id")
-    segment, shipping, market = (with_panel.where(F.col("panel") == PANELS[p]) for p in ("segment", "shipping", "market"))
-    tables = {
-        "kpi_cards": selection_kpis(members, selections),
-        "monthly_sales": agg.monthly_sales(members, by=SEL),
-        "category_subcategory_sales": agg.summarize(
-            members, [*SEL, "category", "sub_category"], sales=F.sum("sales").cast("decimal(28,4)")
+    segment, shipping, market = (with_panel(selections, p) for p in ("segment", "shipping", "market"))
+    values = lines.select("row_id", *filters.SELECTION_DIMS, "sales", "profit")
+    members = materialize(filters.selection_members(values, selections))
+    totals = materialize(selection_totals(lines, selections, amounts=["sales", "profit"]))
+    in_segment, in_market = (totals.join(s.select(*SEL), SEL, "left_semi") for s in (segment, market))
+    box = materialize(dist.box_stats(members, by=[*SEL, "category"]))
+    per_mode = materialize(order_values(lines, selections))
+    return {
+        "kpi_cards": selection_kpis(lines, selections),
+        "monthly_sales": selection_months(lines, selections),
+        "category_subcategory_sales": agg.summarize(totals, [*SEL, "category", "sub_category"], sales=money_sum("sales")),
+        "category_year_sales": agg.summarize(totals, [*SEL, "category", "year"], sales=money_sum("sales")),
+        "country_sales": agg.summarize(
+            selection_totals(lines, selections, ["country"]), [*SEL, "country"], sales=money_sum("sales")
         ),
-        "category_year_sales": agg.summarize(members, [*SEL, "category", "year"], sales=F.sum("sales").cast("decimal(28,4)")),
-        "country_sales": agg.summarize(members, [*SEL, "country"], sales=F.sum("sales").cast("decimal(28,4)")),
-        "box_stats": dist.box_stats(members, by=[*SEL, "category"]),
+        "box_stats": box,
+        "box_outliers": dist.box_outliers(members, by=[*SEL, "category"], stats=box),
         "kde_curves": dist.kde_curves(members, by=SEL),
-        "order_value_by_segment_mode": agg.order_value_by_segment_mode(members, by=SEL),
+        "order_value_by_segment_mode": per_mode,
         "market_category_sales": agg.summarize(
-            members, [*SEL, "market", "category", "sub_category"], sales=F.sum("sales").cast("decimal(28,4)")
+            totals, [*SEL, "market", "category", "sub_category"], sales=money_sum("sales")
         ),
         "scatter_sample": dist.scatter_sample(members, by=SEL),
         "sales_histogram": dist.sales_histogram(members, by=SEL),
-        "subcategory_bubble": agg.subcategory_bubble(members, by=SEL),
-        "segment_order_value_funnel": agg.segment_order_value_funnel(members, by=SEL),
-        "sales_treemap": agg.sales_treemap(members, by=SEL),
-        "segment_panel": agg.segment_summary(segment, by=SEL),
-        "segment_year_sales": agg.segment_year_sales(segment, by=SEL),
-        "segment_category_margin": agg.segment_category_margin(segment, by=SEL),
-        "shipping_panel": agg.shipping_cost_by_mode(shipping, by=SEL),
-        "shipping_days_histogram": dist.shipping_days_histogram(shipping_days(shipping), each=SEL),
-        "shipmode_category_margin": agg.shipmode_category_margin(shipping, by=SEL),
-        "market_panel": agg.market_margin(market, by=SEL),
-        "market_year_sales": agg.market_year_sales(market, by=SEL),
-        "market_category_sunburst": agg.market_category_sunburst(market, by=SEL),
+        "subcategory_bubble": agg.subcategory_bubble(totals, by=SEL),
+        "segment_order_value_funnel": agg.order_value_funnel(per_mode, by=SEL),
+        "sales_treemap": agg.sales_treemap(totals, by=SEL),
+        "segment_panel": segment_panel(lines, segment),
+        "segment_year_sales": agg.segment_year_sales(in_segment, by=SEL),
+        "segment_category_margin": agg.segment_category_margin(in_segment, by=SEL),
+        "shipping_panel": shipping_panel(lines, shipping),
+        "shipping_days_histogram": dist.shipping_days_histogram(
+            shipping_days(filters.selection_members(lines, shipping)), each=SEL
+        ),
+        "shipmode_category_margin": agg.shipmode_category_margin(
+            selection_totals(lines, shipping, ["ship_mode"], ["sales", "profit"]), by=SEL
+        ),
+        "market_panel": agg.market_margin(in_market, by=SEL),
+        "market_year_sales": agg.market_year_sales(in_market, by=SEL),
+        "market_category_sunburst": agg.market_category_sunburst(in_market, by=SEL),
     }
-    return tables
 
 
 def dashboard_refresh_per_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,26 +218,31 @@ def dashboard_refresh_per_selection(spark: SparkSession, tables_dir: str) -> Dat
 
     The dashboard lines are written once and read back, so the many tables
     share one de-duplication and one pair of fences. Each table is written
-    under its own name with selection_id as a column; the result lists, per
-    selection and table, how many rows that selection's view gets.
+    under its own name with selection_id as a column. The result lists how
+    many rows each selection's view gets of each of its tables, 0 included.
     """
     out = new_output_dir(spark, "dashboard_refresh")
     inputs.dashboard_lines(spark, tables_dir).write.parquet(f"{out}/_lines")
     lines = spark.read.parquet(f"{out}/_lines")
-    selections = inputs.selections(spark, tables_dir)
-    members = filters.selection_members(lines, selections, ("cur_year", "prev_year"))
-    members.write.parquet(f"{out}/_members")
-    members = spark.read.parquet(f"{out}/_members")
+    selections = materialize(inputs.selections(spark, tables_dir))
+    tables = refresh_tables(lines, selections)
     counts = []
-    for name, table in refresh_tables(members, selections).items():
+    for name, table in tables.items():
         table.write.parquet(f"{out}/{name}")
         written = spark.read.parquet(f"{out}/{name}")
-        counts.append(written.groupBy("selection_id").agg(F.count(F.lit(1)).cast("long").alias("rows")).withColumn("table", F.lit(name)))
+        counts.append(written.groupBy("selection_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(name)))
     log.info("dashboard tables written under %s", out)
-    manifest = counts[0]
+    found = counts[0]
     for c in counts[1:]:
-        manifest = manifest.unionByName(c)
-    return manifest.select("selection_id", "table", "rows").orderBy("selection_id", "table")
+        found = found.unionByName(c)
+    in_panels = {name for names in PANEL_TABLES.values() for name in names}
+    shown = F.array(*[F.lit(name) for name in tables if name not in in_panels])
+    for panel, names in PANEL_TABLES.items():
+        open_tables = F.when(F.col("panel") == PANELS[panel], F.array(*map(F.lit, names)))
+        shown = F.concat(shown, F.coalesce(open_tables, F.array().cast("array<string>")))
+    views = selections.select("selection_id", F.explode(shown).alias("table"))
+    rows = F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    return views.join(found, ["selection_id", "table"], "left").select("selection_id", "table", rows).orderBy("selection_id", "table")
 
 
 # Reference SQL (DuckDB dialect) stating what the per-selection jobs return.

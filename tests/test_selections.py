@@ -57,27 +57,45 @@ def test_kde_per_selection(spark, sf001, chosen):
 def test_refresh_has_every_table_of_a_view(spark, sf0001):
     lines = materialize(inputs.dashboard_lines(spark, sf0001))
     sels = inputs.selections(spark, sf0001)
-    members = materialize(filters.selection_members(lines, sels, ("cur_year", "prev_year")))
-    used = {r.selection_id for r in members.select("selection_id").distinct().collect()}
+    used = {r.selection_id for r in filters.selection_members(lines, sels).select("selection_id").distinct().collect()}
     single = {
         None: {
+            "box_outliers": dist.box_outliers,
+            "order_value_by_segment_mode": agg.order_value_by_segment_mode,
+            "monthly_sales": agg.monthly_sales,
+            "country_sales": agg.country_sales,
             "scatter_sample": dist.scatter_sample,
             "sales_histogram": dist.sales_histogram,
             "subcategory_bubble": agg.subcategory_bubble,
             "segment_order_value_funnel": agg.segment_order_value_funnel,
             "sales_treemap": agg.sales_treemap,
         },
-        "Segment Analysis": {"segment_year_sales": agg.segment_year_sales, "segment_category_margin": agg.segment_category_margin},
+        "Segment Analysis": {
+            "segment_panel": agg.segment_summary,
+            "segment_year_sales": agg.segment_year_sales,
+            "segment_category_margin": agg.segment_category_margin,
+        },
         "Shipping Analysis": {
             "shipping_days_histogram": lambda df: dist.shipping_days_histogram(shipping_days(df)),
+            "shipping_panel": agg.shipping_cost_by_mode,
             "shipmode_category_margin": agg.shipmode_category_margin,
         },
         "Market Breakdown": {"market_year_sales": agg.market_year_sales, "market_category_sunburst": agg.market_category_sunburst},
     }
-    tables = selections.refresh_tables(members, sels)
+    tables = selections.refresh_tables(lines, sels)
     for panel, operators in single.items():
         s = next(s for s in sels.orderBy("selection_id").collect() if s.selection_id in used and panel in (None, s.panel))
         for name, operator in operators.items():
             mine = [tuple(r)[1:] for r in tables[name].where(tables[name].selection_id == s.selection_id).collect()]
             assert mine
             assert_same_rows(mine, [tuple(r) for r in operator(one_selection(lines, s)).collect()])
+
+
+def test_refresh_counts_empty_tables_as_0(spark, sf0001):
+    counts = selections.dashboard_refresh_per_selection(spark, sf0001).collect()
+    shared = len({r.table for r in counts}) - sum(map(len, selections.PANEL_TABLES.values()))
+    for s in selections.selection_sizes(materialize(inputs.dashboard_lines(spark, sf0001)), inputs.selections(spark, sf0001)).collect():
+        rows = {r.table: r.rows for r in counts if r.selection_id == s.selection_id}
+        assert len(rows) in (shared, shared + 3)
+        assert rows["kpi_cards"] == 1
+        assert s.empty == (rows["monthly_sales"] == 0)
