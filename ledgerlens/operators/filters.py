@@ -9,7 +9,8 @@ Evaluating many saved selections at once avoids one pass per selection:
 the distinct label cells (year, market, category, sub-category, segment) of
 the lines are matched to the selections with an equi-join on the year, then
 each selection's cells are joined back to the lines. The work grows with
-the rows each selection keeps, not with selections x lines.
+the rows each selection keeps; sums and counts avoid that as well, see
+``selection_totals``.
 """
 
 from __future__ import annotations
