@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from ledgerlens.schema import DATE_FORMATS, YEAR_MAP
 
 
+def _attempts(text: Column | str, formats: Sequence[tuple[str, str]]) -> list[Column]:
+    value = F.trim(F.col(text) if isinstance(text, str) else text)
+    return [F.when(value.rlike(shape), F.try_to_date(value, pattern)) for pattern, shape in formats]
+
+
 def parse_date_text(text: Column | str, formats: Sequence[tuple[str, str]] = DATE_FORMATS) -> Column:
     """Parse a date text written in any of ``formats``; NULL when none fits.
 
@@ -19,9 +24,12 @@ def parse_date_text(text: Column | str, formats: Sequence[tuple[str, str]] = DAT
     '03-04-2012' is 3 April (day first with dashes) while '03/04/2012' is
     4 March (month first with slashes).
     """
-    value = F.trim(F.col(text) if isinstance(text, str) else text)
-    attempts = [F.when(value.rlike(shape), F.try_to_date(value, pattern)) for pattern, shape in formats]
-    return F.coalesce(*attempts)
+    return F.coalesce(*_attempts(text, formats))
+
+
+def date_readings(text: Column | str, formats: Sequence[tuple[str, str]] = DATE_FORMATS) -> Column:
+    """Every real date that a text can mean, as an array: '03/04/2012' is 4 March or 3 April."""
+    return F.array_distinct(F.array_compact(F.array(*_attempts(text, formats))))
 
 
 def remap_year(date: Column | str, year_map: Mapping[int, int] = YEAR_MAP) -> Column:

@@ -21,7 +21,8 @@ that one large group is spread over ``SALTS`` tasks.
 
 The interpolation rules are the usual ones on zero-based ranks over the
 sorted values: ``linear`` uses rank (n - 1)·p, ``midpoint`` uses n·p - 0.5
-clamped to [0, n - 1]. Both read the values at the floor and ceiling of the
+clamped to [0, n - 1], and ``inverted_cdf`` takes the smallest value that at
+least n·p values don't exceed, so it never interpolates. The others read the values at the floor and ceiling of the
 rank and interpolate between them.
 """
 
@@ -90,6 +91,9 @@ def rank_position(n: Column, p: float, method: str) -> Column:
         return (n - 1) * F.lit(p)
     if method == "midpoint":
         return F.least(F.greatest(n * F.lit(p) - 0.5, F.lit(0.0)), n - 1)
+    if method == "inverted_cdf":
+        # n * p may miss a whole number by a rounding error.
+        return F.greatest(F.ceil(F.round(n * F.lit(p), 6)).cast("double") - 1, F.lit(0.0))
     raise ValueError(f"unknown quantile method {method!r}")
 
 

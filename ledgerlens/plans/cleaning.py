@@ -247,7 +247,7 @@ def _parsed_date_sql(col: str) -> str:
     END AS DATE)"""
 
 
-def _remapped_date_sql(col: str) -> str:
+def remapped_date_sql(col: str) -> str:
     """2011-2014 moved ten years on, 29 February clamped to 28 in a common year."""
     return f"""CASE WHEN year({col}) BETWEEN 2011 AND 2014 THEN
       make_date(CAST(year({col}) + 10 AS INT), CAST(month({col}) AS INT),
@@ -266,8 +266,8 @@ LATEST_DELIVERIES_SQL = """SELECT * FROM order_lines
 
 
 def _cleaned_sql(remap: bool) -> str:
-    od = _remapped_date_sql("od") if remap else "od"
-    sd = _remapped_date_sql("sd") if remap else "sd"
+    od = remapped_date_sql("od") if remap else "od"
+    sd = remapped_date_sql("sd") if remap else "sd"
     return f"""SELECT row_id, order_id, {od} AS order_date, {sd} AS ship_date, ship_mode, segment, market,
        region, country, category, sub_category,
        CAST(sales AS DECIMAL(18,4)) AS sales, quantity, CAST(profit AS DECIMAL(18,4)) AS profit,
@@ -307,8 +307,8 @@ PARSE_MIXED_DATES_SQL = f"""SELECT row_id, loaded_at, {_parsed_date_sql("order_d
 DROP_UNPARSED_DATES_SQL = f"""SELECT * FROM ({PARSE_MIXED_DATES_SQL}) p
 WHERE order_date IS NOT NULL AND ship_date IS NOT NULL"""
 
-REMAP_YEARS_SQL = f"""SELECT row_id, loaded_at, {_remapped_date_sql("order_date")} AS order_date,
-       {_remapped_date_sql("ship_date")} AS ship_date FROM ({DROP_UNPARSED_DATES_SQL}) d"""
+REMAP_YEARS_SQL = f"""SELECT row_id, loaded_at, {remapped_date_sql("order_date")} AS order_date,
+       {remapped_date_sql("ship_date")} AS ship_date FROM ({DROP_UNPARSED_DATES_SQL}) d"""
 
 DROP_NULL_MEASURES_SQL = f"""SELECT row_id, sales, quantity, profit, shipping_cost, loaded_at FROM order_lines
 WHERE {MEASURES_PRESENT_SQL}"""

@@ -13,6 +13,9 @@ CASES = {
     "customer_cohort_retention": (insights.customer_cohort_retention, insights.CUSTOMER_COHORT_RETENTION_SQL),
     "publish_dashboard_table": (publishing.publish_dashboard_table, publishing.PUBLISH_DASHBOARD_TABLE_SQL),
     "label_variants": (insights.label_variants, insights.LABEL_VARIANTS_SQL),
+    "customer_value_scores": (insights.customer_value_scores, insights.CUSTOMER_VALUE_SCORES_SQL),
+    "sales_growth_contributions": (insights.sales_growth_contributions, insights.SALES_GROWTH_CONTRIBUTIONS_SQL),
+    "repair_order_dates": (insights.repair_order_dates, insights.REPAIR_ORDER_DATES_SQL),
     "sales_by_year": (summaries.sales_by_year, summaries.SALES_BY_YEAR_SQL),
     "monthly_sales": (summaries.monthly_sales, summaries.MONTHLY_SALES_SQL),
     "category_totals": (summaries.category_totals, summaries.CATEGORY_TOTALS_SQL),
