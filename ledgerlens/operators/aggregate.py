@@ -232,13 +232,6 @@ def top_subcategories(df: DataFrame, k: int = 5) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "sub_category", "total_sales", "total_profit").orderBy("rank")
 
 
-def date_range(df: DataFrame, col: str = "order_date") -> DataFrame:
-    """Earliest and latest order date and the row count."""
-    return df.agg(
-        F.min(col).alias("first_order_date"), F.max(col).alias("last_order_date"), F.count("*").alias("rows")
-    )
-
-
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Number rows from 1 in a total order, without funnelling them through one task.
 

@@ -147,11 +147,6 @@ def percentile_range(df: DataFrame, col: str, lo: float = 0.01, hi: float = 0.99
     return row["lower"], row["upper"]
 
 
-def percentile_trim(df: DataFrame, col: str, lo: float = 0.01, hi: float = 0.99) -> DataFrame:
-    """Drop (not cap) rows whose ``col`` lies outside its [p_lo, p_hi] range."""
-    return df.where(within(col, *percentile_range(df, col, lo, hi)))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table many statistics will read.
 

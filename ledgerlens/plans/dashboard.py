@@ -183,9 +183,6 @@ BOX_OUTLIERS_SQL = f"""SELECT s.category, s.row_id, CAST(s.profit AS DOUBLE) AS
 WHERE CAST(s.profit AS DOUBLE) < lower_whisker OR CAST(s.profit AS DOUBLE) > upper_whisker"""
 
 _NUMERIC = ("row_id", "sales", "quantity", "discount", "profit", "shipping_cost", "batch_id")
-PROFILE_SHAPE_SQL = """SELECT CAST(column_index AS INT) AS position, column_name,
-  CAST(NULL AS VARCHAR) AS data_type, (SELECT count(*) FROM order_lines) AS rows, 26 AS columns
-FROM duckdb_columns() WHERE table_name = 'order_lines'"""
 PROFILE_NULLS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
     + (f" OR isnan({c})" if c in ("sales", "discount", "profit", "shipping_cost") else "")
