@@ -1,6 +1,8 @@
 """A folder of CSV exports as a stream: one cleaned table of their order lines, and what could not be read.
 
-Files are read whole, oldest first. A file with the content of an earlier one is
+Files are read whole, oldest first, a set number of bytes at a time: exports are
+often small, and a micro-batch for every few of them would cost more than reading
+them. A file with the content of an earlier one is
 skipped, also after a restart, as the contents read so far are a table of their
 own. Per row_id the record of the largest file id counts, and within a file the
 last one. All three tables keep complete versions (``sources.versions``), and
@@ -22,6 +24,7 @@ from ledgerlens.streaming.landing import _start
 FILE = "path string, modificationTime timestamp, length long, content binary"
 CONTENTS = "digest string, earliest long"
 QUARANTINE = "file_id long, record_no long, text string"
+BYTES_PER_TRIGGER = 128 << 20
 PLACE = "struct<file_id: long, record_no: long>"
 
 
@@ -44,7 +47,7 @@ def start_csv_folder(
     table_dir: str,
     checkpoint_dir: str,
     file_id: Column,
-    files_per_trigger: int = 64,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the job; file_id works out a file's number from the column path."""
@@ -65,7 +68,7 @@ def start_csv_folder(
         seen = files.select("digest", (-F.col("file_id")).alias("earliest"))
         versions.upsert(seen, F.lit(0), f"{table_dir}/contents", epoch_id, "digest", "earliest")
 
-    stream = spark.readStream.format("binaryFile").schema(FILE).option("maxFilesPerTrigger", files_per_trigger).load(folder)
+    stream = spark.readStream.format("binaryFile").schema(FILE).option("maxBytesPerTrigger", bytes_per_trigger).load(folder)
     return _start(stream.writeStream.foreachBatch(read_files), checkpoint_dir, available_now)
 
 
