@@ -9,33 +9,27 @@ derived tables current:
   newest delivery fails cleaning stays in the table as a marked row, which
   ``read_upserted`` leaves out.
 * ``start_running_totals``: totals per group (month, or year and market)
-  that stay exact under redelivery. A stateful operator per row_id emits,
-  when a newer delivery arrives, a retraction of the old contribution and
-  the new one; a streaming aggregation sums these deltas. Money travels as
-  whole 1/10,000 units so retractions cancel exactly.
-
-Progress, state and sink writes are tied to the checkpoint folder:
-stopping and restarting resumes where it stopped, and a replayed
-micro-batch changes nothing or rewrites the same totals, so nothing is lost or
-doubled.
+  that stay exact under redelivery. What each row_id's newest delivery adds to
+  the totals is a table of its own, kept like the cleaned one; every
+  micro-batch adds it up again.
+
+Progress is kept in the checkpoint folder and every write carries its
+micro-batch's number: stopping and restarting resumes where it stopped, and a
+replayed micro-batch changes nothing, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerlens.functions.measures import money_sum
 from ledgerlens.operators.clean import cleaned_deliveries
 from ledgerlens.schema import CLEAN_COLUMNS, ORDER_LINE_SCHEMA
 from ledgerlens.sources import versions
 
-# Money as exact integer units of 1/10,000.
-MONEY_SCALE = 10_000
+TOTALS = "lines long, sales decimal(28,4)"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 64) -> DataFrame:
@@ -71,77 +65,23 @@ def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     return versions.read_table(spark, table_dir, schema).where("ok").select(*CLEAN_COLUMNS)
 
 
-def _delta_schema(keys: Sequence[tuple[str, str]]) -> str:
-    return ", ".join(["row_id long", "sign int", "ok boolean", *[f"{k} {t}" for k, t in keys], "units long"])
-
-
-def _state_schema(keys: Sequence[tuple[str, str]]) -> str:
-    return ", ".join(["loaded_us long", "ok boolean", *[f"{k} {t}" for k, t in keys], "units long"])
-
-
-def _plain(value):
-    """A pandas / NumPy scalar as a plain Python value (None for missing)."""
-    if value is None or (not isinstance(value, (str, bytes)) and pd.isna(value)):
-        return None
-    return value.item() if hasattr(value, "item") else value
-
-
-def _retract_and_insert(key_names: list[str]):
-    """Per row_id: emit (-old, +new) contributions when a newer delivery arrives."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.sort_values("loaded_us", kind="stable").iloc[-1]
-        fields = ["loaded_us", "ok", *key_names, "units"]
-        out = []
-        if state.exists:
-            old = dict(zip(fields, state.get))
-            if old["loaded_us"] >= best["loaded_us"]:
-                return
-            out.append({"row_id": key[0], "sign": -1, **{f: old[f] for f in fields if f != "loaded_us"}})
-        new = {f: _plain(best[f]) for f in fields}
-        out.append({"row_id": key[0], "sign": 1, **{f: new[f] for f in fields if f != "loaded_us"}})
-        state.update(tuple(new[f] for f in fields))
-        yield pd.DataFrame(out, columns=["row_id", "sign", "ok", *key_names, "units"])
-
-    return step
-
-
-def running_totals(stream: DataFrame, keys: dict[str, Column], key_types: dict[str, str]) -> DataFrame:
-    """Streaming totals of cleaned sales per group, exact under redelivery.
+def contributions(deliveries: DataFrame, keys: dict[str, Column], key_types: dict[str, str]) -> DataFrame:
+    """What each delivery adds to the totals: its group and its cleaned sales.
 
     ``keys`` maps group column names to expressions over the cleaned
-    delivery columns. Output: the group columns, ``lines`` (current row_ids
-    in the group) and ``sales`` (their exact sum).
+    delivery columns. A delivery that fails cleaning adds nothing, but still
+    replaces an older one.
     """
-    cleaned = cleaned_deliveries(stream)
-    units = (F.col("sales") * MONEY_SCALE).cast("long")
-    prepared = cleaned.select(
-        "row_id",
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
-        F.col("ok"),
-        *[expr.alias(name) for name, expr in keys.items()],
-        F.when(F.col("ok"), units).alias("units"),
-    )
-    typed = [(k, key_types[k]) for k in keys]
-    deltas = prepared.groupBy("row_id").applyInPandasWithState(
-        _retract_and_insert(list(keys)),
-        _delta_schema(typed),
-        _state_schema(typed),
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    groups = [expr.cast(key_types[name]).alias(name) for name, expr in keys.items()]
+    return cleaned_deliveries(deliveries).select("row_id", "loaded_at", "ok", *groups, "sales")
+
+
+def totals_of(lines: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """Per group, the number of row_ids in it and their exact sales."""
     valid = F.col("ok")
     for k in keys:
         valid = valid & F.col(k).isNotNull()
-    return (
-        deltas.where(valid)
-        .groupBy(*keys)
-        .agg(
-            F.sum("sign").alias("lines"),
-            (F.sum(F.col("sign") * F.col("units")).cast("decimal(38,0)") / MONEY_SCALE).cast("decimal(28,4)").alias("sales"),
-        )
-    )
+    return lines.where(valid).groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), money_sum("sales").alias("sales"))
 
 
 def start_running_totals(
@@ -154,13 +94,23 @@ def start_running_totals(
     files_per_trigger: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a running-totals job; every epoch rewrites the (small) result table."""
+    """Start a running-totals job; every micro-batch writes a new version of the (small) result table."""
+    for name in ("lines", "totals"):
+        versions.create_table(spark, f"{result_dir}/{name}")
+
+    def write_totals(deliveries: DataFrame, epoch_id: int) -> None:
+        added = contributions(deliveries, keys, key_types)
+        versions.upsert(added, versions.row_id_part(), f"{result_dir}/lines", epoch_id, "row_id", "loaded_at")
+        lines = versions.read_table(spark, f"{result_dir}/lines", added.schema)
+        versions.write_parts(totals_of(lines, keys), F.lit(0), f"{result_dir}/totals", epoch_id, [0])
+
+    stream = landing_stream(spark, landing_dir, files_per_trigger)
+    return _start(stream.writeStream.foreachBatch(write_totals), checkpoint_dir, available_now)
 
-    def write_totals(totals: DataFrame, epoch_id: int) -> None:
-        totals.write.mode("overwrite").parquet(result_dir)
 
-    totals = running_totals(landing_stream(spark, landing_dir, files_per_trigger), keys, key_types)
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(write_totals), checkpoint_dir, available_now)
+def _read_totals(spark: SparkSession, result_dir: str, key_types: dict[str, str]) -> DataFrame:
+    schema = ", ".join([*[f"{k} {t}" for k, t in key_types.items()], TOTALS])
+    return versions.read_table(spark, f"{result_dir}/totals", schema)
 
 
 def month_keys() -> dict[str, Column]:
@@ -178,10 +128,10 @@ MARKET_YEAR_TYPES = {"year": "int", "market": "string"}
 
 
 def read_monthly_sales(spark: SparkSession, result_dir: str) -> DataFrame:
-    totals = spark.read.parquet(result_dir)
-    return totals.where(F.col("lines") > 0).select("month", "month_start", "sales").orderBy("month_start")
+    totals = _read_totals(spark, result_dir, MONTH_TYPES)
+    return totals.select("month", "month_start", "sales").orderBy("month_start")
 
 
 def read_market_year_sales(spark: SparkSession, result_dir: str) -> DataFrame:
-    totals = spark.read.parquet(result_dir)
-    return totals.where(F.col("lines") > 0).select("year", "market", "sales").orderBy("year", "market")
+    totals = _read_totals(spark, result_dir, MARKET_YEAR_TYPES)
+    return totals.select("year", "market", "sales").orderBy("year", "market")
