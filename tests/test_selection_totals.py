@@ -88,3 +88,11 @@ def test_no_lines_or_no_selections(lines, selections):
     for some_lines, some_selections in ((lines.limit(0), selections), (lines, selections.limit(0))):
         assert selection_totals.selection_totals(some_lines, some_selections).isEmpty()
         assert selection_totals.selection_orders(some_lines, some_selections).isEmpty()
+
+
+def test_tasks_that_count_orders_follow_the_lines(lines, selections, monkeypatch):
+    expected = sorted(selection_totals.selection_orders(lines, selections).collect())
+    monkeypatch.setattr(selection_totals, "TASK_LINES", 1)
+    found = selection_totals.selection_orders(lines, selections)
+    assert f", {lines.count() + 2})" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.collect()) == expected
