@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.clean import materialize, percentile_range, within
-from ledgerlens.functions.quantiles import APPROX_ACCURACY, approx_quantiles, quantiles
+from ledgerlens.functions.quantiles import APPROX_ACCURACY, approx_quantiles, join_on, quantiles
 
 KDE_POINTS = 500
 KDE_BANDWIDTH = 0.15
+# Terms of the series that stands for the values of a bin.
+KDE_TERMS = 10
 SCATTER_SIZE = 2000
 SCATTER_SEED = 42
 
@@ -80,7 +82,7 @@ def percentile_trim(df: DataFrame, cols: Sequence[str] = ("sales", "profit"), ke
 def _trim_groups(df: DataFrame, col: str, by: Sequence[str], lo: float = 0.01, hi: float = 0.99) -> DataFrame:
     """Rows whose ``col`` lies in [p_lo, p_hi] of their group."""
     bounds = quantiles(df, col, {"_lower": lo, "_upper": hi}, by=by).select(*by, "_lower", "_upper")
-    return df.join(bounds, list(by)).where(F.col(col).cast("double").between(F.col("_lower"), F.col("_upper")))
+    return df.join(F.broadcast(bounds), list(by)).where(F.col(col).cast("double").between(F.col("_lower"), F.col("_upper")))
 
 
 def sales_histogram(df: DataFrame, col: str = "sales", bins: int = 60, trim: bool = True, by: Sequence[str] = ()) -> DataFrame:
@@ -118,22 +120,24 @@ def sales_histogram(df: DataFrame, col: str = "sales", bins: int = 60, trim: boo
     )
 
 
-def shipping_days_histogram(df: DataFrame, bins: int = 30, by: str = "ship_mode", col: str = "shipping_days", each: Sequence[str] = ()) -> DataFrame:
+def shipping_days_histogram(df: DataFrame, bins: int = 30, by: str = "ship_mode", col: str = "shipping_days", each: Sequence[str] = (), lines: str | None = None) -> DataFrame:
     """Counts of integer days per ``by`` group on bins shared by all groups.
 
     With mn / mx the least / greatest value, width = ceil((mx - mn + 1) / bins)
     and bin b (from 0) holds [mn + b·width, mn + b·width + width - 1]. Every
     present group gets every bin, 0 when empty. Bins are only shared inside
-    a group of the ``each`` columns.
+    a group of the ``each`` columns. ``lines`` names a column that tells how
+    many lines a row of ``df`` stands for. The input is read once.
     """
-    rows = df.where(F.col(by).isNotNull() & F.col(col).isNotNull()).select(*each, by, F.col(col).cast("long").alias("d"))
+    rows = df.where(F.col(by).isNotNull() & F.col(col).isNotNull()).groupBy(*each, by, F.col(col).cast("long").alias("d"))
+    rows = materialize(rows.agg((F.sum(lines) if lines else F.count(F.lit(1))).alias("_lines")))
     stats = rows.groupBy(*each).agg(F.min("d").alias("mn"), F.max("d").alias("mx"))
     mn, mx = (F.col("mn"), F.col("mx")) if each else (stats.select("mn").scalar(), stats.select("mx").scalar())
     rows = rows.join(stats, list(each)) if each else rows
     bounds = ["mn", "mx"] if each else []
     width = F.ceil((mx - mn + 1) / F.lit(bins)).cast("long")
     nbins = F.floor((mx - mn) / width).cast("long") + 1
-    counts = rows.groupBy(*each, by, F.floor((F.col("d") - mn) / width).cast("int").alias("bin")).agg(F.count("*").alias("count"))
+    counts = rows.groupBy(*each, by, F.floor((F.col("d") - mn) / width).cast("int").alias("bin")).agg(F.sum("_lines").alias("count"))
     modes = rows.select(*each, by, *bounds).distinct()
     all_bins = modes.select(*each, by, *bounds, F.explode(F.sequence(F.lit(0), (nbins - 1).cast("int"))).alias("bin"))
     return (
@@ -164,51 +168,38 @@ def kde_curves(
     inside [p1, p99], h = bandwidth x their sample standard deviation, grid
     x_i = p1 + i·(p99 - p1)/(points - 1), and
     density(x) = sum_v exp(-((x - v)/h)^2 / 2) / (n·h·sqrt(2·pi)).
-    Values are collapsed to (value, count) and spread over all cores; each
-    task adds its values' kernel terms to every grid point with vectorised
-    NumPy over Arrow batches (the inner loop is values x grid points, where
-    row-at-a-time expansion in the JVM is the bottleneck), and Spark sums
-    the per-task partial sums per grid point. Groups with n < 2 or h = 0 have no rows. ``trim=False`` uses
-    every value and spans the grid from the minimum to the maximum.
+    Values are summed up in bins of h/16: with d = (v - middle of the bin)/h,
+    a bin keeps the sums of d^k for k < KDE_TERMS, and the sum over its values
+    is that Taylor series around its middle, which is exact to about 1e-12 of
+    the density. So the values are only added up, and the grid is worked out
+    from a few thousand bins per group, whatever the input's size. Groups with
+    n < 2 or h = 0 have no rows. ``trim=False`` uses every value and spans the
+    grid from the minimum to the maximum. The input is read several times;
+    pass stored rows if they are costly to compute.
     """
     by = list(by)
     keys = [*by, "measure"]
-    spark = df.sparkSession
     long = unpivot_measures(_non_null_keys(df, by), cols, by)
 
     if trim:
         bounds = quantiles(long, "v", {"p1": 0.01, "p99": 0.99}, by=keys).select(*keys, "p1", "p99")
     else:
-        bounds = long.groupBy(*keys).agg(F.min("v").alias("p1"), F.max("v").alias("p99"))
-    bounds = materialize(bounds)
-    trimmed = long.join(bounds, keys).where(F.col("v").between(F.col("p1"), F.col("p99")))
-    # Collapse to (value, count), spread over every core: the grid expansion
-    # below multiplies rows by up to ``points``.
-    collapsed = (
-        trimmed.groupBy(*keys, "v")
-        .agg(F.count("*").alias("c"))
-        .repartition(spark.sparkContext.defaultParallelism * 2)
-    )
-    # n and the sample standard deviation from the collapsed pairs, with
-    # values shifted by p1 to keep the sums of squares well conditioned.
-    shifted = collapsed.join(bounds, keys).withColumn("_d", F.col("v") - F.col("p1"))
-    spread = shifted.groupBy(*keys).agg(
-        F.sum("c").alias("n"),
-        F.sum(F.col("c") * F.col("_d")).alias("_s1"),
-        F.sum(F.col("c") * F.col("_d") * F.col("_d")).alias("_s2"),
-    )
-    variance = (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("n")) / (F.col("n") - 1)
-    params = (
-        bounds.join(spread, keys)
-        .where(F.col("n") >= 2)
-        .select(*keys, "p1", "p99", "n", (F.lit(bandwidth) * F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("h"))
-        .where(F.col("h") > 0)
-        .withColumn("step", (F.col("p99") - F.col("p1")) / (points - 1))
-    )
-    params = materialize(params)
-    work = collapsed.join(params.select(*keys, "p1", "step", "h"), keys)
-    sums = work.mapInPandas(
-        _kernel_sums(keys, points), schema=f"{', '.join(f'`{k}` {t}' for k, t in _types(work, keys))}, i int, _k double"
+        bounds = materialize(long.groupBy(*keys).agg(F.min("v").alias("p1"), F.max("v").alias("p99")))
+    trimmed = long.join(F.broadcast(bounds), keys).where(F.col("v").between(F.col("p1"), F.col("p99")))
+    params = trimmed.groupBy(*keys, "p1", "p99").agg(F.count(F.lit(1)).alias("n"), (bandwidth * F.stddev_samp("v")).alias("h"))
+    step = ((F.col("p99") - F.col("p1")) / (points - 1)).alias("step")
+    params = materialize(params.where(F.col("h") > 0).select("*", step))
+
+    width = F.col("h") / 16
+    inside = long.join(F.broadcast(params), keys).where(F.col("v").between(F.col("p1"), F.col("p99")))
+    inside = inside.withColumn("_middle", F.col("p1") + (F.floor((F.col("v") - F.col("p1")) / width) + 0.5) * width)
+    power, sums = F.lit(1.0), []
+    for k in range(KDE_TERMS):
+        sums.append(F.sum(power).alias(f"_m{k}"))
+        power = power * ((F.col("v") - F.col("_middle")) / F.col("h"))
+    bins = inside.groupBy(*keys, "p1", "step", "h", "_middle").agg(*sums).repartition(*keys)
+    sums = bins.mapInPandas(
+        _kernel_sums(keys, points), schema=f"{', '.join(f'`{k}` {t}' for k, t in _types(bins, keys))}, i int, _k double"
     ).groupBy(*keys, "i").agg(F.sum("_k").alias("_k"))
     grid = params.select(*keys, "p1", "step", "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     norm = F.col("n") * F.col("h") * math.sqrt(2 * math.pi)
@@ -240,13 +231,13 @@ def _types(df: DataFrame, cols: Sequence[str]) -> list[tuple[str, str]]:
 def _kernel_sums(keys: list[str], points: int):
     """Per Arrow batch: partial Gaussian kernel sums on each group's grid.
 
-    Each batch holds (group keys, value, count, grid start, step, bandwidth)
-    rows; for every group in the batch it adds count·exp(-z²/2) of each
-    value at every grid point, in blocks of values so memory stays bounded,
-    and emits one partial sum per grid point. Spark adds the partial sums
+    A row is a bin of values with its sums of d^k. With u the distance of a
+    grid point from the bin's middle in bandwidths, exp(-(u - d)^2 / 2) is the
+    sum of He_k(u)·exp(-u^2 / 2)·d^k / k!, where the Hermite polynomials follow
+    from He_{k+1}(u) = u·He_k(u) - k·He_{k-1}(u). Spark adds the partial sums
     of all batches.
     """
-    block = 4096
+    block = 1024
 
     def run(batches):
         import numpy as np
@@ -261,12 +252,14 @@ def _kernel_sums(keys: list[str], points: int):
                 group = group if isinstance(group, tuple) else (group,)
                 p1, step, h = float(rows["p1"].iloc[0]), float(rows["step"].iloc[0]), float(rows["h"].iloc[0])
                 grid = p1 + grid_index * step
-                values = rows["v"].to_numpy(dtype=np.float64)
-                counts = rows["c"].to_numpy(dtype=np.float64)
                 total = np.zeros(points)
-                for start in range(0, len(values), block):
-                    z = (grid[:, None] - values[None, start : start + block]) / h
-                    total += np.exp(-0.5 * z * z) @ counts[start : start + block]
+                for start in range(0, len(rows), block):
+                    bins = rows.iloc[start : start + block]
+                    u = (grid[:, None] - bins["_middle"].to_numpy()[None, :]) / h
+                    before, term = np.zeros_like(u), np.exp(-0.5 * u * u)
+                    for k in range(KDE_TERMS):
+                        total += term @ (bins[f"_m{k}"].to_numpy() / math.factorial(k))
+                        before, term = term, u * term - k * before
                 frame = pd.DataFrame({"i": np.arange(points, dtype=np.int32), "_k": total})
                 for k, v in zip(keys, group):
                     frame.insert(len(frame.columns) - 2, k, v)
@@ -292,7 +285,7 @@ def box_stats(df: DataFrame, col: str = "profit", by: Sequence[str] = ("category
     v = F.col(col).cast("double")
     reach = (
         rows.select(*by, v.alias("_v"))
-        .join(fences.select(*by, "_lf", "_uf"), by)
+        .join(F.broadcast(fences.select(*by, "_lf", "_uf")), by)
         .groupBy(*by)
         .agg(
             F.min(F.when(F.col("_v") >= F.col("_lf"), F.col("_v"))).alias("_lw"),
@@ -323,7 +316,7 @@ def box_outliers(
     v = F.col(col).cast("double")
     return (
         _non_null_keys(df, by)
-        .join(stats, by)
+        .join(F.broadcast(stats), by)
         .where((v < F.col("lower_whisker")) | (v > F.col("upper_whisker")))
         .select(*by, key, v.alias(col))
     )
@@ -350,11 +343,18 @@ def scatter_sample(
     Rows are ranked by a seeded 64-bit hash of their key, which acts as a
     random permutation: the same seed and input give the same rows on any
     partitioning, another seed gives other rows. Spark keeps only the n
-    smallest hashes per task before merging (a bounded top-k).
+    smallest hashes per task before merging (a bounded top-k). With groups,
+    rows are first counted by the upper bits of their hash, so that only
+    about n rows of a group are sorted.
     """
     order = F.xxhash64(F.lit(seed), F.col(key))
     ranked = df.select(*by, key, *cols, order.alias("_h"))
     if by:
+        slot = F.shiftright("_h", 52)
+        slots = ranked.groupBy(*by, slot.alias("_slot")).agg(F.count(F.lit(1)).alias("_c"))
+        before = F.sum("_c").over(Window.partitionBy(*by).orderBy("_slot")) - F.col("_c")
+        last = slots.withColumn("_before", before).where(F.col("_before") < n).groupBy(*by).agg(F.max("_slot").alias("_last"))
+        ranked = join_on(ranked, F.broadcast(materialize(last)), by).where(slot <= F.col("_last")).drop("_last")
         rank = F.row_number().over(Window.partitionBy(*by).orderBy("_h", key))
         picked = ranked.withColumn("_rank", rank).where(F.col("_rank") <= n)
     else:

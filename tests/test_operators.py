@@ -236,3 +236,20 @@ def test_quantiles_of_a_large_group_and_ties(spark):
     for row in expected:
         assert [got[row.g][name] for name in probs] == pytest.approx([row[name] for name in probs], rel=1e-12)
     assert (got["ties"].p1, got["ties"].p99) == (1.18, 1.18)
+
+
+def test_density_sums_read_bins_not_values(spark, monkeypatch):
+    """With the kernel sums replaced by the number of rows they get, the curve tells that number."""
+
+    def count_rows(keys, points):
+        def run(batches):
+            for pdf in batches:
+                yield pdf.groupby(keys).size().reset_index(name="_k").assign(i=0)[[*keys, "i", "_k"]].astype({"i": "int32", "_k": "float64"})
+
+        return run
+
+    monkeypatch.setattr(dist, "_kernel_sums", count_rows)
+    df = spark.range(20_000).selectExpr("cast(id as double) sales")
+    first = dist.kde_curves(df, cols=("sales",), trim=False).first()
+    h = 0.15 * math.sqrt(20_000 * 20_001 / 12)
+    assert 1 < first.density * 20_000 * h * math.sqrt(2 * math.pi) < 500
