@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import distribution as dist
 from ledgerlens.operators import filters
 from ledgerlens.operators import profile
+from ledgerlens.operators.clean import materialize
 from ledgerlens.operators.clean import shipping_days as with_shipping_days
 from ledgerlens.plans import inputs
 from ledgerlens.plans.cleaning import DASHBOARD_LINES_SQL, SCRIPT_LINES_SQL, UNFILTERED_DASHBOARD_SQL
@@ -69,7 +70,9 @@ def sales_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shipping_days_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.shipping_days_histogram(with_shipping_days(inputs.dashboard_lines(spark, tables_dir)), 30)
+    # Stored, so that each date text is parsed once and not at every use of its date.
+    dates = materialize(inputs.dashboard_lines(spark, tables_dir).select("ship_mode", "order_date", "ship_date"))
+    return dist.shipping_days_histogram(with_shipping_days(dates), 30)
 
 
 def kde_curves(spark: SparkSession, tables_dir: str) -> DataFrame:

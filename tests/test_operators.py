@@ -238,6 +238,11 @@ def test_quantiles_of_a_large_group_and_ties(spark):
     assert (got["ties"].p1, got["ties"].p99) == (1.18, 1.18)
 
 
+def test_remapped_date_is_worked_out_at_most_twice(spark):
+    """A date may stand for a costly parse of its text, which Spark repeats wherever the date is named."""
+    assert str(remap_year("order_date")).count("order_date") == 2
+
+
 def test_density_sums_read_bins_not_values(spark, monkeypatch):
     """With the kernel sums replaced by the number of rows they get, the curve tells that number."""
 
