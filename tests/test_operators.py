@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import parse_date_text, remap_year
+from ledgerlens.functions import quantiles as quantile_functions
 from ledgerlens.functions.quantiles import quantiles
 from ledgerlens.operators import aggregate as agg
 from ledgerlens.operators import clean, distribution as dist, kpi
@@ -258,3 +259,13 @@ def test_density_sums_read_bins_not_values(spark, monkeypatch):
     first = dist.kde_curves(df, cols=("sales",), trim=False).first()
     h = 0.15 * math.sqrt(20_000 * 20_001 / 12)
     assert 1 < first.density * 20_000 * h * math.sqrt(2 * math.pi) < 500
+
+
+def test_quantiles_of_values_that_share_a_bin(spark, monkeypatch):
+    """Values close together far from 0 fall into one bin, which is cut until few are left to rank."""
+    monkeypatch.setattr(quantile_functions, "RANKED_VALUES", 10)
+    df = spark.range(3000).selectExpr("id % 2 g", "1e9 + pmod(xxhash64(id), 100000) / 8 v")
+    probs = {"p1": 0.01, "q2": 0.5, "p99": 0.99}
+    got = {r.g: r for r in quantiles(df, "v", probs, by=["g"], accuracy=1000).collect()}
+    for row in df.groupBy("g").agg(*[F.percentile("v", p).alias(name) for name, p in probs.items()]).collect():
+        assert [got[row.g][name] for name in probs] == pytest.approx([row[name] for name in probs], rel=1e-15)
