@@ -269,3 +269,9 @@ def test_quantiles_of_values_that_share_a_bin(spark, monkeypatch):
     got = {r.g: r for r in quantiles(df, "v", probs, by=["g"], accuracy=1000).collect()}
     for row in df.groupBy("g").agg(*[F.percentile("v", p).alias(name) for name, p in probs.items()]).collect():
         assert [got[row.g][name] for name in probs] == pytest.approx([row[name] for name in probs], rel=1e-15)
+
+
+def test_shipping_days_histogram_of_counted_lines(spark):
+    df = spark.createDataFrame([("A", 1), ("A", 1), ("A", 4), ("B", 2)], "ship_mode string, shipping_days int")
+    counted = df.groupBy("ship_mode", "shipping_days").agg(F.count("*").alias("lines"))
+    assert dist.shipping_days_histogram(counted, 2, lines="lines").collect() == dist.shipping_days_histogram(df, 2).collect()
