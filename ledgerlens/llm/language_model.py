@@ -41,6 +41,7 @@ POWERS = 48
 PAIR_SHARE = 0.3
 COUNT_AT_ONCE = 3_000_000
 PROBE_AT_ONCE = 4_000_000
+PROBE_BLOCK = 1 << 18
 
 _END = np.uint64(0x2545F4914F6CDD1D)
 SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -108,18 +109,24 @@ def build_filter(counts: DataFrame, entries: int, filter_words: int) -> list[Bro
 
 
 def quantised(slices: list[Broadcast], grams: np.ndarray) -> np.ndarray:
-    """The middle of each n-gram's power of two, or 0 if the filter doesn't have it."""
+    """The middle of each n-gram's power of two, or 0 if the filter doesn't have it.
+
+    A slice is read once for all n-grams, but asked for a block of them at a
+    time: what it takes to work out their places is several times their size.
+    """
     out, part = np.zeros(len(grams)), _slice_of(grams, len(slices))
     for i, one in enumerate(slices):
         # A broadcast's value stays in memory once read, so of several slices each is read anew.
         bits = one.value if len(slices) == 1 else one.load_from_path(one._path)
-        left = np.flatnonzero(part == i)
-        for power in range(POWERS):
-            at, wanted = _places(grams[left], power, len(bits))
-            left = left[bits[at] & wanted == wanted]
-            if not len(left):
-                break
-            out[left] = 1.4 * 2**power if power else 1
+        own = np.flatnonzero(part == i)
+        for start in range(0, len(own), PROBE_BLOCK):
+            left = own[start : start + PROBE_BLOCK]
+            for power in range(POWERS):
+                at, wanted = _places(grams[left], power, len(bits))
+                left = left[bits[at] & wanted == wanted]
+                if not len(left):
+                    break
+                out[left] = 1.4 * 2**power if power else 1
     return out
 
 

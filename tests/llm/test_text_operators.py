@@ -9,7 +9,9 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -283,3 +285,13 @@ def test_warc_records(spark, tmp_path):
         [(2, 2, "response", None), (2, 2, "revisit", 2), (3, 2, "revisit", 2), (4, 0, "response", None), (None, 1, "response", None)]
     )
     assert os.listdir(tmp_path)
+
+
+def test_asking_the_filter_takes_little_memory_per_ngram():
+    grams = np.random.default_rng(5).integers(0, 1 << 63, 2_000_000).astype(np.uint64)
+    full = SimpleNamespace(value=np.full(1 << 10, ~np.uint64(0)))
+    tracemalloc.start()
+    found = language_model.quantised([full], grams)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.min() > 1 and peak < 48 * len(grams)
