@@ -10,7 +10,7 @@ it changes nothing.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +61,25 @@ def write_parts(rows: DataFrame, part: Column, path: str, version: int, parts: S
     log.withColumn("folder", F.lit(folder)).coalesce(1).write.mode("append").parquet(f"{path}/log")
 
 
-def upsert(rows: DataFrame, part: Column, path: str, version: int, key: str, order: str) -> None:
-    """Bring rows into the table, which keeps one row per key: that with the greatest order. Only touched parts are rewritten."""
+def upsert(
+    rows: DataFrame,
+    part: Column,
+    path: str,
+    version: int,
+    key: str,
+    order: str,
+    derive: Callable[[DataFrame], DataFrame] = lambda newest: newest,
+) -> None:
+    """Bring rows into the table, which keeps one row per key: that with the greatest order. Only touched parts are rewritten.
+
+    ``derive`` works out the table's columns, key and order among them, from the
+    newest row of each key. It runs after the shuffle by key, so costly
+    expressions are spread over all tasks even if the rows come in one large file.
+    """
     spark = rows.sparkSession
     if is_written(spark, path, version):
         return
-    rows = latest_deliveries(rows, key=key, order=order).persist()
+    rows = derive(latest_deliveries(rows, key=key, order=order)).persist()
     parts = [r[0] for r in rows.select(part.cast("long")).distinct().collect()]
     if parts:
         merged = read_table(spark, path, rows.schema, parts).unionByName(rows)

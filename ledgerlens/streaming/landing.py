@@ -53,7 +53,7 @@ def start_upsert_lines(
     versions.create_table(spark, table_dir)
 
     def write_epoch(deliveries: DataFrame, epoch_id: int) -> None:
-        versions.upsert(cleaned_deliveries(deliveries), versions.row_id_part(), table_dir, epoch_id, "row_id", "loaded_at")
+        versions.upsert(deliveries, versions.row_id_part(), table_dir, epoch_id, "row_id", "loaded_at", cleaned_deliveries)
 
     stream = landing_stream(spark, landing_dir, files_per_trigger)
     return _start(stream.writeStream.foreachBatch(write_epoch), checkpoint_dir, available_now)
@@ -99,9 +99,11 @@ def start_running_totals(
         versions.create_table(spark, f"{result_dir}/{name}")
 
     def write_totals(deliveries: DataFrame, epoch_id: int) -> None:
-        added = contributions(deliveries, keys, key_types)
-        versions.upsert(added, versions.row_id_part(), f"{result_dir}/lines", epoch_id, "row_id", "loaded_at")
-        lines = versions.read_table(spark, f"{result_dir}/lines", added.schema)
+        def added(newest: DataFrame) -> DataFrame:
+            return contributions(newest, keys, key_types)
+
+        versions.upsert(deliveries, versions.row_id_part(), f"{result_dir}/lines", epoch_id, "row_id", "loaded_at", added)
+        lines = versions.read_table(spark, f"{result_dir}/lines", added(deliveries).schema)
         versions.write_parts(totals_of(lines, keys), F.lit(0), f"{result_dir}/totals", epoch_id, [0])
 
     stream = landing_stream(spark, landing_dir, files_per_trigger)

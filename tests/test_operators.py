@@ -14,6 +14,7 @@ from ledgerlens.functions import quantiles as quantile_functions
 from ledgerlens.functions.quantiles import quantiles
 from ledgerlens.operators import aggregate as agg
 from ledgerlens.operators import clean, distribution as dist, kpi
+from ledgerlens.schema import DATE_FORMATS, ORDER_LINE_SCHEMA
 
 
 def d(text: str) -> dt.date:
@@ -275,3 +276,9 @@ def test_shipping_days_histogram_of_counted_lines(spark):
     df = spark.createDataFrame([("A", 1), ("A", 1), ("A", 4), ("B", 2)], "ship_mode string, shipping_days int")
     counted = df.groupBy("ship_mode", "shipping_days").agg(F.count("*").alias("lines"))
     assert dist.shipping_days_histogram(counted, 2, lines="lines").collect() == dist.shipping_days_histogram(df, 2).collect()
+
+
+def test_cleaned_deliveries_parse_each_date_text_once(spark):
+    lines = clean.cleaned_deliveries(spark.createDataFrame([], ORDER_LINE_SCHEMA))
+    plan = lines.select("ok", "month", "order_date", "ship_date")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2 * len(DATE_FORMATS)
