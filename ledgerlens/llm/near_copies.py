@@ -239,13 +239,24 @@ def search(query: np.ndarray, sets: list[np.ndarray], lists: tuple[np.ndarray, n
     return [i for i, both in found.items() if 100 * both >= PERCENT * (len(query) + len(sets[i]) - both)]
 
 
+def asked_for(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """sets without nearly all of those whose class is not in members, found without a shuffle of the sets."""
+    return sets.where(may_meet(members, ["class"]))
+
+
+def with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """members with the shingles of their class."""
+    members = stored(members, "set-members")
+    return members.join(asked_for(sets, members), "class")
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those (query, other) pairs of classes that link. A query's sets are searched in blocks of bounded size."""
     pairs = stored(pairs, "pairs-to-search")
     blocks = pairs.groupBy("query").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("long").alias("blocks"))
     pairs = pairs.join(blocks, "query").withColumn("block", F.pmod(F.xxhash64("other"), F.col("blocks")))
     queries = pairs.select("query", "block", F.col("query").alias("class")).distinct()
-    members = queries.unionByName(pairs.select("query", "block", F.col("other").alias("class"))).join(sets, "class")
+    members = with_sets(queries.unionByName(pairs.select("query", "block", F.col("other").alias("class"))), sets)
 
     def compute(group: pa.Table) -> pa.Table:
         query, names = group["query"][0].as_py(), group["class"].to_pylist()
@@ -325,7 +336,7 @@ def _search_homes(keys: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFr
     cut = stored(blocks(homes, "blocks").join(blocks(visits, "visitors"), "home"), "home-blocks")
     indexed = dealt(homes, "block", "visitor").withColumn("asks", F.lit(False))
     visitors = dealt(visits, "visitor", "block").withColumn("asks", F.lit(True))
-    members = indexed.unionByName(visitors).join(sets, "class")
+    members = with_sets(indexed.unionByName(visitors), sets)
 
     def compute(group: pa.Table) -> pa.Table:
         names, asks = group["class"].to_numpy(), group["asks"].to_numpy()

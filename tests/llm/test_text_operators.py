@@ -17,6 +17,8 @@ import numpy as np
 import pytest
 import tiktoken
 
+from pyspark.sql import functions as F
+
 from ledgerlens.llm import byte_bpe, copies, language, language_model, near_copies, packing, passages, quality, urls, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, n_words string"
@@ -295,3 +297,12 @@ def test_asking_the_filter_takes_little_memory_per_ngram():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert found.min() > 1 and peak < 48 * len(grams)
+
+
+def test_only_sets_that_are_asked_for_are_shuffled(spark):
+    sets = spark.range(1000).select(F.col("id").alias("class"), F.lit(b"12345678").alias("shingles"))
+    members = sets.where("class in (3, 500)").select("class", F.lit(1).alias("block"))
+    found = {r[0] for r in near_copies.asked_for(sets, members).select("class").collect()}
+    assert {3, 500} <= found and len(found) < 100
+    assert sorted(r["class"] for r in near_copies.with_sets(members, sets).collect()) == [3, 500]
+    assert near_copies.with_sets(members.limit(0), sets).isEmpty()
