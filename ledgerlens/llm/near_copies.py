@@ -15,7 +15,11 @@ is exact. Equal sets are one class, so copies cost nothing further on.
 4. First, each class is searched against the one it most likely links with, and
    links join to groups. Then classes that still share a key with another group
    search an index, cut into blocks, of all sets that they could link with. So
-   a large group of near copies is never expanded into pairs.
+   a large group of near copies is never expanded into pairs, and keys that only
+   one group has are dropped before the search.
+
+Sets are stored once, by document. A class is called by the row of one of its
+documents, so that no set has to be moved to tell copies apart.
 
 Defined cases: a null text or one without words links with nothing; texts with
 fewer words than a shingle are one shingle; repeated rows are one class; a null
@@ -44,7 +48,9 @@ FREQUENT = (8, 64, 512)
 BLOCK_SETS = 1000
 BUCKET_TEXT_BYTES = 4 << 20
 COUNT_AT_ONCE = 1 << 18
-LIKELY_KEYS = 5
+# Of so many keys of each class, likely partners share at least so many.
+FIRST_KEYS = 16
+LIKELY_KEYS = 3
 # What a look-up in a long list costs next to a step of the merge, per halving of the list.
 PROBE_COST = 0.01
 
@@ -149,7 +155,10 @@ def _count(docs: DataFrame, chosen, bits: int) -> DataFrame:
 
 
 def find_classes(docs: DataFrame) -> DataFrame:
-    """docs without text, with n_shingles, class, and for classes that may link keys and shingles (sorted, as bytes)."""
+    """docs without text, with n_shingles, class, _set, and for classes that may link keys and shingles (sorted, as bytes).
+
+    _set is another number for each row.
+    """
     bits = _bucket_bits(docs)
     (small,) = hash_filter(_count(docs, lambda first, _: _place(first) < np.repeat(_small(np.diff(first)), np.diff(first)), bits), F.lit(True))
     left = _count(docs, lambda first, shingles: np.repeat(_may_link(first, shingles, small.value), np.diff(first)), bits)
@@ -178,7 +187,7 @@ def find_classes(docs: DataFrame) -> DataFrame:
         return [*numbers, pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.binary())]
 
     found = add_columns(docs, "n_shingles long, class long, keys array<long>, shingles binary", compute)
-    classes = stored(found.drop("text"), "shingle-classes")
+    classes = stored(found.drop("text").withColumn("_set", F.monotonically_increasing_id()), "shingle-classes")
     for bits in (small, shared, *frequent):
         bits.destroy()
     return classes
@@ -295,8 +304,12 @@ def join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _one_each(keys: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """For each class the class of another group with which it shares the most keys, out of one class per key."""
-    rows = keys.join(groups, "class")
+    """For each class the class of another group with which it shares the most keys, out of one class per key.
+
+    The smallest keys of each class are enough to tell: similar sets have most of them in common.
+    """
+    few = keys.select("class", F.slice(F.sort_array("keys"), 1, FIRST_KEYS).alias("keys"))
+    rows = few.join(groups, "class").select("class", "group", F.explode("keys").alias("key"))
     order = F.xxhash64("class", F.lit(turn))
     first = rows.groupBy("key").agg(
         F.min_by(F.struct("class", "group"), order).alias("first"), F.min("group").alias("a"), F.max("group").alias("b")
@@ -306,23 +319,30 @@ def _one_each(keys: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     return met.groupBy("class").agg(F.max_by("query", F.struct("count", "query")).alias("query")).select("query", F.col("class").alias("other"))
 
 
+def keys_between(keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """class, group and key, for the keys that several groups have."""
+    rows = keys.join(groups, "class").select("class", "group", F.explode("keys").alias("key"))
+    several = rows.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
+    return stored(rows.join(several.select("key"), "key"), "class-keys")
+
+
 def _search_homes(keys: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """All links (query, other) between groups that share a key.
 
-    A class is indexed once, at its home: the most common of its keys. A query
-    visits the homes of the classes that it shares a key with. On each key the
-    largest group need not ask, as all others do. Homes are cut into blocks of
-    sets, and their visitors too, so a common key is spread over many tasks.
+    A class is indexed once, at its home: the most common of its keys that
+    other groups have too. A query visits the homes of the classes that it
+    shares such a key with. On each key the largest group need not ask, as all
+    others do. Homes are cut into blocks of sets, and their visitors too, so a
+    common key is spread over many tasks.
     """
-    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    keys = keys_between(keys, groups)
+    common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("classes"))
     homes = keys.join(common, "key").groupBy("class").agg(F.max_by("key", F.struct("classes", "key")).alias("home"))
     homes = stored(homes, "class-homes")
-    rows = keys.join(groups, "class").join(sizes, "group")
-    largest = rows.groupBy("key").agg(
-        F.max(F.struct("size", "group")).alias("largest"), F.min("group").alias("a"), F.max("group").alias("b")
-    )
-    asking = rows.join(largest.where("a != b"), "key").where(F.col("group") != F.col("largest.group")).select("key", "class")
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    rows = keys.join(sizes, "group")
+    largest = rows.groupBy("key").agg(F.max(F.struct("size", "group")).alias("largest"))
+    asking = rows.join(largest, "key").where(F.col("group") != F.col("largest.group")).select("key", "class")
     at = keys.join(homes, "class").select("key", "home").distinct()
     visits = stored(asking.join(at, "key").select("home", "class").distinct(), "home-visits")
 
@@ -353,16 +373,17 @@ def _search_homes(keys: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFr
 
 def _grouped(docs: DataFrame) -> DataFrame:
     """docs without text, with n_shingles and group (null for documents without words)."""
-    rows = find_classes(without(docs, ["n_shingles", "component_id", "class", "group", "keys", "shingles"]))
-    able = rows.where("shingles is not null")
-    sets = stored(able.groupBy("class").agg(F.first("shingles").alias("shingles"), F.first("keys").alias("keys")), "class-sets")
-    keys = stored(sets.select("class", F.explode("keys").alias("key")), "class-keys")
-    sets = sets.select("class", "shingles")
-    groups = stored(sets.select("class", F.col("class").alias("group")), "class-groups")
+    rows = find_classes(without(docs, ["n_shingles", "component_id", "class", "_set", "group", "keys", "shingles"]))
+    able = rows.where("keys is not null")
+    named = stored(able.groupBy("class").agg(F.min("_set").alias("_set")), "class-names")
+    # Only one row of each class is in groups, so joins with them leave its copies out.
+    keys, sets = able.select(F.col("_set").alias("class"), "keys"), able.select(F.col("_set").alias("class"), "shingles")
+    groups = named.select(F.col("_set").alias("class"), F.col("_set").alias("group"))
     for turn in range(2):
         groups = join_groups(groups, linked(_one_each(keys, groups, turn), sets))
     groups = join_groups(groups, _search_homes(keys, groups, sets))
-    rows = rows.drop("keys", "shingles").join(groups, "class", "left")
+    groups = named.join(groups.toDF("_set", "group"), "_set").select("class", "group")
+    rows = rows.drop("keys", "shingles", "_set").join(groups, "class", "left")
     return rows.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("group", "class"))).drop("class")
 
 

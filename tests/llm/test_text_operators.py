@@ -12,6 +12,7 @@ import re
 import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import byte_bpe, copies, language, language_model, near_copies, packing, passages, quality, urls, warc
+from ledgerlens.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, n_words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -306,3 +308,25 @@ def test_only_sets_that_are_asked_for_are_shuffled(spark):
     assert {3, 500} <= found and len(found) < 100
     assert sorted(r["class"] for r in near_copies.with_sets(members, sets).collect()) == [3, 500]
     assert near_copies.with_sets(members.limit(0), sets).isEmpty()
+
+
+def test_only_keys_of_several_groups_are_kept(spark):
+    keys = spark.createDataFrame([(1, [10, 11]), (2, [10, 12]), (3, [11, 12]), (4, [10, 13])], "class long, keys array<long>")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "class long, group long")
+    found = near_copies.keys_between(keys, groups).select("class", "group", "key")
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 11), (2, 1, 12), (3, 3, 11), (3, 3, 12)]
+
+
+def test_sets_of_near_copies_are_stored_once(spark):
+    rng = random.Random(7)
+    texts = [" ".join(str(rng.randrange(1 << 30)) for _ in range(10_000)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *(t + " end" for t in texts)])), "doc_id long, text string")
+    folder = urlparse(shared_dir(spark)).path
+
+    def stored_bytes() -> int:
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before = stored_bytes()
+    found = near_copies.group_near_copies(docs).collect()
+    assert all(r.component_id == r.doc_id % 20 for r in found)
+    assert stored_bytes() - before < 1.5 * 8 * sum(r.n_shingles for r in found)
