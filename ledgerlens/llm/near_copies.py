@@ -14,9 +14,10 @@ is exact. Equal sets are one class, so copies cost nothing further on.
    long ones are only probed for what the merge finds.
 4. First, each class is searched against the one it most likely links with, and
    links join to groups. Then classes that still share a key with another group
-   search an index, cut into blocks, of all sets that they could link with. So
-   a large group of near copies is never expanded into pairs, and keys that only
-   one group has are dropped before the search.
+   search an index, cut into blocks, of all sets that they could link with. A
+   block returns only links that join groups. So a large group of near copies is
+   never expanded into pairs, and keys that only one group has are dropped
+   before the search.
 
 Sets are stored once, by document. A class is called by the row of one of its
 documents, so that no set has to be moved to tell copies apart.
@@ -239,11 +240,13 @@ def inverted_lists(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], np.repeat(np.arange(len(sets)), [len(x) for x in sets])[order]
 
 
-def search(query: np.ndarray, sets: list[np.ndarray], lists: tuple[np.ndarray, np.ndarray]) -> list[int]:
-    """The sets that link with query, by their place."""
+def search(query: np.ndarray, sets: list[np.ndarray], lists: tuple[np.ndarray, np.ndarray], wanted: np.ndarray | None = None) -> list[int]:
+    """The sets that link with query, by their place; only those wanted, if given."""
     shingles, places = lists
     ends = zip(np.searchsorted(shingles, query), np.searchsorted(shingles, query, side="right"))
     met = [places[a:b] for a, b in ends if a < b]
+    if wanted is not None:
+        met = [x for x in (x[wanted[x]] for x in met) if len(x)]
     found = divide_skip(met, int(_need(np.int64(len(query)))))
     return [i for i, both in found.items() if 100 * both >= PERCENT * (len(query) + len(sets[i]) - both)]
 
@@ -326,51 +329,89 @@ def keys_between(keys: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(rows.join(several.select("key"), "key"), "class-keys")
 
 
-def _search_homes(keys: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """All links (query, other) between groups that share a key.
-
-    A class is indexed once, at its home: the most common of its keys that
-    other groups have too. A query visits the homes of the classes that it
-    shares such a key with. On each key the largest group need not ask, as all
-    others do. Homes are cut into blocks of sets, and their visitors too, so a
-    common key is spread over many tasks.
-    """
-    keys = keys_between(keys, groups)
+def spanning_links(names: np.ndarray, groups: np.ndarray, asks: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links (query, other) from sets that ask to sets that do not: enough to join all groups that links join, and no more."""
+    joined, group = np.unique(groups, return_inverse=True)
+    index = np.flatnonzero(~asks)
+    others = [sets[i] for i in index]
+    lists, found = inverted_lists(others), []
+    for i in np.flatnonzero(asks):
+        apart = joined[group[index]] != joined[group[i]]
+        for j in search(sets[i], others, lists, apart) if apart.any() else []:
+            own, other = joined[group[i]], joined[group[index[j]]]
+            if own != other:
+                joined[joined == other] = own
+                found.append((names[i], names[index[j]]))
+    return found
+
+
+def _find_homes(keys: DataFrame) -> DataFrame:
+    """class and home: the most common of its keys."""
     common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("classes"))
     homes = keys.join(common, "key").groupBy("class").agg(F.max_by("key", F.struct("classes", "key")).alias("home"))
-    homes = stored(homes, "class-homes")
+    return stored(homes, "class-homes")
+
+
+def _search_homes(keys: DataFrame, homes: DataFrame, groups: DataFrame, sets: DataFrame, whole: bool) -> DataFrame:
+    """Links (query, other) that join groups which share a key; all such groups with whole.
+
+    A class is indexed once, at its home. A query visits the homes of the
+    classes that it shares a key with. On each key the largest group need not
+    ask, as all others do. Homes are cut into blocks of sets, and their visitors
+    too, so a common key is spread over many tasks. Without whole, a visitor
+    asks one block of each home only, so no set is sent to more blocks than
+    there are visitors for.
+    """
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     rows = keys.join(sizes, "group")
     largest = rows.groupBy("key").agg(F.max(F.struct("size", "group")).alias("largest"))
-    asking = rows.join(largest, "key").where(F.col("group") != F.col("largest.group")).select("key", "class")
-    at = keys.join(homes, "class").select("key", "home").distinct()
-    visits = stored(asking.join(at, "key").select("home", "class").distinct(), "home-visits")
+    asking = rows.join(largest, "key").where(F.col("group") != F.col("largest.group")).select("key", "class", "group")
+    at = keys.join(homes, "class")
+    visits = stored(asking.join(at.select("key", "home").distinct(), "key").select("home", "class", "group").distinct(), "home-visits")
+    homes = at.select("home", "class", "group").distinct()
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias(name))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("class"), F.col(f"{own}s")).cast("int").alias(own)
-        return rows.join(cut, "home").select("home", "class", part, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other))
-
-    cut = stored(blocks(homes, "blocks").join(blocks(visits, "visitors"), "home"), "home-blocks")
+        """rows once for each part of the other side that they meet: every one, or every step-th."""
+        rows = rows.join(cut, "home").withColumn(own, F.pmod(F.xxhash64("class"), F.col(f"{own}s")).cast("int"))
+        start = F.col(own) % F.col("step")
+        met = F.explode(F.sequence(start, F.greatest(start, F.col(f"{other}s") - 1), F.col("step"))).alias(other)
+        return rows.select("home", "class", "group", own, f"{other}s", met).where(F.col(other) < F.col(f"{other}s")).drop(f"{other}s")
+
+    cut = blocks(homes, "blocks").join(blocks(visits, "visitors"), "home")
+    cut = stored(cut.withColumn("step", F.lit(1) if whole else F.col("blocks")), "home-blocks")
     indexed = dealt(homes, "block", "visitor").withColumn("asks", F.lit(False))
     visitors = dealt(visits, "visitor", "block").withColumn("asks", F.lit(True))
     members = with_sets(indexed.unionByName(visitors), sets)
 
     def compute(group: pa.Table) -> pa.Table:
-        names, asks = group["class"].to_numpy(), group["asks"].to_numpy()
         own = [np.frombuffer(x, dtype=np.uint64) for x in group["shingles"].to_pylist()]
-        index = [own[i] for i in np.flatnonzero(~asks)]
-        lists, found = inverted_lists(index), []
-        for i in np.flatnonzero(asks):
-            found += [(names[i], names[~asks][j]) for j in search(own[i], index, lists)]
-        pairs = np.array([x for x in found if x[0] != x[1]], dtype=np.int64).reshape(-1, 2)
+        found = spanning_links(group["class"].to_numpy(), group["group"].to_numpy(), group["asks"].to_numpy(), own)
+        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.table({"query": pairs[:, 0], "other": pairs[:, 1]})
 
     return members.groupBy("home", "block", "visitor").applyInArrow(compute, "query long, other long")
 
 
+def join_by_keys(keys: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """class and group after all links between groups that share a key have joined them.
+
+    In a home of several blocks, one block joins nearly all that links can join.
+    Only what is still apart then asks the whole home.
+    """
+    between = keys_between(keys, groups)
+    homes = _find_homes(between)
+    groups = join_groups(groups, _search_homes(between, homes, groups, sets, whole=False))
+    large = homes.groupBy("home").count().where(F.col("count") > BLOCK_SETS)
+    if large.isEmpty():
+        return groups
+    unsettled = between.join(homes.join(large, "home"), "class").select("key").distinct()
+    between = stored(keys_between(keys, groups).join(unsettled, "key"), "class-keys")
+    return join_groups(groups, _search_homes(between, homes, groups, sets, whole=True))
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """docs without text, with n_shingles and group (null for documents without words)."""
     rows = find_classes(without(docs, ["n_shingles", "component_id", "class", "_set", "group", "keys", "shingles"]))
@@ -381,7 +422,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     groups = named.select(F.col("_set").alias("class"), F.col("_set").alias("group"))
     for turn in range(2):
         groups = join_groups(groups, linked(_one_each(keys, groups, turn), sets))
-    groups = join_groups(groups, _search_homes(keys, groups, sets))
+    groups = join_by_keys(keys, groups, sets)
     groups = named.join(groups.toDF("_set", "group"), "_set").select("class", "group")
     rows = rows.drop("keys", "shingles", "_set").join(groups, "class", "left")
     return rows.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("group", "class"))).drop("class")

@@ -330,3 +330,34 @@ def test_sets_of_near_copies_are_stored_once(spark):
     found = near_copies.group_near_copies(docs).collect()
     assert all(r.component_id == r.doc_id % 20 for r in found)
     assert stored_bytes() - before < 1.5 * 8 * sum(r.n_shingles for r in found)
+
+
+def test_a_large_group_of_near_copies_is_joined_by_few_links(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [str(rng.random()) for _ in range(200)]
+    texts = []
+    for _ in range(160):
+        words = list(base)
+        for at in rng.sample(range(200), rng.randint(2, 5)):
+            words[at] = str(rng.random())
+        texts.append(words)
+    sets = [{tuple(words[i : i + 5]) for i in range(196)} for words in texts]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+
+    join, counts = near_copies.join_groups, []
+
+    def counted(groups, links):
+        links = links.localCheckpoint()
+        counts.append(links.count())
+        return join(groups, links)
+
+    monkeypatch.setattr(near_copies, "join_groups", counted)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    monkeypatch.setattr(near_copies, "BLOCK_SETS", 30)
+    found = near_copies.group_near_copies(docs).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert len(set(group)) > 1 and len(counts) == 4 and max(counts) < len(texts), counts
