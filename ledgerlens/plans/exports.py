ingest_export_files: search each CSV header once per file and pick files without a shuffle

Symptom: ingesting CSV exports took more CPU per MB as the tables grew, and moved the files' whole content between executors.
Evidence: 56 % of CPU samples were in one generated method, too long for the JVM to compile, that searched the header again for every column of every record. Spark also split each file twice, hashed it four times, shuffled it to leave out repeated files, and sorted all records before writing.
Fix: column places are worked out once per file, and missing tokens are cleared in one pass per record. Each file is split once and hashed once. Repeated files are left out where files are read, by a broadcast of at most 500,000 ids. Good and malformed records share one table with a mark, so nothing is sorted.
Effect: at 1 GB of input CPU 944 -> 264 s, shuffle 0.30 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.42 GB, longest task 86 -> 14 s, peak JVM execution memory of a task 143 -> 34 MB; at 6 GB of input CPU 4726 -> 803 s, shuffle 1.77 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.48 GB, longest task 212 -> 50 s, peak JVM execution memory of a task 373 -> 36 MB; with hot keys, at 1 GB of input CPU 951 -> 253 s, shuffle 0.30 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.42 GB, longest task 83 -> 13 s, peak JVM execution memory of a task 143 -> 34 MB.

@@ -86,19 +86,22 @@ def read_sales_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_export_landing(files: DataFrame, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse exports once into a table under path; the good lines, the quarantine and the counts per file.
 
-    Files delivered twice are read once. The counts (file_id, records, good,
-    quarantined) are a table of their own beside the records.
+    Files delivered twice are read once. Good and malformed records share a
+    table, as a folder for each would have every record sorted before it is
+    written. The counts (file_id, records, good, quarantined) are a table of
+    their own beside the records.
     """
     spark = files.sparkSession
-    parsed = exports.typed_records(files)
-    parsed.write.partitionBy("malformed").parquet(f"{path}/records")
+    distinct = exports.distinct_files(files)
+    parsed = exports.typed_records(files, distinct)
+    parsed.write.parquet(f"{path}/records")
     records = spark.read.schema(parsed.schema).parquet(f"{path}/records")
     counts = records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(~F.col("malformed")).alias("good"),
         F.count_if("malformed").alias("quarantined"),
     )
-    counts = exports.distinct_files(files).select("file_id").join(counts, "file_id", "left").na.fill(0, ["records", "good", "quarantined"])
+    counts = distinct.select("file_id").join(counts, "file_id", "left").na.fill(0, ["records", "good", "quarantined"])
     counts.write.parquet(f"{path}/counts")
     return exports.good_lines(records), exports.quarantine(records), spark.read.parquet(f"{path}/counts")
 

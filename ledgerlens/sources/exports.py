@@ -17,12 +17,15 @@ columns (such as Notes) do not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import CSV_HEADER, MISSING_TOKENS, ORDER_LINE_SCHEMA
+from ledgerlens.session import materialize
 
 ENCODING = "ISO-8859-1"
+# File ids sent to every executor; more of them are joined by a shuffle.
+BROADCAST_FILES = 500_000
 
 _TYPES = {f.name: f.dataType.simpleString() for f in ORDER_LINE_SCHEMA.fields}
 
@@ -47,17 +50,22 @@ def parsed_records(files: DataFrame) -> DataFrame:
     """Data records with their fields and their file's header.
 
     Columns: file_id, record_no (from 1), text, n_fields, header_fields
-    (count), header (array of names), fields (array of raw values). Blank
-    lines outside quotes are not records.
+    (count), header (array of names), places (where each order-line column
+    stands, NULL if the header lacks it), fields (array of raw values), values
+    (fields with missing tokens as NULL). Blank lines outside quotes are not
+    records.
     """
     found = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), F.lit(0))
     texts = F.filter(F.transform(found, lambda r: F.regexp_replace(r, "\r$", "")), lambda r: r != "")
     # The header is worked out before the records become rows, so once per file.
     split = files.select("file_id", texts.alias("_texts"))
     split = split.select("file_id", "_texts", split_fields(F.try_element_at("_texts", F.lit(1))).alias("header"))
-    records = split.select("file_id", "header", F.posexplode("_texts").alias("record_no", "text")).where("record_no > 0")
-    records = records.select("file_id", F.col("record_no").cast("long").alias("record_no"), "text", "header", split_fields(F.col("text")).alias("fields"))
-    return records.withColumns({"n_fields": F.size("fields"), "header_fields": F.size("header")})
+    places = [F.nullif(F.array_position("header", name), F.lit(0)).cast("int").alias(col) for name, col in CSV_HEADER.items()]
+    split = split.select("*", F.size("header").alias("header_fields"), F.struct(*places).alias("places"))
+    # Before a plain explode, Spark would split every file once more to leave out those without records.
+    records = split.select("file_id", "header", "header_fields", "places", F.posexplode_outer("_texts").alias("record_no", "text"))
+    records = records.where("record_no > 0").withColumns({"record_no": F.col("record_no").cast("long"), "fields": split_fields(F.col("text"))})
+    return records.withColumns({"n_fields": F.size("fields"), "values": F.transform("fields", _missing_to_null)})
 
 
 # A comma and the CSV field after it: a quoted run (doubled quotes inside,
@@ -82,12 +90,10 @@ def _missing_to_null(value: Column) -> Column:
 
 
 def typed_columns(records: DataFrame) -> list[Column]:
-    """Order-line columns from raw fields, by header name; missing tokens become NULL."""
+    """Order-line columns of ``parsed_records``, by header name; missing tokens become NULL."""
     out = []
-    for header_name, col in CSV_HEADER.items():
-        pos = F.array_position(F.col("header"), header_name)
-        raw = F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1)).cast("int")))
-        value = _missing_to_null(raw)
+    for col in CSV_HEADER.values():
+        value = F.try_element_at(records["values"], records[f"places.{col}"])
         kind = _TYPES[col]
         if kind != "string":
             value = F.trim(value).try_cast(kind)
@@ -101,13 +107,18 @@ def content_key(files: DataFrame) -> DataFrame:
     """file_id with the earliest file_id carrying byte-identical content."""
     digest = F.concat_ws(":", F.sha2(F.col("content"), 256), F.col("byte_size").cast("string"))
     keyed = files.select("file_id", digest.alias("_digest"))
-    first = keyed.groupBy("_digest").agg(F.min("file_id").alias("first_file_id"))
-    return keyed.join(first, "_digest").select("file_id", "first_file_id")
+    return keyed.select("file_id", F.min("file_id").over(Window.partitionBy("_digest")).alias("first_file_id"))
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
-    """Files with repeated content read once, under the earliest file_id."""
-    keys = content_key(files).where(F.col("file_id") == F.col("first_file_id")).select("file_id")
+    """Files with repeated content read once, under the earliest file_id.
+
+    The ids to read are worked out at once, so that the files can be picked
+    where they are read instead of being shuffled with their content.
+    """
+    keys = materialize(content_key(files).where(F.col("file_id") == F.col("first_file_id")).select("file_id"))
+    if keys.count() <= BROADCAST_FILES:
+        keys = F.broadcast(keys)
     return files.join(keys, "file_id", "left_semi")
 
 
@@ -121,14 +132,15 @@ def read_sales_csv(files: DataFrame) -> DataFrame:
     return records.select(*typed_columns(records), "file_id")
 
 
-def typed_records(files: DataFrame) -> DataFrame:
+def typed_records(files: DataFrame, distinct: DataFrame | None = None) -> DataFrame:
     """Every record of files as a typed order line, repeated files read once.
 
     ``malformed`` marks records whose field count differs from their header's;
     these also keep their text. record_no, n_fields and header_fields tell
-    where a record stood and what it held.
+    where a record stood and what it held. ``distinct`` takes the
+    ``distinct_files`` if they are already known.
     """
-    records = parsed_records(distinct_files(files))
+    records = parsed_records(distinct_files(files) if distinct is None else distinct)
     malformed = F.col("n_fields") != F.col("header_fields")
     text = F.when(malformed, F.col("text")).alias("text")
     return records.select(*typed_columns(records), "file_id", "record_no", "n_fields", "header_fields", text, malformed.alias("malformed"))

@@ -191,3 +191,33 @@ def test_publishing_again_changes_nothing(spark, sf0001):
     changed = lines.where("row_id % 2 = 0").withColumn("segment", F.nullif("segment", F.lit("Consumer")))
     changes = {r.change: r.n for r in publishing.publish_lines(changed, path, 3).groupBy("change").agg(F.count("*").alias("n")).collect()}
     assert changes == {"removed": lines.where("row_id % 2 = 1").count(), "changed": lines.where("row_id % 2 = 0 and segment = 'Consumer'").count()}
+
+
+def test_an_export_is_split_once_and_its_header_searched_once(spark):
+    files = read_table(spark, tables("odd"), "export_files")
+    plan = exports.typed_records(files)._jdf.queryExecution().optimizedPlan().toString()
+    per_record, _, per_file = plan.partition("Generate")
+    assert "array_position" not in per_record and "array_position" in per_file
+    assert plan.count(exports.ENCODING) == 1
+
+
+def test_odd_export_files_keep_their_records(spark, tmp_path):
+    # Made-up exports for the test: columns in another order, one name twice, an id for two files, no id, no content.
+    rows = [
+        (1, "Segment,Row ID,Segment\nConsumer,1,x\n,NA,y\n"),
+        (1, "Row ID,Sales\n2,nan\n3,4.5\n4,1,1\n"),
+        (2, "Row ID,Sales\n2,nan\n3,4.5\n4,1,1\n"),
+        (None, "Row ID\n5\n"),
+        (3, None),
+        (3, None),
+    ]
+    files = spark.createDataFrame(
+        [(i, "f.csv", t and len(t), t and bytearray(t.encode())) for i, t in rows], "file_id long, file_name string, byte_size long, content binary"
+    )
+    good, bad, counts = write_export_landing(files, str(tmp_path / "landing"))
+    found = {(r.file_id, r.row_id, r.segment, r.sales) for r in good.collect()}
+    assert found == {(1, 1, "Consumer", None), (1, None, None, None), (1, 2, None, None), (1, 3, None, 4.5)}
+    assert [(r.file_id, r.record_no, r.n_fields, r.header_fields, r.text) for r in bad.collect()] == [(1, 3, 3, 2, "4,1,1")]
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, 5, 4, 1), (1, 5, 4, 1), (3, 0, 0, 0), (3, 0, 0, 0)]
+    keys = {(r.file_id, r.first_file_id) for r in exports.content_key(files).collect()}
+    assert keys == {(1, 1), (2, 1), (None, None), (3, 3)}
