stream_csv_folder: hash each file of a micro-batch once and leave its content where it is read

Symptom: the stream read every CSV file four times per micro-batch and shuffled the content once.
Evidence: a counter in the file number's expression ran 12 times for 3 files; the shuffle held the content of every file, only to leave out repeated ones.
Fix: path, number and hash of the micro-batch's files are kept while it runs. Content is read once for the hash and once for its records, and the few paths to read are sent to all tasks instead of shuffling content.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2089 -> 1458 s, shuffle 1.23 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 4.27 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9068 -> 4975 s, shuffle 7.77 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 30.18 -> 25.62 GB, longest task 52 -> 85 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2055 -> 1302 s, shuffle 1.23 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 4.27 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -56,9 +56,11 @@ def start_csv_folder(
 
     def read_files(batch: DataFrame, epoch_id: int) -> None:
         digest = F.concat_ws(":", F.sha2("content", 256), F.length("content"))
-        files = batch.select(file_id.cast("long").alias("file_id"), "content", digest.alias("digest"))
+        files = batch.select("path", file_id.cast("long").alias("file_id"), digest.alias("digest")).persist()
         contents = versions.read_table(spark, f"{table_dir}/contents", CONTENTS)
-        records = _records(_unread(files, contents)).persist()
+        # The paths of a micro-batch are few; sending them out leaves the content where it is read.
+        unread = F.broadcast(_unread(files, contents).select("path", "file_id"))
+        records = _records(batch.select("path", "content").join(unread, "path")).persist()
         lines = cleaned_deliveries(records.where("good"), order="place")
         versions.upsert(lines, versions.row_id_part(), f"{table_dir}/lines", epoch_id, "row_id", "place")
         failed = records.where("not good").select("place.file_id", "place.record_no", "text")
@@ -67,6 +69,7 @@ def start_csv_folder(
         # The greatest counts, so the earliest file is kept as the negative of its number.
         seen = files.select("digest", (-F.col("file_id")).alias("earliest"))
         versions.upsert(seen, F.lit(0), f"{table_dir}/contents", epoch_id, "digest", "earliest")
+        files.unpersist()
 
     stream = spark.readStream.format("binaryFile").schema(FILE).option("maxBytesPerTrigger", bytes_per_trigger).load(folder)
     return _start(stream.writeStream.foreachBatch(read_files), checkpoint_dir, available_now)

@@ -16,6 +16,7 @@ from ledgerlens.schema import CSV_HEADER, MISSING_TOKENS
 from ledgerlens.session import new_output_dir
 from ledgerlens.sources import exports, versions
 from ledgerlens.sources.landing import latest_deliveries, read_order_lines, read_table
+from ledgerlens.streaming import csv_folder
 from tests.conftest import tables
 
 
@@ -221,3 +222,25 @@ def test_odd_export_files_keep_their_records(spark, tmp_path):
     assert sorted(tuple(r) for r in counts.collect()) == [(1, 5, 4, 1), (1, 5, 4, 1), (3, 0, 0, 0), (3, 0, 0, 0)]
     keys = {(r.file_id, r.first_file_id) for r in exports.content_key(files).collect()}
     assert keys == {(1, 1), (2, 1), (None, None), (3, 3)}
+
+
+def test_a_stream_of_exports_numbers_and_hashes_each_file_once(spark, tmp_path):
+    # Made-up exports for the test: the third repeats the first.
+    texts = ["Row ID,Segment\n1,Consumer\nx,y\n", "Row ID,Segment\n1,Corporate\n2\n", "Row ID,Segment\n1,Consumer\nx,y\n"]
+    (tmp_path / "files").mkdir()
+    for i, text in enumerate(texts):
+        (tmp_path / "files" / f"{i}.csv").write_text(text)
+    numbered = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def number(path):
+        numbered.add(1)
+        return int(path.rsplit("/", 1)[1].split(".")[0])
+
+    work = new_output_dir(spark, "test_csv_folder")
+    query = csv_folder.start_csv_folder(spark, str(tmp_path / "files"), f"{work}/table", f"{work}/checkpoint", number("path"))
+    query.awaitTermination()
+    assert query.exception() is None
+    assert numbered.value == len(texts)
+    bad = csv_folder.read_quarantine(spark, f"{work}/table").collect()
+    assert sorted(tuple(r) for r in bad) == [(0, 2, "x,y"), (1, 2, "2")]
