@@ -54,12 +54,10 @@ def percentile_bounds(
 
 
 def unpivot_measures(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
-    """Stack measure columns into (by..., extra..., measure, v double), dropping NULL and NaN."""
-    parts = [df.select(*by, *extra, F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in cols]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    """Stack measure columns into (by..., extra..., measure, v double), dropping NULL and NaN; each row is read once."""
+    kept = [*by, *extra]
+    rows = df.select(*kept, *[F.col(c).cast("double").alias(c) for c in cols])
+    return rows.unpivot(kept, list(cols), "measure", "v").where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
 def trim_to_percentiles(df: DataFrame, col: str, lo: float = 0.01, hi: float = 0.99) -> DataFrame:

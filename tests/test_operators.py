@@ -282,3 +282,15 @@ def test_cleaned_deliveries_parse_each_date_text_once(spark):
     lines = clean.cleaned_deliveries(spark.createDataFrame([], ORDER_LINE_SCHEMA))
     plan = lines.select("ok", "month", "order_date", "ship_date")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 2 * len(DATE_FORMATS)
+
+
+def test_measures_are_stacked_from_one_reading_of_the_rows(spark):
+    rows = spark.createDataFrame(
+        [(1, "EU", Decimal("1.5000"), 2.0), (1, "EU", Decimal("1.5000"), 2.0), (2, None, None, float("nan")), (None, "US", Decimal("-3.0000"), None)],
+        "row_id long, market string, sales decimal(18,4), profit double",
+    )
+    long = dist.unpivot_measures(rows, ["sales", "profit"], ["market"], ["row_id"])
+    found = sorted(map(tuple, long.collect()), key=str)
+    assert found == [("EU", 1, "profit", 2.0)] * 2 + [("EU", 1, "sales", 1.5)] * 2 + [("US", None, "sales", -3.0)]
+    assert long.columns == ["market", "row_id", "measure", "v"]
+    assert "Union" not in long._jdf.queryExecution().optimizedPlan().toString()
